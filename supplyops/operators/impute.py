@@ -1,39 +1,66 @@
 """Column medians for filling missing values.
 
 ``exact_median`` interpolates like pandas (mean of the two middle values for
-an even count) without merging the whole column in one task: values are
-counted per distinct value, ordered with ``running_totals`` and the one or two
-middle values are picked by position. ``approx_median`` is a single
+an even count) without merging the whole column in one task: an approximate
+quantile pass brackets the middle, and only the distinct values inside the
+bracket are ordered exactly. ``approx_median`` is a single
 ``percentile_approx`` pass for very large tables where any value between the
 49th and 51st percentile is acceptable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyops.operators.ordering import BEFORE, GRAND, UPTO, running_totals
 
 
-def exact_median(df: DataFrame, col: str, out_type: str | None = None) -> DataFrame:
-    """One row, column ``median``: the exact interpolated median of non-null ``col`` (NULL if none)."""
-    counts = (df.where(F.col(col).isNotNull())
-              .groupBy(F.col(col).alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_c")))
-    pos = running_totals(counts, [F.col("_v").asc()], weight=F.col("_c"))
-    n = F.col(GRAND)
-    lo = F.call_function("div", n - 1, F.lit(2).cast("long"))
-    hi = F.call_function("div", n, F.lit(2).cast("long"))
+def exact_median(df: DataFrame, col: str, out_type: str | None = None, accuracy: int = 100000) -> DataFrame:
+    """One row, column ``median``: the exact interpolated median of non-null ``col`` (NULL if none).
 
-    def holds(k: Column) -> Column:
-        return (F.col(BEFORE) <= k) & (k < F.col(UPTO))
-
-    picked = pos.where(holds(lo) | holds(hi))
-    med = (F.min("_v") + F.max("_v")) / F.lit(2)
+    1. One aggregation pass gives the count n and approximate quantiles at
+       0.5 ± 2/accuracy; their rank error is at most n/accuracy, so the exact
+       middle values lie between them.
+    2. Rows inside that bracket are counted per distinct value (ties collapse)
+       and the rows below it are counted.
+    3. The bracket table, at most about 4n/accuracy distinct values, is
+       ordered to find the value at each middle position.
+    If the bracket ever missed the middle, the job fails rather than answer wrongly.
+    """
+    c = F.col(col)
+    band = 2.0 / accuracy
+    stats = df.agg(F.count(c).alias("_n"),
+                   F.percentile_approx(c, [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("_q"))
+    rows = df.where(c.isNotNull()).select(c.alias("_v")).crossJoin(F.broadcast(stats))
+    lo, hi = F.col("_q")[0], F.col("_q")[1]
+    below = rows.where(F.col("_v") < lo).agg(F.count(F.lit(1)).alias("_below"))
+    inside = (rows.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
+              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_n").alias("_n")))
+    # One row per distinct value inside the bracket: a table bounded by ~4n/accuracy.
+    upto = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_upto", F.sum("_c").over(upto)).crossJoin(F.broadcast(below))
+    first, last = F.col("_below") + F.col("_upto") - F.col("_c"), F.col("_below") + F.col("_upto")
+    k_lo = F.call_function("div", F.col("_n") - 1, F.lit(2).cast("long"))
+    k_hi = F.call_function("div", F.col("_n"), F.lit(2).cast("long"))
+    picked = ranked.select(
+        F.when((first <= k_lo) & (k_lo < last), F.col("_v")).alias("_a"),
+        F.when((first <= k_hi) & (k_hi < last), F.col("_v")).alias("_b"))
+    found = picked.agg(F.max("_a").alias("_a"), F.max("_b").alias("_b"))
+    total = stats.select("_n").crossJoin(found)
+    med = (F.col("_a") + F.col("_b")) / F.lit(2)
     if out_type:
         med = med.cast(out_type)
-    return picked.agg(med.alias("median"))
+    checked = F.when(F.col("_n") == 0, F.lit(None).cast(med_type(df, col, out_type))).when(
+        F.col("_a").isNotNull() & F.col("_b").isNotNull(), med).otherwise(
+        F.raise_error(F.lit("median bracket did not contain the middle values")).cast(med_type(df, col, out_type)))
+    return total.select(checked.alias("median"))
+
+
+def med_type(df: DataFrame, col: str, out_type: str | None) -> str:
+    if out_type:
+        return out_type
+    dtype = df.schema[col].dataType
+    return "double" if dtype.typeName() in ("double", "float", "integer", "long", "short") else dtype.simpleString()
 
 
 def approx_median(df: DataFrame, col: str, accuracy: int = 10000, out_type: str | None = None) -> DataFrame:

@@ -1,12 +1,15 @@
 """Shared scratch space: lineage cuts and job output folders.
 
 Lineage is cut with a reliable ``checkpoint()`` into the folder the cluster
-names in ``spark.checkpoint.dir``; the setting is read from the session, never
-invented here, so checkpoints survive the loss of any executor.
+names in ``spark.checkpoint.dir``; the setting is read from the session so
+checkpoints survive the loss of any executor. Only a session with a local
+master and no such setting (a laptop or a test) gets a private temporary
+folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +23,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="supplyops-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
