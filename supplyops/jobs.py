@@ -16,6 +16,7 @@ from supplyops.plans.recommendations import recommendations as _cards
 from supplyops.sources.schemas import TABLE_ORDER
 from supplyops.sources.storage import scratch_path
 from supplyops.sources.tables import read_raw
+from supplyops.streaming import reports as streaming
 
 
 def _t(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
@@ -396,3 +397,17 @@ def publish_clean_tables(spark, source_dir, database="supplyops", location=None)
 
 def full_refresh(spark, source_dir, output_dir=None, database="supplyops_refresh"):
     return refresh.full_refresh(spark, source_dir, output_dir or scratch_path(spark, "refresh"), database=database)
+
+
+# Streaming ------------------------------------------------------------------
+
+def streaming_clean_sales_orders(spark, source_dir, state_dir=None):
+    return streaming.stream_clean_sales_orders(spark, source_dir, state_dir)
+
+
+def streaming_revenue_by_month(spark, source_dir, state_dir=None):
+    return streaming.stream_revenue_by_month(spark, source_dir, state_dir)
+
+
+def streaming_shipment_delay_by_region(spark, source_dir, state_dir=None):
+    return streaming.stream_shipment_delay_by_region(spark, source_dir, state_dir)
