@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.plans import charts, inventory, logistics, procurement, returns, sales, scoring, suppliers
-from supplyops.plans import cleaning, quality, refresh
+from supplyops.plans import cleaning, models, quality, refresh
 from supplyops.plans.recommendations import recommendations as _cards
 from supplyops.sources.schemas import TABLE_ORDER
 from supplyops.sources.storage import scratch_path
@@ -411,3 +411,17 @@ def streaming_revenue_by_month(spark, source_dir, state_dir=None):
 
 def streaming_shipment_delay_by_region(spark, source_dir, state_dir=None):
     return streaming.stream_shipment_delay_by_region(spark, source_dir, state_dir)
+
+
+# Learned models -------------------------------------------------------------
+
+def po_delay_classifier(spark, source_dir):
+    return models.po_delay_classifier(*_t(spark, source_dir, PO, SUP))
+
+
+def shipment_delay_classifier(spark, source_dir):
+    return models.shipment_delay_classifier(*_t(spark, source_dir, SHIP))
+
+
+def sku_demand_forecast(spark, source_dir):
+    return models.sku_demand_forecast(*_t(spark, source_dir, SO, INV))
