@@ -21,8 +21,8 @@ def exact_median(df: DataFrame, col: str, out_type: str | None = None, accuracy:
     1. One aggregation pass gives the count n and approximate quantiles at
        0.5 ± 2/accuracy; their rank error is at most n/accuracy, so the exact
        middle values lie between them.
-    2. Rows inside that bracket are counted per distinct value (ties collapse)
-       and the rows below it are counted.
+    2. A second pass counts rows per distinct value inside the bracket (ties
+       collapse) and counts the rows below it.
     3. The bracket table, at most about 4n/accuracy distinct values, is
        ordered to find the value at each middle position.
     If the bracket ever missed the middle, the job fails rather than answer wrongly.
@@ -33,10 +33,15 @@ def exact_median(df: DataFrame, col: str, out_type: str | None = None, accuracy:
                    F.percentile_approx(c, [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("_q"))
     rows = df.where(c.isNotNull()).select(c.alias("_v")).crossJoin(F.broadcast(stats))
     lo, hi = F.col("_q")[0], F.col("_q")[1]
-    below = rows.where(F.col("_v") < lo).agg(F.count(F.lit(1)).alias("_below"))
-    inside = (rows.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_n").alias("_n")))
-    # One row per distinct value inside the bracket: a table bounded by ~4n/accuracy.
+    # Second and last pass over the rows: values inside the bracket are grouped
+    # by value; everything else falls into one NULL group that also counts the
+    # rows below the bracket.
+    grouped = (rows.groupBy(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v")).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c"), F.count(F.when(F.col("_v") < lo, 1)).alias("_lt"),
+                    F.max("_n").alias("_n")))
+    # The grouped table has one row per distinct value inside the bracket (about 4n/accuracy at most).
+    below = grouped.agg(F.sum("_lt").alias("_below"))
+    inside = grouped.where(F.col("_v").isNotNull())
     upto = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.withColumn("_upto", F.sum("_c").over(upto)).crossJoin(F.broadcast(below))
     first, last = F.col("_below") + F.col("_upto") - F.col("_c"), F.col("_below") + F.col("_upto")
