@@ -386,7 +386,10 @@ def predictive_models(spark, source_dir, output_dir=None):
 # Quality and publishing -----------------------------------------------------
 
 def referential_integrity_report(spark, source_dir):
-    return quality.referential_integrity_report(cleaning.load_clean(spark, source_dir, *TABLE_ORDER))
+    # Only key columns are checked and cleaning keeps keys as they are, so the
+    # deduplicated rows stand in for the clean tables without their fills.
+    kept = {t: cleaning.kept_rows(read_raw(spark, source_dir, t), t) for t in TABLE_ORDER}
+    return quality.referential_integrity_report(kept)
 
 
 def publish_clean_tables(spark, source_dir, database="supplyops", location=None):

@@ -270,6 +270,15 @@ def clean_returns(raw: DataFrame) -> DataFrame:
     return clean_table(raw, "sales_returns")
 
 
+def kept_rows(raw: DataFrame, table: str) -> DataFrame:
+    """The rows cleaning keeps (first per key), before any fill or normalisation.
+
+    Keys are never changed by cleaning, so checks that read only key columns
+    can run on these rows and skip the fills (and their median passes).
+    """
+    return _first(raw, table)
+
+
 def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Clean every raw table given; the cleaners do not depend on one another."""
     return {t: clean_table(df, t) for t, df in raw.items()}
