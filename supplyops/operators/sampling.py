@@ -14,14 +14,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyops.operators.ordering import BEFORE, GRAND, UPTO, running_totals
+from supplyops.operators.ordering import BEFORE, GRAND, UPTO, null_safe_join, running_totals
 
 
-def sample_fraction(df: DataFrame, key: Sequence[str], fraction: float, seed: int = 42) -> DataFrame:
-    """Exactly ``rint(fraction × n)`` distinct rows chosen without replacement."""
+def sample_fraction(df: DataFrame, key: Sequence[str], fraction: float, seed: int = 42,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Exactly ``rint(fraction × n)`` distinct rows chosen without replacement.
+
+    With ``by`` the count applies per group: ``rint(fraction × group size)``
+    rows from every group. Positions come from distributed running totals,
+    so a group holding a third of all rows is still spread over many tasks.
+    """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     hashed = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key]))
-    pos = running_totals(hashed, [F.col("_h").asc(), *[F.col(k).asc() for k in key]])
-    take = F.rint(F.col(GRAND).cast("double") * F.lit(float(fraction)))
-    return pos.where(F.col(BEFORE) < take).drop("_h", BEFORE, UPTO, GRAND)
+    order = ([F.col(b).asc_nulls_first() for b in by] + [F.col("_h").asc()]
+             + [F.col(k).asc() for k in key])
+    pos = running_totals(hashed, order)
+    if not by:
+        take = F.rint(F.col(GRAND).cast("double") * F.lit(float(fraction)))
+        return pos.where(F.col(BEFORE) < take).drop("_h", BEFORE, UPTO, GRAND)
+    groups = pos.groupBy(*by).agg(F.min(BEFORE).alias("_start"), F.count(F.lit(1)).alias("_size"))
+    joined = null_safe_join(pos, groups, list(by))
+    take = F.rint(F.col("_size").cast("double") * F.lit(float(fraction)))
+    return (joined.where((F.col(BEFORE) - F.col("_start")) < take)
+            .drop("_h", BEFORE, UPTO, GRAND, "_start", "_size"))

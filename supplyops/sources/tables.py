@@ -40,7 +40,7 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
                        F.col("_metadata.row_index").alias("row"))
     elif fmt == "csv":
         df = (spark.read.schema(schema)
-              .option("header", True).option("mode", "FAILFAST")
+              .option("header", True).option("mode", "FAILFAST").option("escape", '"')
               .option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
               .csv(path))
         seq = F.struct(F.col("_metadata.file_path").alias("file"),

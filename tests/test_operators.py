@@ -104,3 +104,16 @@ def test_reference_check_counts_nulls_and_orphans(spark):
     parent = spark.createDataFrame([(1,), (2,), (3,)], "id long")
     r = reference_check(child, "k", parent, "id").first()
     assert (r.rows_checked, r.null_rows, r.orphan_rows) == (6, 1, 2)
+
+
+def test_per_group_sample_sizes(spark):
+    rows = [("hot" if i % 3 else f"g{i % 4}", i) for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, order_id long")
+    got = sample_fraction(df, ["order_id"], 0.1, seed=3, by=["g"])
+    sizes = {r.g: r["count"] for r in got.groupBy("g").count().collect()}
+    want = {}
+    for g, _ in rows:
+        want[g] = want.get(g, 0) + 1
+    assert sizes == {g: round(0.1 * n) for g, n in want.items() if round(0.1 * n) > 0}
+    again = sample_fraction(df.repartition(7), ["order_id"], 0.1, seed=3, by=["g"])
+    assert sorted(r.order_id for r in got.collect()) == sorted(r.order_id for r in again.collect())
