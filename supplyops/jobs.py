@@ -284,6 +284,10 @@ def delay_by_vehicle(spark, source_dir):
     return logistics.delay_by_vehicle(*_t(spark, source_dir, SHIP))
 
 
+def carrier_lane_delay(spark, source_dir):
+    return logistics.carrier_lane_delay(*_t(spark, source_dir, SHIP))
+
+
 def partner_delay_rank(spark, source_dir):
     return logistics.partner_delay_rank(*_t(spark, source_dir, SHIP))
 
@@ -428,3 +432,7 @@ def shipment_delay_classifier(spark, source_dir):
 
 def sku_demand_forecast(spark, source_dir):
     return models.sku_demand_forecast(*_t(spark, source_dir, SO, INV))
+
+
+def sku_demand_backtest(spark, source_dir):
+    return models.demand_backtest(*_t(spark, source_dir, SO, INV))

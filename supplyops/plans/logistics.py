@@ -129,3 +129,21 @@ PARTNER_DELAY_RANK_SQL = _ship_sql(f"""
 SELECT shipment_partner, {SQL_PCT} AS delay_pct,
   CAST(dense_rank() OVER (ORDER BY CAST(sum(is_delayed) AS DOUBLE) / count(*) DESC) AS INTEGER) AS delay_rank
 FROM clean_shipments GROUP BY shipment_partner""")
+
+
+def carrier_lane_delay(ship: DataFrame) -> DataFrame:
+    """Delay and transit per carrier and destination region (a lane); delay percentage descending.
+
+    Shows which carrier is late on which lane, so a region's delay can be
+    traced to the carriers serving it.
+    """
+    g = _delay_stats(ship, "shipment_partner", "destination_region")
+    return (g.select("shipment_partner", "destination_region", "total", "delayed", _pct().alias("delay_pct"),
+                     _transit().alias("avg_transit_days"))
+            .orderBy(F.col("delay_pct").desc(), "shipment_partner", "destination_region"))
+
+
+CARRIER_LANE_DELAY_SQL = _ship_sql(f"""
+SELECT shipment_partner, destination_region, count(*) AS total, CAST(sum(is_delayed) AS BIGINT) AS delayed,
+  {SQL_PCT} AS delay_pct, {SQL_TRANSIT} AS avg_transit_days
+FROM clean_shipments GROUP BY shipment_partner, destination_region""")
