@@ -12,6 +12,8 @@ tests use as an independent statement of what the clean table holds.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -303,7 +305,7 @@ def _null_cells(table: str) -> F.Column:
 
 
 def clean_tables(spark: SparkSession, source_dir: str, output_dir: str, fmt: str = "parquet",
-                 tables=TABLE_ORDER) -> DataFrame:
+                 tables=TABLE_ORDER, parallel: int = 4) -> DataFrame:
     """Write every clean table to ``output_dir/<table>`` and return the cleaning audit.
 
     Columns: table_name, rows_before, rows_after, nulls_fixed, dups_removed.
@@ -312,19 +314,21 @@ def clean_tables(spark: SparkSession, source_dir: str, output_dir: str, fmt: str
     for categories). Each table is fully rewritten, so a rerun after a stop
     yields the same complete tables.
     """
-    report = []
-    for table in tables:
+    def one(table: str) -> tuple:
         raw = read_raw(spark, source_dir, table, fmt)
         kept = _first(raw, table).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = kept.agg(F.count(F.lit(1)).alias("n"),
                              F.coalesce(F.sum(_null_cells(table)), F.lit(0)).alias("nulls")).first()
-            cleaned = FINISHERS[table](kept)
-            write_table(cleaned, f"{output_dir.rstrip('/')}/{table}")
+            write_table(FINISHERS[table](kept), f"{output_dir.rstrip('/')}/{table}")
         finally:
             kept.unpersist()
         before = raw.count()
-        report.append((table, before, stats["n"], stats["nulls"], before - stats["n"]))
+        return (table, before, stats["n"], stats["nulls"], before - stats["n"])
+
+    # The tables are independent: their Spark jobs are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        report = list(pool.map(one, tables))
     schema = "table_name string, rows_before bigint, rows_after bigint, nulls_fixed bigint, dups_removed bigint"
     return spark.createDataFrame(report, schema)
 

@@ -7,6 +7,8 @@ run and each step's lineage starts from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -67,8 +69,13 @@ def write_predictive_outputs(spark: SparkSession, tables: dict[str, DataFrame],
     """Write the three scoring outputs (scores highest first, predictions fewest days first)
     and return the written action cards."""
     outputs = predictive_outputs(tables)
-    for name, df in outputs.items():
+
+    def one(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         write_table(df.coalesce(1) if name == "recommendations" else df, f"{output_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(one, outputs.items()))
     return read_table(spark, f"{output_dir}/recommendations").orderBy(
         F.expr("CASE area WHEN 'Supplier Management' THEN 1 WHEN 'Inventory Management' THEN 2 "
                "WHEN 'Warehouse Operations' THEN 3 WHEN 'Logistics' THEN 4 ELSE 5 END"))
@@ -91,13 +98,19 @@ def chart_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def write_chart_datasets(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> DataFrame:
-    """Write the ten chart datasets; returns ``dataset, rows`` per written dataset."""
-    written = []
-    for name, df in chart_frames(tables).items():
+def write_chart_datasets(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str,
+                         parallel: int = 4) -> DataFrame:
+    """Write the ten chart datasets (each a small aggregate, one file); returns ``dataset, rows``."""
+
+    def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = f"{output_dir}/{name}"
         write_table(df.coalesce(1), path)
-        written.append((name, read_table(spark, path).count()))
+        return name, read_table(spark, path).count()
+
+    # The datasets are independent: their Spark jobs are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(one, chart_frames(tables).items()))
     return spark.createDataFrame(written, "dataset string, rows bigint")
 
 
