@@ -29,36 +29,38 @@ def exact_median(df: DataFrame, col: str, out_type: str | None = None, accuracy:
     """
     c = F.col(col)
     band = 2.0 / accuracy
-    stats = df.agg(F.count(c).alias("_n"),
-                   F.percentile_approx(c, [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("_q"))
-    rows = df.where(c.isNotNull()).select(c.alias("_v")).crossJoin(F.broadcast(stats))
-    lo, hi = F.col("_q")[0], F.col("_q")[1]
+    stats = df.agg(F.struct(
+        F.count(c).alias("n"),
+        F.percentile_approx(c, [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("q")).alias("s"))
+    st = stats.scalar()
+    n, lo, hi = st["n"], st["q"][0], st["q"][1]
+    v = F.col("_v")
     # Second and last pass over the rows: values inside the bracket are grouped
     # by value; everything else falls into one NULL group that also counts the
     # rows below the bracket.
-    grouped = (rows.groupBy(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v")).alias("_v"))
-               .agg(F.count(F.lit(1)).alias("_c"), F.count(F.when(F.col("_v") < lo, 1)).alias("_lt"),
-                    F.max("_n").alias("_n")))
+    rows = df.where(c.isNotNull()).select(F.when((c >= lo) & (c <= hi), c).alias("_v"),
+                                          F.when(c < lo, 1).alias("_below"))
+    grouped = rows.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), F.count("_below").alias("_lt"))
     # The grouped table has one row per distinct value inside the bracket (about 4n/accuracy at most).
-    below = grouped.agg(F.sum("_lt").alias("_below"))
-    inside = grouped.where(F.col("_v").isNotNull())
+    below = grouped.agg(F.coalesce(F.sum("_lt"), F.lit(0)).alias("_below")).scalar()
+    inside = grouped.where(v.isNotNull())
     upto = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_upto", F.sum("_c").over(upto)).crossJoin(F.broadcast(below))
-    first, last = F.col("_below") + F.col("_upto") - F.col("_c"), F.col("_below") + F.col("_upto")
-    k_lo = F.call_function("div", F.col("_n") - 1, F.lit(2).cast("long"))
-    k_hi = F.call_function("div", F.col("_n"), F.lit(2).cast("long"))
+    ranked = inside.withColumn("_upto", F.sum("_c").over(upto))
+    first, last = below + F.col("_upto") - F.col("_c"), below + F.col("_upto")
+    k_lo = F.call_function("div", n - 1, F.lit(2).cast("long"))
+    k_hi = F.call_function("div", n, F.lit(2).cast("long"))
     picked = ranked.select(
-        F.when((first <= k_lo) & (k_lo < last), F.col("_v")).alias("_a"),
-        F.when((first <= k_hi) & (k_hi < last), F.col("_v")).alias("_b"))
+        F.when((first <= k_lo) & (k_lo < last), v).alias("_a"),
+        F.when((first <= k_hi) & (k_hi < last), v).alias("_b"))
     found = picked.agg(F.max("_a").alias("_a"), F.max("_b").alias("_b"))
-    total = stats.select("_n").crossJoin(found)
     med = (F.col("_a") + F.col("_b")) / F.lit(2)
     if out_type:
         med = med.cast(out_type)
-    checked = F.when(F.col("_n") == 0, F.lit(None).cast(med_type(df, col, out_type))).when(
+    kind = med_type(df, col, out_type)
+    checked = F.when(n == 0, F.lit(None).cast(kind)).when(
         F.col("_a").isNotNull() & F.col("_b").isNotNull(), med).otherwise(
-        F.raise_error(F.lit("median bracket did not contain the middle values")).cast(med_type(df, col, out_type)))
-    return total.select(checked.alias("median"))
+        F.raise_error(F.lit("median bracket did not contain the middle values")).cast(kind))
+    return found.select(checked.alias("median"))
 
 
 def med_type(df: DataFrame, col: str, out_type: str | None) -> str:
@@ -78,9 +80,9 @@ def approx_median(df: DataFrame, col: str, accuracy: int = 10000, out_type: str
 
 def fill_with(df: DataFrame, col: str, value_row: DataFrame, value_col: str = "median",
               out_type: str | None = None) -> DataFrame:
-    """Replace NULLs in ``col`` by the single value of a one-row DataFrame (broadcast)."""
-    v = value_row.select(F.col(value_col).alias("_fill"))
-    filled = F.coalesce(F.col(col), F.col("_fill"))
+    """Replace NULLs in ``col`` by the single value of a one-row DataFrame (a scalar subquery)."""
+    v = value_row.select(F.col(value_col)).scalar()
+    filled = F.coalesce(F.col(col), v)
     if out_type:
-        filled = F.coalesce(F.col(col).cast(out_type), F.col("_fill").cast(out_type))
-    return df.crossJoin(F.broadcast(v)).withColumn(col, filled).drop("_fill")
+        filled = F.coalesce(F.col(col).cast(out_type), v.cast(out_type))
+    return df.withColumn(col, filled)

@@ -100,7 +100,7 @@ def rank_desc(df: DataFrame, group_cols: Sequence[str], value_col: str, tie_cols
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the right copies of the keys are dropped."""
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("null_safe_join needs at least one key")
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:

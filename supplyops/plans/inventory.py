@@ -166,8 +166,8 @@ def abc_classification(inv: DataFrame, prod: DataFrame) -> DataFrame:
     classes. The grand total is a one-row aggregate broadcast to every row.
     """
     per = _product_values(inv, prod)
-    total = per.agg(F.sum("_v").alias("_t"))
-    j = per.crossJoin(F.broadcast(total))
+    total = per.agg(F.sum("_v")).scalar()
+    j = per.withColumn("_t", total)
     share100 = F.col("_v") * 100
     cls = (F.when(share100 >= F.col("_t") * 70, "A").when(share100 >= F.col("_t") * 20, "B").otherwise("C"))
     cls = F.when(F.col("_t") != 0, cls).otherwise("C")

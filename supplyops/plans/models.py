@@ -69,13 +69,12 @@ def po_delay_classifier(po: DataFrame, sup: DataFrame, holdout: float = 0.2, see
                   "supplier_id", "left")
             .withColumn("in_holdout", holdout_flag("po_id", holdout, seed)))
     train = base.where(~F.col("in_holdout"))
-    prior = train.agg((F.sum("is_delayed") / F.count(F.lit(1))).alias("_prior"))
+    prior = train.agg(F.sum("is_delayed") / F.count(F.lit(1))).scalar()
     k = 10.0
     per_supplier = (train.groupBy("supplier_id").agg(F.sum("is_delayed").alias("_d"), F.count(F.lit(1)).alias("_n"))
-                    .crossJoin(F.broadcast(prior))
-                    .select("supplier_id", ((F.col("_d") + F.col("_prior") * k) / (F.col("_n") + k))
+                    .select("supplier_id", ((F.col("_d") + prior * k) / (F.col("_n") + k))
                             .alias("supplier_history_rate")))
-    data = (base.join(per_supplier, "supplier_id", "left").crossJoin(F.broadcast(prior))
+    data = (base.join(per_supplier, "supplier_id", "left").withColumn("_prior", prior)
             .withColumns({
                 "label": F.col("is_delayed").cast("double"),
                 "profile_key": F.coalesce("profile", F.lit("unknown")),
@@ -132,11 +131,7 @@ def sku_demand_forecast(so: DataFrame, inv: DataFrame, months: int = 6, half_lif
     ``as_of`` defaults to the last order date in the history. Every stock row
     is kept; a row without recent sales forecasts 0.
     """
-    end = F.lit(as_of).cast("date") if as_of else None
-    if end is None:
-        last = so.agg(F.max("order_date").alias("_last"))
-        so = so.crossJoin(F.broadcast(last))
-        end = F.col("_last")
+    end = F.lit(as_of).cast("date") if as_of else so.agg(F.max("order_date")).scalar()
     rate = _demand_rate(so, end, months, half_life_months)
     j = inv.join(rate, ["product_id", "warehouse_id"], "left")
     forecast = F.coalesce("forecast_daily_demand", F.lit(0.0))
@@ -157,8 +152,7 @@ def demand_backtest(so: DataFrame, inv: DataFrame, holdout_days: int = 90, month
     demand is the non-cancelled quantity in the held-out days divided by
     ``holdout_days``. One row: ``forecast_mae, assumed_mae, stock_rows``.
     """
-    last = so.agg(F.max("order_date").alias("_last"))
-    with_end = so.crossJoin(F.broadcast(last))
+    with_end = so.withColumn("_last", so.agg(F.max("order_date")).scalar())
     cutoff = F.date_sub(F.col("_last"), holdout_days)
     rate = _demand_rate(with_end, cutoff, months, half_life_months)
     actual = (with_end.where((F.col("status") != "Cancelled") & (F.col("order_date") > cutoff))

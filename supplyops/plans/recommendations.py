@@ -83,9 +83,9 @@ def rule_delayed_regions(ship: DataFrame, above: float = 20.0, texts=DEFAULT_TEX
 
 def rule_return_rate(so: DataFrame, ret: DataFrame, above: float = 5.0, texts=DEFAULT_TEXTS["returns"]) -> DataFrame:
     """All clean returns over delivered orders, in percent, shown half to even to 1 place."""
+    returns = ret.agg(F.count(F.lit(1))).scalar()
     orders = delivered(so).agg(F.count(F.lit(1)).alias("_o"))
-    returns = ret.agg(F.count(F.lit(1)).alias("_r"))
-    g = orders.crossJoin(returns).where("_o > 0").withColumn("_rate", F.col("_r") * 100.0 / F.col("_o"))
+    g = orders.where("_o > 0").withColumn("_rate", returns * 100.0 / F.col("_o"))
     g = g.where(F.col("_rate") > F.lit(float(above)))
     return _card(g, 5, "MEDIUM", "Quality Control",
                  F.format_string("Overall return rate is %.1f%% (threshold: %s%%)", half_even("_rate", 1),

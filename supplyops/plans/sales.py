@@ -213,10 +213,9 @@ def approx_customer_quartiles(so: DataFrame, cust: DataFrame, buckets: int = 4,
     """
     per = _customer_revenue(so, cust).withColumn("_r", F.col("_rev").cast("double"))
     probs = [1.0 - k / buckets for k in range(1, buckets)]  # descending revenue edges
-    edges = per.agg(F.percentile_approx("_r", probs, accuracy).alias("_edges"))
-    j = per.crossJoin(F.broadcast(edges))
-    above = F.size(F.filter(F.col("_edges"), lambda e: F.col("_r") <= e))
-    return j.select("customer_id", "customer_name", money_in("_rev", LAKH).alias("revenue_lakhs"),
+    edges = per.agg(F.percentile_approx("_r", probs, accuracy).alias("_edges")).scalar()
+    above = sum(F.when(F.col("_r") <= edges[i], 1).otherwise(0) for i in range(len(probs)))
+    return per.select("customer_id", "customer_name", money_in("_rev", LAKH).alias("revenue_lakhs"),
                     (above + 1).cast("int").alias("customer_quartile"))
 
 

@@ -122,12 +122,13 @@ def reorder_predictions(inv: DataFrame, prod: DataFrame, wh: DataFrame, po: Data
     """Every matched stock row with a reorder prediction against the mean purchase lead time.
 
     ``days < mean`` is tested exactly as days × count < sum of lead days; the
-    one-row mean is broadcast.
+    one-row mean is a scalar subquery computed once.
     """
-    mean = po.agg(F.sum("lead_days").cast("long").alias("_ls"), F.count("lead_days").alias("_ln"))
+    mean = po.agg(F.struct(F.sum("lead_days").cast("long").alias("s"),
+                           F.count("lead_days").alias("n")).alias("m")).scalar()
     j = (inv.join(prod.select("product_id", "product_name", "velocity", "unit_price"), "product_id")
          .join(wh.select("warehouse_id", "warehouse_name"), "warehouse_id")
-         .crossJoin(F.broadcast(mean)))
+         .withColumns({"_ls": mean["s"], "_ln": mean["n"]}))
     wide = "decimal(38,0)"
     predicted = (F.col("_ln") > 0) & (
         F.col("days_of_stock_left").cast(wide) * F.col("_ln") < F.col("_ls").cast(wide))

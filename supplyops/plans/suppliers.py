@@ -206,10 +206,11 @@ def slow_suppliers(sup: DataFrame, po: DataFrame) -> DataFrame:
 
     Compared exactly as S_s · n_all > S_all · n_s on integer sums.
     """
-    overall = po.agg(F.sum("lead_days").cast("long").alias("_all_s"), F.count("lead_days").alias("_all_n"))
-    j = _with_suppliers(sup, po).crossJoin(F.broadcast(overall))
+    overall = po.agg(F.struct(F.sum("lead_days").cast("long").alias("s"),
+                              F.count("lead_days").alias("n")).alias("o")).scalar()
+    j = _with_suppliers(sup, po)
     wide = "decimal(38,0)"
-    slower = (F.col("_lead_sum").cast(wide) * F.col("_all_n")) > (F.col("_all_s").cast(wide) * F.col("_lead_n"))
+    slower = (F.col("_lead_sum").cast(wide) * overall["n"]) > (overall["s"].cast(wide) * F.col("_lead_n"))
     return (j.where(slower & (F.col("_lead_n") > 0))
             .select("supplier_name", _avg_lead().alias("avg_lead_days"), "_lead_sum", "_lead_n", "supplier_id")
             .orderBy((F.col("_lead_sum") / F.col("_lead_n")).desc(), "supplier_id")
