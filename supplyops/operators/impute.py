@@ -3,7 +3,8 @@
 ``exact_median`` interpolates like pandas (mean of the two middle values for
 an even count) without merging the whole column in one task: an approximate
 quantile pass brackets the middle, and only the distinct values inside the
-bracket are ordered exactly. ``approx_median`` is a single
+bracket are ordered exactly. Medians are fill values, so they are computed as
+scalars (two small jobs) and the filled table's plan carries a literal. ``approx_median`` is a single
 ``percentile_approx`` pass for very large tables where any value between the
 49th and 51st percentile is acceptable.
 """
@@ -15,74 +16,57 @@ from pyspark.sql import functions as F
 
 
 
-def exact_median(df: DataFrame, col: str, out_type: str | None = None, accuracy: int = 100000) -> DataFrame:
-    """One row, column ``median``: the exact interpolated median of non-null ``col`` (NULL if none).
+def exact_median(df: DataFrame, col: str, accuracy: int = 100000):
+    """The exact interpolated median of non-null ``col`` (``None`` if there is none).
 
-    1. One aggregation pass gives the count n and approximate quantiles at
-       0.5 ± 2/accuracy; their rank error is at most n/accuracy, so the exact
-       middle values lie between them.
-    2. A second pass counts rows per distinct value inside the bracket (ties
-       collapse) and counts the rows below it.
-    3. The bracket table, at most about 4n/accuracy distinct values, is
-       ordered to find the value at each middle position.
-    If the bracket ever missed the middle, the job fails rather than answer wrongly.
+    Two distributed passes, each returning only a few numbers to the driver:
+
+    1. the count n and approximate quantiles at 0.5 ± 2/accuracy, whose rank
+       error is at most n/accuracy, so the exact middle values lie between them;
+    2. the rows inside that bracket counted per distinct value (ties collapse)
+       plus the count of rows below it; the bracket table, about 4n/accuracy
+       distinct values at most, is ordered to find the value at each middle
+       position.
+
+    If the bracket ever missed the middle, a ``RuntimeError`` is raised rather
+    than a wrong answer returned.
     """
     c = F.col(col)
     band = 2.0 / accuracy
-    stats = df.agg(F.struct(
-        F.count(c).alias("n"),
-        F.percentile_approx(c, [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("q")).alias("s"))
-    st = stats.scalar()
-    n, lo, hi = st["n"], st["q"][0], st["q"][1]
-    v = F.col("_v")
-    # Second and last pass over the rows: values inside the bracket are grouped
-    # by value; everything else falls into one NULL group that also counts the
-    # rows below the bracket.
-    rows = df.where(c.isNotNull()).select(F.when((c >= lo) & (c <= hi), c).alias("_v"),
-                                          F.when(c < lo, 1).alias("_below"))
-    grouped = rows.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), F.count("_below").alias("_lt"))
-    # The grouped table has one row per distinct value inside the bracket (about 4n/accuracy at most).
-    below = grouped.agg(F.coalesce(F.sum("_lt"), F.lit(0)).alias("_below")).scalar()
-    inside = grouped.where(v.isNotNull())
+    stats = df.agg(F.count(c).alias("n"),
+                   F.percentile_approx(c, [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("q")).first()
+    n = stats["n"]
+    if not n:
+        return None
+    lo, hi = stats["q"][0], stats["q"][1]
+    inside = (c >= F.lit(lo)) & (c <= F.lit(hi))
+    rows = df.where(c.isNotNull()).select(F.when(inside, c).alias("_v"), F.when(c < F.lit(lo), 1).alias("_lt"))
+    grouped = rows.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), F.count("_lt").alias("_lt"))
+    # One row per distinct value inside the bracket plus one NULL row: a bounded table.
+    everything = Window.partitionBy()
     upto = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_upto", F.sum("_c").over(upto))
-    first, last = below + F.col("_upto") - F.col("_c"), below + F.col("_upto")
-    k_lo = F.call_function("div", n - 1, F.lit(2).cast("long"))
-    k_hi = F.call_function("div", n, F.lit(2).cast("long"))
-    picked = ranked.select(
-        F.when((first <= k_lo) & (k_lo < last), v).alias("_a"),
-        F.when((first <= k_hi) & (k_hi < last), v).alias("_b"))
-    found = picked.agg(F.max("_a").alias("_a"), F.max("_b").alias("_b"))
-    med = (F.col("_a") + F.col("_b")) / F.lit(2)
-    if out_type:
-        med = med.cast(out_type)
-    kind = med_type(df, col, out_type)
-    checked = F.when(n == 0, F.lit(None).cast(kind)).when(
-        F.col("_a").isNotNull() & F.col("_b").isNotNull(), med).otherwise(
-        F.raise_error(F.lit("median bracket did not contain the middle values")).cast(kind))
-    return found.select(checked.alias("median"))
+    ranked = (grouped.withColumn("_below", F.sum("_lt").over(everything))
+              .where(F.col("_v").isNotNull())
+              .withColumn("_upto", F.sum("_c").over(upto)))
+    first = F.col("_below") + F.col("_upto") - F.col("_c")
+    last = F.col("_below") + F.col("_upto")
+    k_lo, k_hi = (n - 1) // 2, n // 2
+    found = ranked.agg(F.max(F.when((first <= k_lo) & (F.lit(k_lo) < last), F.col("_v"))).alias("a"),
+                       F.max(F.when((first <= k_hi) & (F.lit(k_hi) < last), F.col("_v"))).alias("b")).first()
+    if found["a"] is None or found["b"] is None:
+        raise RuntimeError("median bracket did not contain the middle values")
+    return (found["a"] + found["b"]) / 2
 
 
-def med_type(df: DataFrame, col: str, out_type: str | None) -> str:
-    if out_type:
-        return out_type
-    dtype = df.schema[col].dataType
-    return "double" if dtype.typeName() in ("double", "float", "integer", "long", "short") else dtype.simpleString()
-
-
-def approx_median(df: DataFrame, col: str, accuracy: int = 10000, out_type: str | None = None) -> DataFrame:
-    """One row, column ``median``: an approximate median from one aggregation pass."""
-    med: Column = F.percentile_approx(F.col(col), 0.5, accuracy)
-    if out_type:
-        med = med.cast(out_type)
-    return df.agg(med.alias("median"))
+def approx_median(df: DataFrame, col: str, accuracy: int = 10000):
+    """An approximate median from one aggregation pass (``None`` if there is no value)."""
+    return df.agg(F.percentile_approx(F.col(col), 0.5, accuracy)).first()[0]
 
 
-def fill_with(df: DataFrame, col: str, value_row: DataFrame, value_col: str = "median",
-              out_type: str | None = None) -> DataFrame:
-    """Replace NULLs in ``col`` by the single value of a one-row DataFrame (a scalar subquery)."""
-    v = value_row.select(F.col(value_col)).scalar()
-    filled = F.coalesce(F.col(col), v)
+def fill_with(df: DataFrame, col: str, value, out_type: str | None = None) -> DataFrame:
+    """Replace NULLs in ``col`` by the constant ``value`` (cast to ``out_type`` if given)."""
+    fill = F.lit(value)
+    current = F.col(col)
     if out_type:
-        filled = F.coalesce(F.col(col).cast(out_type), v.cast(out_type))
-    return df.withColumn(col, filled)
+        fill, current = fill.cast(out_type), current.cast(out_type)
+    return df.withColumn(col, F.coalesce(current, fill))

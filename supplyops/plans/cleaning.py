@@ -57,7 +57,7 @@ def finish_categories(kept: DataFrame) -> DataFrame:
 
 
 def finish_products(kept: DataFrame, approx: bool = False) -> DataFrame:
-    median = (approx_median if approx else exact_median)(kept, "unit_price", out_type=PRICE)
+    median = (approx_median if approx else exact_median)(kept, "unit_price")
     filled = fill_with(kept, "unit_price", median, out_type=PRICE)
     return filled.select(
         "product_id",
@@ -73,7 +73,7 @@ def finish_products(kept: DataFrame, approx: bool = False) -> DataFrame:
 
 
 def finish_suppliers(kept: DataFrame) -> DataFrame:
-    median = exact_median(kept, "avg_lead_time_days", out_type="double")
+    median = exact_median(kept, "avg_lead_time_days")
     filled = fill_with(kept, "avg_lead_time_days", median)
     delay = F.coalesce("delay_rate", F.lit(DEFAULT_DELAY_RATE))
     ret = F.coalesce("return_rate", F.lit(DEFAULT_RETURN_RATE))
@@ -131,7 +131,7 @@ def finish_purchase_orders(kept: DataFrame) -> DataFrame:
 
 def finish_purchase_order_items(kept: DataFrame, approx: bool = False) -> DataFrame:
     """Missing cost gets the median cost, missing quantity 1; the line total is recomputed."""
-    median = (approx_median if approx else exact_median)(kept, "unit_cost", out_type=PRICE)
+    median = (approx_median if approx else exact_median)(kept, "unit_cost")
     filled = fill_with(kept, "unit_cost", median, out_type=PRICE)
     qty = F.coalesce("quantity_ordered", F.lit(DEFAULT_QUANTITY_ORDERED).cast("long"))
     return filled.select(
