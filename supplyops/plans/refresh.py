@@ -17,7 +17,7 @@ from supplyops.plans import charts, scoring
 from supplyops.plans.cleaning import clean_tables
 from supplyops.plans.quality import referential_integrity_report
 from supplyops.plans.recommendations import recommendations
-from supplyops.sources.schemas import TABLE_ORDER
+from supplyops.sources.schemas import REFERENCES, TABLE_ORDER
 from supplyops.sources.tables import read_table, write_table
 
 
@@ -32,21 +32,44 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def load_levels(names) -> list[list[str]]:
+    """Tables grouped so that every table comes after the tables it references."""
+    names = set(names)
+    # Only parents that are loaded in the same run must come first.
+    parents = {t: {p for c, _, p, _ in REFERENCES if c == t and p != t and p in names} for t in names}
+    levels, done = [], set()
+    while len(done) < len(parents):
+        ready = [t for t in TABLE_ORDER if t in parents and t not in done and parents[t] <= done]
+        if not ready:
+            raise ValueError("circular references between tables")
+        levels.append(ready)
+        done.update(ready)
+    return levels
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str = "supplyops",
-                   location: str | None = None) -> DataFrame:
-    """Replace each catalog table ``database.<name>`` in full, parents first.
+                   location: str | None = None, parallel: int = 4) -> DataFrame:
+    """Replace each catalog table ``database.<name>`` in full, parents before children.
 
-    Returns ``table_name, rows_loaded``. Nothing is filtered and references
-    are not enforced. Rerunning after a stop rewrites every table completely.
+    Tables are loaded level by level (a table's parents are complete before it
+    starts); tables of one level are written concurrently. Returns
+    ``table_name, rows_loaded``. Nothing is filtered and references are not
+    enforced. Rerunning after a stop rewrites every table completely.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    loaded = []
-    for name in [t for t in TABLE_ORDER if t in tables]:
+
+    def load(name: str) -> tuple[str, int]:
         target = f"{database}.{name}"
         nan_to_null(tables[name]).write.mode("overwrite").format("parquet").saveAsTable(target)
-        loaded.append((name, spark.table(target).count()))
-    return spark.createDataFrame(loaded, "table_name string, rows_loaded bigint")
+        return name, spark.table(target).count()
+
+    loaded = {}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for level in load_levels(list(tables)):
+            loaded.update(pool.map(load, level))
+    rows = [(t, loaded[t]) for t in TABLE_ORDER if t in loaded]
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
 
 
 def register_views(tables: dict[str, DataFrame], prefix: str = "") -> None:

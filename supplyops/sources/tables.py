@@ -10,8 +10,6 @@ increasing id give the same order.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +19,12 @@ SEQ = "_seq"
 
 
 def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
-    """``<dir>/<table>.<fmt>`` when that exists, else the folder ``<dir>/<table>``."""
-    single = os.path.join(source_dir, f"{table}.{fmt}")
-    if "://" in source_dir or os.path.exists(single):
-        return single
-    return os.path.join(source_dir, table)
+    """A glob matching ``<dir>/<table>.<fmt>`` (one file) or the folder ``<dir>/<table>``.
+
+    Brace alternation is resolved by the file system itself, so the same path
+    works locally and on distributed stores without listing anything here.
+    """
+    return f"{source_dir.rstrip('/')}/{{{table}.{fmt},{table}}}"
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet",

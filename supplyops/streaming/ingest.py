@@ -20,7 +20,6 @@ the deltas.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +38,7 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch
     ``<dir>/<table>.parquet`` is streamed as that single file; a folder
     ``<dir>/<table>/`` is streamed file by file as files land in it.
     """
-    single = os.path.join(source_dir, f"{table}.parquet")
-    path = os.path.join(source_dir, f"{table}.parq[u]et") if os.path.isfile(single) else os.path.join(source_dir, table)
+    path = f"{source_dir.rstrip('/')}/{{{table}.parquet,{table}/*.parquet}}"
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

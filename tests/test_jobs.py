@@ -111,3 +111,14 @@ def test_publish_and_full_refresh(spark, small):
         by_step.setdefault(r.step, {})[r.name] = r.rows
     assert by_step["clean"] == by_step["publish"]
     assert len(by_step["charts"]) == 10
+
+
+def test_publishing_levels_put_parents_first():
+    from supplyops.plans.refresh import load_levels
+    from supplyops.sources.schemas import REFERENCES, TABLE_ORDER
+
+    levels = load_levels(list(TABLE_ORDER))
+    position = {t: i for i, level in enumerate(levels) for t in level}
+    assert sorted(position) == sorted(TABLE_ORDER)
+    for child, _, parent, _ in REFERENCES:
+        assert position[parent] < position[child]
