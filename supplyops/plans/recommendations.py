@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from supplyops.functions.numeric import half_even
 from supplyops.plans.inventory import stock_by_warehouse
 from supplyops.plans.sales import delivered
-from supplyops.plans.scoring import HIGH_RISK
+from supplyops.plans.cleaning import with_clean_sql
+from supplyops.plans.scoring import HIGH_RISK, VENDOR_SCORES_CTES
 
 CARD_COLUMNS = ["priority", "area", "finding", "action", "impact"]
 
@@ -105,3 +106,50 @@ def recommendations(scores: DataFrame, predictions: DataFrame, inv: DataFrame, w
              .unionByName(rule_delayed_regions(ship, texts=texts["regions"]))
              .unionByName(rule_return_rate(so, ret, texts=texts["returns"])))
     return cards.orderBy("_rule").select(*CARD_COLUMNS)
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_card(rule: int, priority: str, area: str, finding: str, texts, source: str) -> str:
+    action, impact = texts
+    return (f"SELECT {rule} AS rule, '{priority}' AS priority, '{area}' AS area, {finding} AS finding, "
+            f"{_sql_text(action)} AS action, {_sql_text(impact)} AS impact FROM {source}")
+
+
+RECOMMENDATIONS_SQL = with_clean_sql(
+    ["suppliers", "purchase_orders", "inventory", "products", "warehouses", "shipments", "sales_orders",
+     "sales_returns"],
+    VENDOR_SCORES_CTES + f"""
+, c1 AS (SELECT count(*) AS n FROM scores WHERE risk_category = '{HIGH_RISK}')
+, c2 AS (SELECT count(*) AS n FROM clean_inventory i JOIN clean_products USING (product_id)
+         JOIN clean_warehouses USING (warehouse_id) WHERE i.quantity_on_hand = 0)
+, c3 AS (SELECT count(*) AS n, string_agg(warehouse_name, ', ' ORDER BY warehouse_id) AS names
+         FROM (SELECT warehouse_id, sum(quantity_on_hand) AS s FROM clean_inventory GROUP BY warehouse_id)
+         JOIN clean_warehouses USING (warehouse_id)
+         WHERE capacity_units <> 0 AND CAST(s * 100 AS DOUBLE) / capacity_units > 90)
+, c4 AS (SELECT count(*) AS n, string_agg('''' || destination_region || '''', ', ' ORDER BY destination_region)
+           AS names
+         FROM (SELECT destination_region, CAST(sum(is_delayed) * 100 AS DOUBLE) / count(is_delayed) AS p
+               FROM clean_shipments WHERE destination_region IS NOT NULL GROUP BY destination_region)
+         WHERE p > 20)
+, c5 AS (SELECT (SELECT count(*) FROM clean_sales_returns) * 100.0 / o AS r
+         FROM (SELECT count(*) AS o FROM clean_sales_orders WHERE status = 'Delivered') WHERE o > 0)
+SELECT priority, area, finding, action, impact FROM (
+  {_sql_card(1, "HIGH", "Supplier Management", "n || ' vendors have risk score > 60'", DEFAULT_TEXTS["vendors"],
+             "c1 WHERE n > 0")}
+  UNION ALL
+  {_sql_card(2, "CRITICAL", "Inventory Management", "n || ' SKUs are completely out of stock'",
+             DEFAULT_TEXTS["stockouts"], "c2 WHERE n > 0")}
+  UNION ALL
+  {_sql_card(3, "HIGH", "Warehouse Operations", "n || ' warehouses above 90% capacity: ' || names",
+             DEFAULT_TEXTS["crowding"], "c3 WHERE n > 0")}
+  UNION ALL
+  {_sql_card(4, "MEDIUM", "Logistics", "'Regions [' || names || '] have delay rate > 20%'", DEFAULT_TEXTS["regions"],
+             "c4 WHERE n > 0")}
+  UNION ALL
+  {_sql_card(5, "MEDIUM", "Quality Control",
+             "'Overall return rate is ' || printf('%.1f', round_even(r * 10, 0) / 10) || '% (threshold: 5%)'",
+             DEFAULT_TEXTS["returns"], "c5 WHERE r > 5")}
+) ORDER BY rule""")

@@ -70,7 +70,7 @@ def vendor_risk_scores(sup: DataFrame, po: DataFrame) -> DataFrame:
     return j.select(*VENDOR_COLUMNS).orderBy(F.col("risk_score").desc_nulls_last(), "supplier_id")
 
 
-VENDOR_RISK_SCORES_SQL = with_clean_sql(["suppliers", "purchase_orders"], f"""
+VENDOR_SCORES_CTES = f"""
 , per AS (SELECT supplier_id, count(*) AS total_orders, CAST(sum(is_delayed) AS DOUBLE) / count(is_delayed) AS adr,
             CAST(sum(lead_days) AS DOUBLE) / count(lead_days) AS lead,
             CAST(coalesce(sum(total_amount), 0) AS DOUBLE) AS total_spend
@@ -83,13 +83,15 @@ VENDOR_RISK_SCORES_SQL = with_clean_sql(["suppliers", "purchase_orders"], f"""
 , s2 AS (SELECT *, round_even(CASE WHEN x < 0 THEN 0.0 WHEN x > 100 THEN 100.0 ELSE x END * 100.0, 0) / 100.0
            AS risk_score FROM (SELECT *, actual_delay_rate * 50.0 + return_rate * 30.0 + lead_score * 0.2 AS x
                                FROM s1))
-SELECT supplier_id, supplier_name, delay_rate, return_rate, avg_lead_time_days, profile, supplier_tier,
+, scores AS (SELECT supplier_id, supplier_name, delay_rate, return_rate, avg_lead_time_days, profile, supplier_tier,
   total_orders, actual_delay_rate, avg_actual_lead, total_spend, lead_score, risk_score,
   CASE WHEN risk_score > -1 AND risk_score <= 30 THEN '{LOW_RISK}' WHEN risk_score > 30 AND risk_score <= 60
        THEN '{MEDIUM_RISK}' WHEN risk_score > 60 AND risk_score <= 100 THEN '{HIGH_RISK}' END AS risk_category,
   CASE WHEN risk_score >= 60 THEN '{ACTION_REVIEW}' WHEN risk_score >= 30 THEN '{ACTION_MONITOR}'
        ELSE '{ACTION_CONTINUE}' END AS recommended_action
-FROM s2""")
+FROM s2)"""
+
+VENDOR_RISK_SCORES_SQL = with_clean_sql(["suppliers", "purchase_orders"], VENDOR_SCORES_CTES + "\nSELECT * FROM scores")
 
 
 def vendor_risk_summary(scores: DataFrame) -> DataFrame:
@@ -101,11 +103,10 @@ def vendor_risk_summary(scores: DataFrame) -> DataFrame:
         F.count(F.when(cat == LOW_RISK, 1)).alias("low_risk"))
 
 
-VENDOR_RISK_SUMMARY_SQL = VENDOR_RISK_SCORES_SQL.replace("\nSELECT supplier_id, supplier_name, delay_rate", """
-, scores AS (SELECT supplier_id, supplier_name, delay_rate""", 1).rstrip() + f""")
+VENDOR_RISK_SUMMARY_SQL = with_clean_sql(["suppliers", "purchase_orders"], VENDOR_SCORES_CTES + f"""
 SELECT count(*) FILTER (WHERE risk_category = '{HIGH_RISK}') AS high_risk,
   count(*) FILTER (WHERE risk_category = '{MEDIUM_RISK}') AS medium_risk,
-  count(*) FILTER (WHERE risk_category = '{LOW_RISK}') AS low_risk FROM scores"""
+  count(*) FILTER (WHERE risk_category = '{LOW_RISK}') AS low_risk FROM scores""")
 
 REORDER_COLUMNS = ["product_id", "product_name", "warehouse_name", "velocity", "quantity_on_hand", "reorder_point",
                    "days_of_stock_left", "reorder_predicted", "urgency", "suggested_order_qty", "unit_price"]

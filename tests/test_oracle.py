@@ -8,11 +8,12 @@ import inspect
 import pytest
 
 from supplyops import jobs
-from supplyops.plans import charts, cleaning, inventory, logistics, procurement, quality, returns, sales
-from supplyops.plans import scoring, suppliers
+from supplyops.plans import charts, cleaning, inventory, logistics, procurement, quality, recommendations
+from supplyops.plans import returns, sales, scoring, suppliers
 from tests.helpers import assert_same_rows, data_dir, duck
 
-MODULES = [cleaning, procurement, suppliers, inventory, sales, logistics, returns, charts, scoring, quality]
+MODULES = [cleaning, procurement, suppliers, inventory, sales, logistics, returns, charts, scoring, quality,
+           recommendations]
 
 
 def _pairs():
