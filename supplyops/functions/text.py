@@ -56,7 +56,7 @@ def strip_lower(c: str | Column) -> Column:
     return F.lower(strip(c))
 
 
-# DuckDB spellings of the same rules, used by the reference SQL of each query.
+# DuckDB spellings of the same rules, used by the DuckDB statement of each query.
 def sql_strip(expr: str) -> str:
     return f"regexp_replace({expr}, '{OUTER_WHITESPACE}', '', 'g')"
 

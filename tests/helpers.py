@@ -1,4 +1,4 @@
-"""Comparison helpers: run a reference SQL statement in DuckDB over the raw tables and
+"""Comparison helpers: run a DuckDB statement of a query over the raw tables and
 compare its rows with a Spark DataFrame as an unordered multiset."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement returns the same rows as DuckDB
+"""Every job that has a DuckDB statement of its result returns the same rows as DuckDB
 running that statement over the raw tables (sf0.001 and the odd tables)."""
 
 from __future__ import annotations
@@ -50,6 +50,6 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, dataset, name, fn, sql):
+def test_matches_duckdb_statement(spark, dataset, name, fn, sql):
     path, con = dataset
     assert_same_rows(fn(spark, path), con, sql)
