@@ -69,7 +69,7 @@ def supplier_tier(profile: str | Column) -> Column:
     p = _col(profile)
     expr = None
     for key, tier in SUPPLIER_TIERS.items():
-        expr = F.when(p == key, tier) if expr is None else expr.when(p == key, tier)
+        expr = F.when(p == F.lit(key), F.lit(tier)) if expr is None else expr.when(p == F.lit(key), F.lit(tier))
     return expr
 
 
@@ -142,13 +142,3 @@ def month_label(d: str | Column) -> Column:
 
 def quarter_label(d: str | Column) -> Column:
     return F.concat(F.lit("Q"), F.quarter(_col(d)).cast("string"))
-
-
-def with_calendar(df, date_col: str, prefix: str, quarter: bool = True):
-    cols = {
-        f"{prefix}_month": month_label(date_col),
-        f"{prefix}_year": F.year(date_col).cast("int"),
-    }
-    if quarter:
-        cols[f"{prefix}_quarter"] = quarter_label(date_col)
-    return df.withColumns(cols)

@@ -80,3 +80,21 @@ def test_po_lead_and_delay_for_an_undelivered_order(spark):
     r = df.select(ft.lead_days("o", "e", "a"), ft.po_delay_days("e", "a"),
                   ft.delay_band(ft.po_delay_days("e", "a")), ft.shipment_delay_days("e", "a")).first()
     assert tuple(r) == (10, 0, "No Delay", None)
+
+
+def test_column_operators(spark):
+    from supplyops.operators.columns import add_calendar, fill_constants, map_values, normalize_text, parse_dates
+
+    df = spark.createDataFrame([(None, " a-b ", "2024-03-05", "x"), (5, "\tC D", None, "y")],
+                               "n long, t string, d string, k string")
+    filled = fill_constants(df, {"n": 7})
+    assert [r.n for r in filled.collect()] == [7, 5] and dict(filled.dtypes)["n"] == "bigint"
+    assert [r.t for r in normalize_text(df, {"t": "title"}).collect()] == ["A-B", "C D"]
+    assert [r[0] for r in df.select(map_values("k", {"x": "X"})).collect()] == ["X", None]
+    dated = add_calendar(parse_dates(df, ["d"]), "d", "d")
+    r = dated.first()
+    assert (r.d_month, r.d_year, r.d_quarter) == ("2024-03", 2024, "Q1")
+    bad = spark.createDataFrame([("2024-02-30",)], "d string")
+    import pytest
+    with pytest.raises(Exception):
+        parse_dates(bad, ["d"]).collect()
