@@ -39,6 +39,7 @@ SQL_MEAN_PCT = "CAST(sum(is_delayed) * 100 AS DOUBLE) / count(is_delayed)"
 
 
 def chart_monthly_procurement(po: DataFrame) -> DataFrame:
+    """Unrounded purchase spend in crores per order month (missing amounts skipped)."""
     g = po.groupBy("order_month").agg(F.sum("total_amount").alias("_s"))
     return g.select("order_month", _crores(F.col("_s")).alias("cost_cr")).orderBy("order_month")
 
@@ -48,6 +49,7 @@ SELECT order_month, {_sql_crores('sum(total_amount)')} AS cost_cr FROM clean_pur
 
 
 def chart_delay_by_profile(po: DataFrame, sup: DataFrame) -> DataFrame:
+    """Percentage of delayed purchase orders per known supplier profile, unrounded."""
     per = po.groupBy("supplier_id").agg(F.sum("is_delayed").alias("_d"), F.count("is_delayed").alias("_n"))
     j = per.join(sup.where(F.col("profile").isNotNull()).select("supplier_id", "profile"), "supplier_id")
     g = j.groupBy("profile").agg(F.sum("_d").alias("_d"), F.sum("_n").alias("_n"))
@@ -60,6 +62,7 @@ WHERE profile IS NOT NULL GROUP BY profile""")
 
 
 def chart_warehouse_utilization(inv: DataFrame, wh: DataFrame) -> DataFrame:
+    """Warehouse utilisation clipped to 0-100 with a red/amber/green level; lowest first."""
     j = stock_by_warehouse(inv).join(wh, "warehouse_id")
     cap = F.col("capacity_units")
     util = F.when(cap != 0, clip((F.col("total_stock") * 100).cast("double") / cap, 0.0, 100.0))
@@ -96,6 +99,7 @@ FROM (SELECT category_name, sum(line_total) AS s FROM clean_purchase_order_items
 
 
 def chart_stock_status(inv: DataFrame) -> DataFrame:
+    """Number of stock rows per stock status; largest first."""
     return (inv.groupBy("stock_status").agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.col("count").desc(), "stock_status"))
 
@@ -105,6 +109,7 @@ SELECT stock_status, count(*) AS count FROM clean_inventory GROUP BY 1""")
 
 
 def chart_region_delay(ship: DataFrame) -> DataFrame:
+    """Delay percentage per known destination region with a red/amber/green level; highest first."""
     g = (ship.where(F.col("destination_region").isNotNull()).groupBy("destination_region")
          .agg(_mean_pct("is_delayed").alias("delay_pct")))
     level = (F.when(F.col("delay_pct") >= REGION_RED_FROM, "red")
@@ -120,6 +125,7 @@ FROM (SELECT destination_region, {SQL_MEAN_PCT} AS delay_pct FROM clean_shipment
 
 
 def chart_monthly_revenue(so: DataFrame) -> DataFrame:
+    """Unrounded delivered revenue in crores per order month."""
     g = delivered(so).groupBy("order_month").agg(F.sum("total_amount").alias("_s"))
     return g.select("order_month", _crores(F.col("_s")).alias("revenue_cr")).orderBy("order_month")
 
@@ -145,6 +151,7 @@ SELECT supplier_name, {_sql_crores('s')} AS spend_cr FROM (
 
 
 def chart_return_reasons(ret: DataFrame) -> DataFrame:
+    """Number of returns per known return reason; largest first."""
     return (ret.where(F.col("return_reason").isNotNull()).groupBy("return_reason")
             .agg(F.count(F.lit(1)).alias("count")).orderBy(F.col("count").desc(), "return_reason"))
 
@@ -154,6 +161,7 @@ SELECT return_reason, count(*) AS count FROM clean_sales_returns WHERE return_re
 
 
 def chart_delay_severity(ship: DataFrame) -> DataFrame:
+    """Number of shipments per delay severity label; largest first."""
     return (ship.groupBy("delay_severity").agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.col("count").desc(), "delay_severity"))
 
