@@ -305,14 +305,17 @@ def _null_cells(table: str) -> F.Column:
 
 
 def clean_tables(spark: SparkSession, source_dir: str, output_dir: str, fmt: str = "parquet",
-                 tables=TABLE_ORDER, parallel: int = 4) -> DataFrame:
+                 tables=TABLE_ORDER, parallel: int = 4, partition_by: dict | None = None) -> DataFrame:
     """Write every clean table to ``output_dir/<table>`` and return the cleaning audit.
 
     Columns: table_name, rows_before, rows_after, nulls_fixed, dups_removed.
     ``nulls_fixed`` counts null cells in the raw columns of the kept rows,
     before any fill (only missing delivery dates for purchase orders, always 0
     for categories). Each table is fully rewritten, so a rerun after a stop
-    yields the same complete tables.
+    yields the same complete tables. ``partition_by`` maps a table to the
+    columns to partition its files by (for example
+    ``{"sales_orders": ["order_year"]}``) so later filters prune whole folders;
+    partition columns then come last when the table is read back.
     """
     def one(table: str) -> tuple:
         raw = read_raw(spark, source_dir, table, fmt)
@@ -320,7 +323,8 @@ def clean_tables(spark: SparkSession, source_dir: str, output_dir: str, fmt: str
         try:
             stats = kept.agg(F.count(F.lit(1)).alias("n"),
                              F.coalesce(F.sum(_null_cells(table)), F.lit(0)).alias("nulls")).first()
-            write_table(FINISHERS[table](kept), f"{output_dir.rstrip('/')}/{table}")
+            write_table(FINISHERS[table](kept), f"{output_dir.rstrip('/')}/{table}",
+                        partition_by=(partition_by or {}).get(table, ()))
         finally:
             kept.unpersist()
         before = raw.count()

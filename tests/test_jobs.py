@@ -122,3 +122,11 @@ def test_publishing_levels_put_parents_first():
     assert sorted(position) == sorted(TABLE_ORDER)
     for child, _, parent, _ in REFERENCES:
         assert position[parent] < position[child]
+
+
+def test_clean_tables_can_partition_outputs(spark, small):
+    out = _out()
+    jobs_report = cleaning.clean_tables(spark, small, out, tables=("sales_orders",),
+                                        partition_by={"sales_orders": ["order_year"]})
+    assert jobs_report.first().rows_after == spark.read.parquet(os.path.join(out, "sales_orders")).count()
+    assert any(name.startswith("order_year=") for name in os.listdir(os.path.join(out, "sales_orders")))
