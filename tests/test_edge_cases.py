@@ -101,8 +101,8 @@ def test_vendor_score_formula(spark):
     sup = _clean(spark, "suppliers", [supplier(1, return_rate=0.142)])
     lead_days = [39] * 77 + [40, 40]  # mean 39.025 over 79 orders, 40 late
     orders = _clean(spark, "purchase_orders", [
-        po(i, delayed=int(i < 40), order=D(2024, 1, 1), actual=D(2024, 1, 1) + (D(2024, 2, 9) - D(2024, 1, 1))
-           if d == 39 else D(2024, 2, 10)) for i, d in enumerate(lead_days)])
+        po(i, delayed=int(i < 40), order=D(2024, 1, 1), actual=D(2024, 2, 9) if d == 39 else D(2024, 2, 10))
+        for i, d in enumerate(lead_days)])
     r = scoring.vendor_risk_scores(sup, orders).first()
     assert (r.lead_score, r.risk_score, r.risk_category) == (100.0, 49.58, "Medium Risk")
 

@@ -53,7 +53,8 @@ def test_forecast_weights_recent_months(spark):
 
 
 def test_forecast_beats_the_assumed_usage_on_held_out_days(spark, mid):
-    so_df, inv = jobs._t(spark, mid, "sales_orders", "inventory")
+    tables = c.load_clean(spark, mid, "sales_orders", "inventory")
+    so_df, inv = tables["sales_orders"], tables["inventory"]
     r = models.demand_backtest(so_df, inv).first()
     assert r.stock_rows > 0
     assert r.forecast_mae < r.assumed_mae
