@@ -63,3 +63,20 @@ def assert_same_rows(df, con, sql, limit_diff: int = 5):
         raise AssertionError(
             f"rows differ: spark {len(got)} vs duckdb {len(want)}\n"
             f"only in spark: {extra}\nonly in duckdb: {missing}")
+
+
+_TYPE_NAMES = {"bigint": "int64", "int": "int32", "integer": "int32", "double": "double", "string": "string",
+               "varchar": "string", "date": "date", "boolean": "bool"}
+
+
+def _type_name(t: str) -> str:
+    t = t.lower().replace(" ", "")
+    return t if t.startswith("decimal") else _TYPE_NAMES.get(t, t)
+
+
+def assert_same_schema(df, con, sql):
+    """Column names and types of a Spark result equal those of the DuckDB statement."""
+    rel = con.sql(sql)
+    got = [(f.name, _type_name(f.dataType.simpleString())) for f in df.schema.fields]
+    want = [(c, _type_name(str(t))) for c, t in zip(rel.columns, rel.types)]
+    assert got == want

@@ -10,7 +10,7 @@ import pytest
 from supplyops import jobs
 from supplyops.plans import charts, cleaning, inventory, logistics, procurement, quality, recommendations
 from supplyops.plans import returns, sales, scoring, suppliers
-from tests.helpers import assert_same_rows, data_dir, duck
+from tests.helpers import assert_same_rows, assert_same_schema, data_dir, duck
 
 MODULES = [cleaning, procurement, suppliers, inventory, sales, logistics, returns, charts, scoring, quality,
            recommendations]
@@ -52,4 +52,6 @@ def dataset(request):
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_matches_duckdb_statement(spark, dataset, name, fn, sql):
     path, con = dataset
-    assert_same_rows(fn(spark, path), con, sql)
+    df = fn(spark, path)
+    assert_same_schema(df, con, sql)
+    assert_same_rows(df, con, sql)
