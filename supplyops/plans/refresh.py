@@ -89,16 +89,30 @@ def predictive_outputs(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def write_predictive_outputs(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> DataFrame:
-    """Write the three scoring outputs (scores highest first, predictions fewest days first)
-    and return the written action cards."""
-    outputs = predictive_outputs(tables)
+    """Write vendor risk scores (highest score first) and reorder predictions (fewest days
+    first), then the action cards computed from those written outputs, and return the cards.
+
+    Reading the scores and predictions back means the cards use exactly the rows
+    that were written, and neither is computed twice.
+    """
+    t = tables
+    first = {
+        "vendor_risk_scores": scoring.vendor_risk_scores(t["suppliers"], t["purchase_orders"]),
+        "reorder_predictions": scoring.reorder_predictions(t["inventory"], t["products"], t["warehouses"],
+                                                           t["purchase_orders"]),
+    }
 
     def one(item: tuple[str, DataFrame]) -> None:
         name, df = item
-        write_table(df.coalesce(1) if name == "recommendations" else df, f"{output_dir}/{name}")
-
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        list(pool.map(one, outputs.items()))
+        write_table(df, f"{output_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(first)) as pool:
+        list(pool.map(one, first.items()))
+    scores = read_table(spark, f"{output_dir}/vendor_risk_scores")
+    predictions = read_table(spark, f"{output_dir}/reorder_predictions")
+    cards = recommendations(scores, predictions, t["inventory"], t["warehouses"], t["shipments"],
+                            t["sales_orders"], t["sales_returns"])
+    write_table(cards.coalesce(1), f"{output_dir}/recommendations")
     return read_table(spark, f"{output_dir}/recommendations").orderBy(
         F.expr("CASE area WHEN 'Supplier Management' THEN 1 WHEN 'Inventory Management' THEN 2 "
                "WHEN 'Warehouse Operations' THEN 3 WHEN 'Logistics' THEN 4 ELSE 5 END"))
