@@ -53,3 +53,18 @@ def test_malformed_date_fails_the_read(spark):
 def test_nan_becomes_null(spark):
     df = spark.createDataFrame([(1, float("nan")), (2, 1.5)], "id long, x double")
     assert [r.x for r in nan_to_null(df).orderBy("id").collect()] == [None, 1.5]
+
+
+@pytest.mark.parametrize("table", ["sales_orders", "categories"])
+def test_a_folder_of_files_keeps_arrival_order_across_files(spark, table):
+    src = data_dir("odd")
+    target = tempfile.mkdtemp(prefix="folder-src-")
+    folder = os.path.join(target, table)
+    os.makedirs(folder)
+    data = pq.read_table(os.path.join(src, f"{table}.parquet"))
+    step = -(-data.num_rows // 3)
+    for i in range(3):
+        pq.write_table(data.slice(i * step, step), os.path.join(folder, f"part-{i:05d}.parquet"))
+    from_folder = cleaning.clean_table(read_raw(spark, target, table), table)
+    from_file = cleaning.clean_table(read_raw(spark, src, table), table)
+    assert rows_of_spark(from_folder) == rows_of_spark(from_file)
