@@ -130,3 +130,12 @@ def test_clean_tables_can_partition_outputs(spark, small):
                                         partition_by={"sales_orders": ["order_year"]})
     assert jobs_report.first().rows_after == spark.read.parquet(os.path.join(out, "sales_orders")).count()
     assert any(name.startswith("order_year=") for name in os.listdir(os.path.join(out, "sales_orders")))
+
+
+def test_approx_quartile_buckets_have_near_equal_sizes(spark):
+    got = jobs.approx_customer_quartiles(spark, data_dir("sf0.01"))
+    sizes = {r.customer_quartile: r["count"] for r in got.groupBy("customer_quartile").count().collect()}
+    n = sum(sizes.values())
+    assert sorted(sizes) == [1, 2, 3, 4]
+    for size in sizes.values():
+        assert n / 4 - 0.01 * n <= size <= n / 4 + 0.01 * n
