@@ -436,3 +436,7 @@ def sku_demand_forecast(spark, source_dir):
 
 def sku_demand_backtest(spark, source_dir):
     return models.demand_backtest(*_t(spark, source_dir, SO, INV))
+
+
+def stock_cover_vs_demand(spark, source_dir):
+    return models.stock_cover_vs_demand(*_t(spark, source_dir, SO, INV, PO))

@@ -164,3 +164,22 @@ def demand_backtest(so: DataFrame, inv: DataFrame, holdout_days: int = 90, month
     return rows.agg(F.avg(F.abs(F.coalesce("forecast_daily_demand", F.lit(0.0)) - a)).alias("forecast_mae"),
                     F.avg(F.abs(F.col("_assumed") - a)).alias("assumed_mae"),
                     F.count(F.lit(1)).alias("stock_rows"))
+
+
+def stock_cover_vs_demand(so: DataFrame, inv: DataFrame, po: DataFrame, months: int = 6,
+                          half_life_months: float = 2.0) -> DataFrame:
+    """Stock rows whose stock at forecast demand runs out before a new order could arrive.
+
+    A row is listed when ``quantity / forecast daily demand`` is below the mean
+    lead time of all purchase orders; ``shortfall_units`` is the demand over
+    that lead time not covered by stock, rounded up. Rows without forecast
+    demand are never listed. Fewest days of cover first.
+    """
+    cover = sku_demand_forecast(so, inv, months, half_life_months)
+    mean = po.agg(F.sum("lead_days").cast("double") / F.count("lead_days")).scalar()
+    listed = cover.withColumn("mean_lead_days", mean).where(
+        F.col("days_of_stock_forecast").isNotNull() & (F.col("days_of_stock_forecast") < F.col("mean_lead_days")))
+    shortfall = F.ceil(F.col("forecast_daily_demand") * F.col("mean_lead_days") - F.col("quantity_on_hand"))
+    return (listed.select("inventory_id", "product_id", "warehouse_id", "quantity_on_hand", "forecast_daily_demand",
+                          "days_of_stock_forecast", "mean_lead_days", shortfall.cast("long").alias("shortfall_units"))
+            .orderBy("days_of_stock_forecast", "inventory_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from supplyops import jobs
 from supplyops.plans import models
 from supplyops.plans import cleaning as c
-from tests.builders import D, inventory as inv_row, raw, so
+from tests.builders import D, inventory as inv_row, po, raw, so
 from tests.helpers import data_dir
 
 
@@ -58,3 +59,20 @@ def test_forecast_beats_the_assumed_usage_on_held_out_days(spark, mid):
     r = models.demand_backtest(so_df, inv).first()
     assert r.stock_rows > 0
     assert r.forecast_mae < r.assumed_mae
+
+
+def test_stock_cover_lists_rows_that_run_out_within_the_lead_time(spark):
+    inv = c.clean_inventory(raw(spark, "inventory", [inv_row(1, 1, 1, 10, 30), inv_row(2, 2, 1, 1000, 30),
+                                                     inv_row(3, 3, 1, 5, 30)]))
+    orders = c.clean_sales_orders(raw(spark, "sales_orders", [
+        dict(so(1, product=1, order=D(2024, 6, 30)), quantity=61),
+        dict(so(2, product=2, order=D(2024, 6, 30)), quantity=61)]))
+    # Ten made-up purchase orders with a 20-day lead time.
+    pos = c.clean_purchase_orders(raw(spark, "purchase_orders", [
+        po(i, order=D(2024, 1, 1), expected=D(2024, 1, 21), actual=D(2024, 1, 21)) for i in range(10)]))
+    got = models.stock_cover_vs_demand(orders, inv, pos, months=2, half_life_months=1.0).collect()
+    rate = 61 / ((1 + 0.5) * 30.4375)
+    assert [r.product_id for r in got] == [1]
+    r = got[0]
+    assert r.mean_lead_days == 20.0 and r.days_of_stock_forecast == pytest.approx(10 / rate)
+    assert r.shortfall_units == math.ceil(rate * 20 - 10)
