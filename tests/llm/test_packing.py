@@ -55,11 +55,11 @@ def test_level_array_fills_exact_gaps_first():
     assert [[len(p[2]) for p in w] for w in packer.finish()] == [[4]]
 
 
-def test_windows_stay_nearly_full_while_packing():
+def test_open_windows_stay_few_however_many_documents_come():
     rng = np.random.default_rng(2)
     packer = SumOfSquaresPacker(256)
-    closed = sum(len(list(packer.add(i, np.zeros(rng.integers(1, 200), np.uint32)))) for i in range(5000))
-    assert packer.counts.sum() < 0.05 * closed
+    closed = [sum(len(list(packer.add(i, np.zeros(rng.integers(1, 200), np.uint32)))) for i in range(10_000)) for _ in range(3)]
+    assert packer.counts.sum() < 0.02 * sum(closed)
 
 
 def test_empty_table(spark, folder):
