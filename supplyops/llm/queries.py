@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyops.llm import language_id, near_duplicates, packing
+from supplyops.llm import chunk_dedup, decontamination, language_id, near_duplicates, packing, quality_rules
 
 
 def documents_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,3 +37,20 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles; the smallest id of a group is kept."""
     return near_duplicates.near_duplicates(documents_of(spark, source_dir), shingle_words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages that a document repeats from an earlier one, as byte ranges."""
+    return chunk_dedup.repeated_passages(documents_of(spark, source_dir))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test items found in training documents, with how much of question and answer recurs."""
+    return decontamination.find_leaks(documents_of(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document; documents labelled good and not toxic are the trusted ones."""
+    trusted = spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1 and toxic = 0")
+    judged = quality_rules.judge_quality(documents_of(spark, source_dir), trusted)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
