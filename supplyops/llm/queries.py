@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyops.llm import chunk_dedup, decontamination, language_id, near_duplicates, packing, quality_rules
+from supplyops.llm import (
+    chunk_dedup,
+    decontamination,
+    language_id,
+    licences,
+    line_dedup,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality_rules,
+)
 
 
 def documents_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,3 +65,23 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     trusted = spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1 and toxic = 0")
     judged = quality_rules.judge_quality(documents_of(spark, source_dir), trusted)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms.
+
+    The key is read from ``PSEUDONYM_KEY``. Without it each call draws its own, so
+    values are linked within one result but not between results.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+    return pseudonyms.pseudonymise(documents_of(spark, source_dir), key)
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line of the corpus, exactly or nearly."""
+    return line_dedup.repeated_lines(documents_of(spark, source_dir))
+
+
+def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paragraphs that state under which licence a document stands."""
+    return licences.find_licences(documents_of(spark, source_dir))
