@@ -29,17 +29,16 @@ def ratio_half_up(num: str | Column, den: str | Column, places: int = 0) -> Colu
     """``num / den`` rounded half away from zero to ``places`` as a double.
 
     Both arguments must hold whole numbers (counts, or money in its smallest
-    unit). Uses ``(2|a|·10^p + |b|) div (2|b|)``, which is exact for any size.
+    unit). Uses the whole part of ``(2|a|·10^p + |b|) / (2|b|)`` in decimals, because
+    SQL ``div`` returns a 64-bit integer and wraps beyond it.
     NULL when either side is NULL or the denominator is 0.
     """
     a = _col(num).cast(WIDE_INT)
     b = _col(den).cast(WIDE_INT)
     scale = 10**places
-    q = F.call_function(
-        "div",
-        (F.abs(a) * F.lit(2 * scale) + F.abs(b)).cast(WIDE_INT),
-        (F.abs(b) * F.lit(2)).cast(WIDE_INT),
-    )
+    x = (F.abs(a) * F.lit(2 * scale) + F.abs(b)).cast(WIDE_INT)
+    y = (F.abs(b) * F.lit(2)).cast(WIDE_INT)
+    q = F.when(y != 0, ((x - x % y) / y).cast(WIDE_INT))
     signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
     return F.when(b != 0, signed.cast("double") / F.lit(float(scale)))
 

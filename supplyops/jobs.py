@@ -146,6 +146,10 @@ def delay_by_profile(spark, source_dir):
     return suppliers.delay_by_profile(*_t(spark, source_dir, SUP, PO))
 
 
+def supplier_on_time_trend(spark, source_dir):
+    return suppliers.supplier_on_time_trend(*_t(spark, source_dir, SUP, PO))
+
+
 def supplier_risk_tiers(spark, source_dir):
     return suppliers.supplier_risk_tiers(*_t(spark, source_dir, SUP, PO))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -199,8 +201,8 @@ def abc_classification_cumulative(inv: DataFrame, prod: DataFrame, a_cut: float
     per = _product_values(inv, prod)
     ranked = running_totals(per, [F.col("_v").desc(), F.col("product_id").asc()], weight=F.col("_v"))
     t, before, upto = F.col(GRAND), F.col(BEFORE), F.col(UPTO)
-    cls = (F.when((t != 0) & (before * 100 < t * F.lit(a_cut)), "A")
-           .when((t != 0) & (before * 100 < t * F.lit(b_cut)), "B").otherwise("C"))
+    cls = (F.when((t != 0) & (before * 100 < t * F.lit(Decimal(str(a_cut)))), "A")
+           .when((t != 0) & (before * 100 < t * F.lit(Decimal(str(b_cut)))), "B").otherwise("C"))
     return (ranked.select("product_id", "product_name", money_in("_v", LAKH, scale=3).alias("value_lakhs"),
                           ratio_half_up(unscaled(upto * 100, 3), unscaled(t, 3), 2).alias("cumulative_pct"),
                           cls.alias("abc_class"), "_v")

@@ -21,16 +21,16 @@ from supplyops.plans.scoring import HIGH_RISK, VENDOR_SCORES_CTES
 CARD_COLUMNS = ["priority", "area", "finding", "action", "impact"]
 
 DEFAULT_TEXTS = {
-    "vendors": ("Move volume away from high-risk vendors and qualify alternates.",
-                "Fewer late purchase orders and less supply risk"),
-    "stockouts": ("Raise replenishment orders for out-of-stock items now.",
-                  "Avoid lost sales and idle production"),
-    "crowding": ("Rebalance stock towards warehouses with spare capacity.",
-                 "Keep receiving and picking flowing in crowded sites"),
-    "regions": ("Review carrier performance and service levels on the late lanes.",
-                "Better on-time delivery to customers"),
-    "returns": ("Audit product quality for the items driving returns.",
-                "Lower refund cost and higher customer satisfaction"),
+    "vendors": ("Open vendor_risk_scores and treat the highest scores first.",
+                "supplier_on_time_trend shows within a month whether it helps"),
+    "stockouts": ("Work through the rows of stockouts, then those of below_reorder_point.",
+                  "reorder_summary counts what remains"),
+    "crowding": ("Compare the sites in warehouse_health and look up their surplus in overstocked.",
+                 "warehouse_utilization falls below the limit again"),
+    "regions": ("Find the lanes behind the delays in carrier_lane_delay.",
+                "delay_by_region shows the change per region"),
+    "returns": ("Start from most_returned_products and the reasons in returns_by_reason.",
+                "return_rate shows the effect"),
 }
 
 

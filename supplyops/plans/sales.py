@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from supplyops.functions.numeric import money_in, ratio_half_up, sql_money_in, sql_ratio_half_up, unscaled
 from supplyops.operators.ordering import ntile, rank_desc
 from supplyops.operators.sampling import sample_fraction
+from supplyops.sources.storage import cut_lineage
 from supplyops.plans.cleaning import with_clean_sql
 
 CRORE = 7
@@ -205,16 +206,27 @@ JOIN clean_customers USING (customer_id)""")
 
 def approx_customer_quartiles(so: DataFrame, cust: DataFrame, buckets: int = 4,
                               accuracy: int = 100000) -> DataFrame:
-    """Revenue buckets from approximate quantiles: one aggregation pass and a broadcast of the edges.
+    """Revenue buckets from approximate quantiles, bucket 1 the highest.
 
-    A customer is placed by how many bucket edges its revenue reaches, so the
-    bucket never rises as revenue falls; edges are within ``1/accuracy`` of
-    the exact ranks.
+    Customers are ordered by revenue, then id. Each bucket ends at a revenue and,
+    among the customers who have just that revenue, at an id, so buckets stay equal
+    in size however many customers tie. Both edges are within ``1/accuracy`` of the
+    exact ranks; only these few values reach the driver.
     """
-    per = _customer_revenue(so, cust).withColumn("_r", F.col("_rev").cast("double"))
+    per = cut_lineage(_customer_revenue(so, cust).withColumn("_r", F.col("_rev").cast("double")))
     probs = [1.0 - k / buckets for k in range(1, buckets)]  # descending revenue edges
-    edges = per.agg(F.percentile_approx("_r", probs, accuracy).alias("_edges")).scalar()
-    above = sum(F.when(F.col("_r") <= edges[i], 1).otherwise(0) for i in range(len(probs)))
+    revenue, customers = per.agg(F.percentile_approx("_r", probs, accuracy), F.count("*")).first()
+    edges = []
+    if customers:
+        tied = [F.col("_r") == edge for edge in revenue]
+        counts = per.agg(*[F.count_if(F.col("_r") > edge) for edge in revenue], *[F.count_if(tie) for tie in tied]).first()
+        shares = [min(1.0, max(0.0, (customers * k / buckets - counts[k - 1]) / counts[k + buckets - 2])) for k in range(1, buckets)]
+        ids = per.agg(*[F.percentile_approx(F.when(tie, F.col("customer_id")), share, accuracy) for tie, share in zip(tied, shares)]).first()
+        edges = [(edge, last if share > 0 else None) for edge, last, share in zip(revenue, ids, shares)]
+    above = F.lit(0)
+    for edge, last in edges:
+        behind = (F.col("_r") < edge) | ((F.col("_r") == edge) & (F.col("customer_id") > last if last is not None else F.lit(True)))
+        above = above + behind.cast("int")
     return per.select("customer_id", "customer_name", money_in("_rev", LAKH).alias("revenue_lakhs"),
                     (above + 1).cast("int").alias("customer_quartile"))
 

@@ -183,6 +183,24 @@ SELECT profile, {sql_ratio_half_up('sum(delay_days)', 'count(delay_days)', 1)} A
 FROM clean_purchase_orders JOIN clean_suppliers USING (supplier_id) GROUP BY profile""")
 
 
+def supplier_on_time_trend(sup: DataFrame, po: DataFrame) -> DataFrame:
+    """Share of orders on time per supplier profile and month, by the recorded delay flag.
+
+    Orders are counted per supplier and month before the join, so one supplier with
+    many orders adds only a row per month to it.
+    """
+    per = po.groupBy("supplier_id", "order_month").agg(F.count("*").alias("total"), F.count_if(F.col("is_delayed") == 0).alias("on_time"))
+    g = (per.join(sup.select("supplier_id", "profile"), "supplier_id").groupBy("profile", "order_month")
+         .agg(F.sum("total").alias("total_orders"), F.sum("on_time").alias("on_time_orders")))
+    return g.withColumn("on_time_pct", ratio_half_up(F.col("on_time_orders") * 100, "total_orders", 1)).orderBy("profile", "order_month")
+
+
+SUPPLIER_ON_TIME_TREND_SQL = with_clean_sql(["suppliers", "purchase_orders"], f"""
+SELECT profile, order_month, count(*) AS total_orders, count(*) FILTER (is_delayed = 0) AS on_time_orders,
+  {sql_ratio_half_up('100 * count(*) FILTER (is_delayed = 0)', 'count(*)', 1)} AS on_time_pct
+FROM clean_purchase_orders JOIN clean_suppliers USING (supplier_id) GROUP BY profile, order_month""")
+
+
 def supplier_risk_tiers(sup: DataFrame, po: DataFrame) -> DataFrame:
     """Orders, spend, delay and lead per supplier with a traffic-light flag on the rounded delay."""
     j = _with_suppliers(sup, po).select(

@@ -24,12 +24,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from supplyops.operators.dedupe import first_per_key
 from supplyops.sources.schemas import RAW_SCHEMAS
 
 BATCH = "_batch"
+#: Files taken into one batch, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
 
 
 def raw_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,20 +42,32 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch
     ``<dir>/<table>/`` is streamed file by file as files land in it.
     """
     path = f"{source_dir.rstrip('/')}/{{{table}.parquet,{table}/*.parquet}}"
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = reader.parquet(path)
+    df = (spark.readStream.schema(RAW_SCHEMAS[table])
+          .option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH).parquet(path))
     seq = F.struct(F.col("_metadata.file_path").alias("file"), F.lit(0).cast("long").alias("block"),
                    F.col("_metadata.row_index").alias("row"))
     return df.select(*RAW_SCHEMAS[table].fieldNames(), seq.alias("_seq"))
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, without rows if no batch has written it yet; ``schema`` is that of its rows without ``_batch``.
+
+    Only a missing folder means that there is no table. Any other failure is raised,
+    as going on without the stored keys would store them twice.
+    """
+    schema = StructType([*schema.fields, StructField(BATCH, LongType())])
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def arriving(spark: SparkSession, table: str) -> DataFrame:
+    """A batch of ``table`` without rows, as ``raw_stream`` would deliver it."""
+    return spark.createDataFrame([], RAW_SCHEMAS[table]).withColumn(
+        "_seq", F.struct(F.lit("").alias("file"), F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("row")))
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -67,13 +82,11 @@ def keyed_merge(table_path: str, keys: Sequence[str], finish: Callable[[DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         kept = first_per_key(batch, list(keys))
-        stored = read_partitioned(spark, table_path)
-        if stored is not None:
-            earlier = stored.where(F.col(BATCH) < batch_id).select(*keys)
-            kept = kept.join(earlier, list(keys), "left_anti")
-        write_batch_partition(finish(kept), table_path, batch_id)
+        schema = finish(kept).schema
+        earlier = read_partitioned(spark, table_path, schema).where(F.col(BATCH) < batch_id).select(*keys)
+        write_batch_partition(finish(kept.join(earlier, list(keys), "left_anti")), table_path, batch_id)
         if on_new is not None:
-            fresh = spark.read.parquet(table_path).where(F.col(BATCH) == batch_id).drop(BATCH)
+            fresh = read_partitioned(spark, table_path, schema).where(F.col(BATCH) == batch_id).drop(BATCH)
             on_new(fresh, batch_id)
 
     return handle

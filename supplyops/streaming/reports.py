@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyops.functions.numeric import money_in, ratio_half_up
 from supplyops.plans.cleaning import finish_sales_orders, finish_shipments
 from supplyops.sources.storage import scratch_path
 from supplyops.streaming.ingest import (
     BATCH,
+    arriving,
     keyed_merge,
     raw_stream,
     read_partitioned,
@@ -24,6 +26,9 @@ from supplyops.streaming.ingest import (
 )
 
 CRORE = 7
+#: What each batch adds to the two reports.
+MONTHLY = StructType().add("order_month", "string").add("orders", "long").add("revenue", "decimal(38,2)")
+REGIONAL = StructType().add("destination_region", "string").add("total", "long").add("delayed", "long")
 
 
 def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
@@ -37,13 +42,13 @@ def stream_clean_sales_orders(spark: SparkSession, source_dir: str, state_dir: s
     table = f"{state}/clean_sales_orders"
     run_to_end(raw_stream(spark, source_dir, "sales_orders", files_per_batch),
                keyed_merge(table, ["order_id"], finish_sales_orders), f"{state}/checkpoint")
-    return spark.read.parquet(table).drop(BATCH)
+    return read_partitioned(spark, table, finish_sales_orders(arriving(spark, "sales_orders")).schema).drop(BATCH)
 
 
 def _monthly_delta(path: str):
     def on_new(fresh: DataFrame, batch_id: int) -> None:
         delta = (fresh.where(F.col("status") == "Delivered").groupBy("order_month")
-                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")))
+                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("revenue")))
         write_batch_partition(delta, path, batch_id)
     return on_new
 
@@ -60,9 +65,7 @@ def stream_revenue_by_month(spark: SparkSession, source_dir: str, state_dir: str
 
 
 def revenue_from_deltas(spark: SparkSession, deltas: str) -> DataFrame:
-    d = read_partitioned(spark, deltas)
-    if d is None:
-        return spark.createDataFrame([], "order_month string, orders bigint, revenue_cr double")
+    d = read_partitioned(spark, deltas, MONTHLY)
     g = d.groupBy("order_month").agg(F.sum("orders").cast("long").alias("orders"), F.sum("revenue").alias("_r"))
     return g.select("order_month", "orders", money_in("_r", CRORE).alias("revenue_cr")).orderBy("order_month")
 
@@ -83,9 +86,7 @@ def stream_shipment_delay_by_region(spark: SparkSession, source_dir: str, state_
     run_to_end(raw_stream(spark, source_dir, "shipments", files_per_batch),
                keyed_merge(f"{state}/clean_shipments", ["shipment_id"], finish_shipments,
                            on_new=_region_delta(deltas)), f"{state}/checkpoint")
-    d = read_partitioned(spark, deltas)
-    if d is None:
-        return spark.createDataFrame([], "destination_region string, total bigint, delayed bigint, delay_pct double")
+    d = read_partitioned(spark, deltas, REGIONAL)
     g = d.groupBy("destination_region").agg(F.sum("total").cast("long").alias("total"),
                                             F.sum("delayed").cast("long").alias("delayed"))
     return g.select("destination_region", "total", "delayed",
