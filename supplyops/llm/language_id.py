@@ -77,12 +77,14 @@ def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """The profile of each language in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     Rows without text or language teach nothing. What reaches the driver is
-    ``PROFILE_SIZE`` integers per language.
+    ``PROFILE_SIZE`` integers and a count per language.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
-    sample = (labelled.join(sizes, "lang")
-              .where(F.pmod(F.xxhash64("doc_id"), F.col("documents")) < TRAINING_DOCUMENTS).select("lang", "text"))
+    sizes = {r.lang: r.documents for r in labelled.groupBy("lang").agg(F.count("*").alias("documents")).collect()}
+    if not sizes:
+        return {}
+    documents = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), documents) < TRAINING_DOCUMENTS).select("lang", "text")
     counts = sample.mapInArrow(_training_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PROFILE_SIZE)
