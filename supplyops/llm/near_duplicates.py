@@ -152,7 +152,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                    "candidates")
     blocks = groups.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = (texts.join(groups.join(blocks, "component"), F.col("id") == F.col("node"))
+    members = (texts.join(groups.join(blocks, "component").hint("merge"), F.col("id") == F.col("node"))
                .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
                .withColumn("with_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("id", "text", "component", "block", F.least("block", "with_block").alias("low_block"),
