@@ -23,7 +23,7 @@ MIN_CHARS = 30
 #: Lines count as the same when at most this share of the longer one must be edited.
 MAX_EDITS = 0.1
 BLOCK_BITS, BLOCKS = 16, 4
-NORMALISED = r"trim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' '))"
+NORMALISED = r"trim(replace(regexp_replace(lower(line), '[\\p{P}\\p{S}\\p{Cc}]+', ''), '  ', ' '))"
 
 
 def _majority(lane: int) -> str:
@@ -43,30 +43,31 @@ SIMHASH = f"""transform(array(transform(split(normal, ' '), w -> xxhash64(w))),
          WHEN size(words) < {1 << 14} * 2 - 1 THEN {_majority(16)} ELSE {_majority(32)} END)[0]"""
 
 
-def _lines(documents: DataFrame) -> DataFrame:
+def _raw_lines(documents: DataFrame) -> DataFrame:
     return (documents.where("doc_id is not null")
             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .select("doc_id", "line_no", F.expr(NORMALISED).alias("normal"))
-            .where(F.length("normal") >= MIN_CHARS)
-            .withColumn("line_id", F.xxhash64("normal")))
+            .withColumn("raw_id", F.xxhash64("line")))
 
 
 def _similar(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs of different lines that are within ``MAX_EDITS`` of each other."""
+    """Pairs of different lines that are within ``MAX_EDITS`` of each other, by ``raw_id``.
+
+    Texts are fetched by the hash of the raw line, so only candidates are normalised again.
+    """
     blocks = [F.shiftrightunsigned("simhash", BLOCK_BITS * k).bitwiseAND((1 << BLOCK_BITS) - 1) for k in range(BLOCKS)]
-    keys = distinct.select("line_id", F.explode(F.array(*[
+    keys = distinct.select("raw_id", F.explode(F.array(*[
         F.shiftleft(F.lit(number).cast("long"), 2 * BLOCK_BITS) + F.shiftleft(a, BLOCK_BITS) + b
         for number, (a, b) in enumerate(combinations(blocks, 2))])).alias("key"))
-    met = keys.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least < most")
-    pairs = stage(keys.join(met, "key").select("line_id", F.explode(F.array("least", "most")).alias("other"))
-                  .where("line_id <> other").select(F.least("line_id", "other").alias("left"), F.greatest("line_id", "other").alias("right"))
+    met = keys.groupBy("key").agg(F.min("raw_id").alias("least"), F.max("raw_id").alias("most")).where("least < most")
+    pairs = stage(keys.join(met, "key").select("raw_id", F.explode(F.array("least", "most")).alias("other"))
+                  .where("raw_id <> other").select(F.least("raw_id", "other").alias("left"), F.greatest("raw_id", "other").alias("right"))
                   .distinct(), "line-pairs")
-    ends = pairs.select("left", "right", F.explode(F.array("left", "right")).alias("line_id"))
-    wanted = ends.select("line_id").distinct()
-    texts = (_lines(documents).select("line_id", "normal").join(wanted.hint("merge"), "line_id", "left_semi")
-             .groupBy("line_id").agg(F.first("normal").alias("normal")))
+    ends = pairs.select("left", "right", F.explode(F.array("left", "right")).alias("raw_id"))
+    wanted = ends.select("raw_id").distinct()
+    texts = (_raw_lines(documents).select("raw_id", "line").join(wanted.hint("merge"), "raw_id", "left_semi")
+             .groupBy("raw_id").agg(F.first("line").alias("line")).select("raw_id", F.expr(NORMALISED).alias("normal")))
     most = F.floor(MAX_EDITS * F.greatest(F.length("a"), F.length("b"))).cast("int")
-    return (ends.join(texts, "line_id").groupBy("left", "right").agg(F.min("normal").alias("a"), F.max("normal").alias("b"))
+    return (ends.join(texts, "raw_id").groupBy("left", "right").agg(F.min("normal").alias("a"), F.max("normal").alias("b"))
             .where(F.abs(F.length("a") - F.length("b")) <= most)
             .where(F.expr(f"levenshtein(a, b, CAST(floor({MAX_EDITS} * greatest(length(a), length(b))) AS INT)) >= 0")))
 
@@ -86,10 +87,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     that differ in up to two bits always meet; of longer edits a part is found, as
     with any SimHash.
     """
-    lines = stage(_lines(documents).select("doc_id", "line_no", "line_id", F.expr(SIMHASH).alias("simhash")), "lines")
-    distinct = lines.groupBy("line_id").agg(F.min("simhash").alias("simhash"))
-    groups = connected_components(_similar(documents, distinct), "left", "right")
-    placed = (lines.join(groups, F.col("line_id") == F.col("node"), "left")
+    lines = stage(_raw_lines(documents).select("doc_id", "line_no", "raw_id", F.expr(NORMALISED).alias("normal"))
+                  .where(F.length("normal") >= MIN_CHARS)
+                  .select("doc_id", "line_no", "raw_id", F.xxhash64("normal").alias("line_id"), F.expr(SIMHASH).alias("simhash")), "lines")
+    distinct = lines.groupBy("line_id").agg(F.min("simhash").alias("simhash"), F.min("raw_id").alias("raw_id"))
+    linked = connected_components(_similar(documents, distinct), "left", "right")
+    groups = distinct.join(linked, F.col("raw_id") == F.col("node")).select("line_id", F.xxhash64("component").alias("component"))
+    placed = (lines.join(groups, "line_id", "left")
               .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("group_id")))
     first = (placed.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("group_id", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")))
