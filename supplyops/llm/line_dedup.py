@@ -20,6 +20,8 @@ from supplyops.llm.staging import stage
 
 #: Shorter lines, counted in normalised characters, are left alone: they recur by nature.
 MIN_CHARS = 30
+#: Lines whose SimHashes differ in more bits are not compared; at a tenth of the words changed, 9 are expected to differ.
+MAX_BITS = 12
 #: Lines count as the same when at most this share of the longer one must be edited.
 MAX_EDITS = 0.1
 BLOCK_BITS, BLOCKS = 16, 4
@@ -43,28 +45,24 @@ SIMHASH = f"""transform(array(transform(split(normal, ' '), w -> xxhash64(w))),
          WHEN size(words) < {1 << 14} * 2 - 1 THEN {_majority(16)} ELSE {_majority(32)} END)[0]"""
 
 
-def _raw_lines(documents: DataFrame) -> DataFrame:
-    return (documents.where("doc_id is not null")
-            .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("raw_id", F.xxhash64("line")))
-
-
 def _similar(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """Pairs of different lines that are within ``MAX_EDITS`` of each other, by ``raw_id``.
 
     Texts are fetched by the hash of the raw line, so only candidates are normalised again.
     """
     blocks = [F.shiftrightunsigned("simhash", BLOCK_BITS * k).bitwiseAND((1 << BLOCK_BITS) - 1) for k in range(BLOCKS)]
-    keys = distinct.select("raw_id", F.explode(F.array(*[
+    keys = distinct.select(F.struct("raw_id", "simhash").alias("line"), F.explode(F.array(*[
         F.shiftleft(F.lit(number).cast("long"), 2 * BLOCK_BITS) + F.shiftleft(a, BLOCK_BITS) + b
         for number, (a, b) in enumerate(combinations(blocks, 2))])).alias("key"))
-    met = keys.groupBy("key").agg(F.min("raw_id").alias("least"), F.max("raw_id").alias("most")).where("least < most")
-    pairs = stage(keys.join(met, "key").select("raw_id", F.explode(F.array("least", "most")).alias("other"))
-                  .where("raw_id <> other").select(F.least("raw_id", "other").alias("left"), F.greatest("raw_id", "other").alias("right"))
+    met = keys.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most")
+    pairs = stage(keys.join(met, "key").select("line", F.explode(F.array("least", "most")).alias("other"))
+                  .where(f"line <> other AND bit_count(line.simhash ^ other.simhash) <= {MAX_BITS}")
+                  .select(F.least("line.raw_id", "other.raw_id").alias("left"), F.greatest("line.raw_id", "other.raw_id").alias("right"))
                   .distinct(), "line-pairs")
     ends = pairs.select("left", "right", F.explode(F.array("left", "right")).alias("raw_id"))
     wanted = ends.select("raw_id").distinct()
-    texts = (_raw_lines(documents).select("raw_id", "line").join(wanted.hint("merge"), "raw_id", "left_semi")
+    texts = (documents.where("doc_id is not null").select(F.explode(F.split("text", "\n")).alias("line"))
+             .select(F.xxhash64("line").alias("raw_id"), "line").join(wanted.hint("merge"), "raw_id", "left_semi")
              .groupBy("raw_id").agg(F.first("line").alias("line")).select("raw_id", F.expr(NORMALISED).alias("normal")))
     most = F.floor(MAX_EDITS * F.greatest(F.length("a"), F.length("b"))).cast("int")
     return (ends.join(texts, "raw_id").groupBy("left", "right").agg(F.min("normal").alias("a"), F.max("normal").alias("b"))
@@ -87,8 +85,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     that differ in up to two bits always meet; of longer edits a part is found, as
     with any SimHash.
     """
-    lines = stage(_raw_lines(documents).select("doc_id", "line_no", "raw_id", F.expr(NORMALISED).alias("normal"))
-                  .where(F.length("normal") >= MIN_CHARS)
+    numbered = F.posexplode(F.expr(rf"transform(split(text, '\n'), line -> struct(xxhash64(line) AS raw_id, {NORMALISED} AS normal))"))
+    lines = stage(documents.where("doc_id is not null").select("doc_id", numbered.alias("line_no", "line"))
+                  .select("doc_id", "line_no", "line.*").where(F.length("normal") >= MIN_CHARS)
                   .select("doc_id", "line_no", "raw_id", F.xxhash64("normal").alias("line_id"), F.expr(SIMHASH).alias("simhash")), "lines")
     distinct = lines.groupBy("line_id").agg(F.min("simhash").alias("simhash"), F.min("raw_id").alias("raw_id"))
     linked = connected_components(_similar(documents, distinct), "left", "right")
