@@ -51,12 +51,13 @@ def _similar(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     Texts are fetched by the hash of the raw line, so only candidates are normalised again.
     """
     blocks = [F.shiftrightunsigned("simhash", BLOCK_BITS * k).bitwiseAND((1 << BLOCK_BITS) - 1) for k in range(BLOCKS)]
-    keys = distinct.select(F.struct("raw_id", "simhash").alias("line"), F.explode(F.array(*[
+    keys = distinct.select(F.struct("raw_id", "simhash", "chars").alias("line"), F.explode(F.array(*[
         F.shiftleft(F.lit(number).cast("long"), 2 * BLOCK_BITS) + F.shiftleft(a, BLOCK_BITS) + b
         for number, (a, b) in enumerate(combinations(blocks, 2))])).alias("key"))
     met = keys.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most")
     pairs = stage(keys.join(met, "key").select("line", F.explode(F.array("least", "most")).alias("other"))
                   .where(f"line <> other AND bit_count(line.simhash ^ other.simhash) <= {MAX_BITS}")
+                  .where(f"abs(line.chars - other.chars) <= {MAX_EDITS} * greatest(line.chars, other.chars)")
                   .select(F.least("line.raw_id", "other.raw_id").alias("left"), F.greatest("line.raw_id", "other.raw_id").alias("right"))
                   .distinct(), "line-pairs")
     ends = pairs.select("left", "right", F.explode(F.array("left", "right")).alias("raw_id"))
@@ -64,9 +65,7 @@ def _similar(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     texts = (documents.where("doc_id is not null").select(F.explode(F.split("text", "\n")).alias("line"))
              .select(F.xxhash64("line").alias("raw_id"), "line").join(wanted.hint("merge"), "raw_id", "left_semi")
              .groupBy("raw_id").agg(F.first("line").alias("line")).select("raw_id", F.expr(NORMALISED).alias("normal")))
-    most = F.floor(MAX_EDITS * F.greatest(F.length("a"), F.length("b"))).cast("int")
     return (ends.join(texts, "raw_id").groupBy("left", "right").agg(F.min("normal").alias("a"), F.max("normal").alias("b"))
-            .where(F.abs(F.length("a") - F.length("b")) <= most)
             .where(F.expr(f"levenshtein(a, b, CAST(floor({MAX_EDITS} * greatest(length(a), length(b))) AS INT)) >= 0")))
 
 
@@ -88,8 +87,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.expr(rf"transform(split(text, '\n'), line -> struct(xxhash64(line) AS raw_id, {NORMALISED} AS normal))"))
     lines = stage(documents.where("doc_id is not null").select("doc_id", numbered.alias("line_no", "line"))
                   .select("doc_id", "line_no", "line.*").where(F.length("normal") >= MIN_CHARS)
-                  .select("doc_id", "line_no", "raw_id", F.xxhash64("normal").alias("line_id"), F.expr(SIMHASH).alias("simhash")), "lines")
-    distinct = lines.groupBy("line_id").agg(F.min("simhash").alias("simhash"), F.min("raw_id").alias("raw_id"))
+                  .select("doc_id", "line_no", "raw_id", F.xxhash64("normal").alias("line_id"), F.length("normal").alias("chars"),
+                          F.expr(SIMHASH).alias("simhash")), "lines")
+    distinct = lines.groupBy("line_id").agg(F.min("simhash").alias("simhash"), F.min("chars").alias("chars"), F.min("raw_id").alias("raw_id"))
     linked = connected_components(_similar(documents, distinct), "left", "right")
     groups = distinct.join(linked, F.col("raw_id") == F.col("node")).select("line_id", F.xxhash64("component").alias("component"))
     placed = (lines.join(groups, "line_id", "left")
