@@ -258,6 +258,12 @@ def warehouse_procurement_vs_sales_totals(spark, source_dir):
     return sales.warehouse_procurement_vs_sales_totals(*_t(spark, source_dir, WH, PO, SO))
 
 
+def product_margin(spark, source_dir):
+    lines = cleaning.kept_rows(read_raw(spark, source_dir, POI), POI)
+    orders, prod = _t(spark, source_dir, SO, PROD)
+    return sales.product_margin(orders, lines, prod)
+
+
 def sample_delivered_orders(spark, source_dir, fraction=0.07, seed=42):
     return sales.sample_delivered_orders(*_t(spark, source_dir, SO), fraction=fraction, seed=seed)
 
@@ -314,6 +320,12 @@ def returns_by_month(spark, source_dir):
     return returns.returns_by_month(*_t(spark, source_dir, RET))
 
 
+def returns_by_supplier(spark, source_dir):
+    main_suppliers = cleaning.kept_rows(read_raw(spark, source_dir, "product_suppliers"), "product_suppliers")
+    orders, returned, sup = _t(spark, source_dir, SO, RET, SUP)
+    return returns.returns_by_supplier(orders, returned, main_suppliers, sup)
+
+
 # Charts ---------------------------------------------------------------------
 
 def chart_monthly_procurement(spark, source_dir):

@@ -341,7 +341,8 @@ def clean_tables(spark: SparkSession, source_dir: str, output_dir: str, fmt: str
 # The same rules in DuckDB SQL over the raw tables registered under their names.
 # ---------------------------------------------------------------------------
 
-def _sql_first(table: str) -> str:
+def first_rows_sql(table: str) -> str:
+    """The raw table's first row per key, in arrival order."""
     keys = TABLE_KEYS[table] or tuple(RAW_SCHEMAS[table].fieldNames())
     cols = ", ".join(RAW_SCHEMAS[table].fieldNames())
     part = ", ".join(keys)
@@ -451,7 +452,7 @@ def with_clean_sql(tables, body: str) -> str:
     """Prefix ``body`` with CTEs ``clean_<table>`` for each raw table named."""
     ctes = []
     for t in tables:
-        ctes.append(f"kept_{t} AS ({_sql_first(t)})")
+        ctes.append(f"kept_{t} AS ({first_rows_sql(t)})")
         ctes.append(f"clean_{t} AS ({CLEAN_SQL[t]})")
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
@@ -481,7 +482,7 @@ def _sql_nulls(table: str) -> str:
     return " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in RAW_SCHEMAS[table].fieldNames())
 
 
-CLEAN_TABLES_AUDIT_SQL = "WITH " + ",\n".join(f"kept_{t} AS ({_sql_first(t)})" for t in TABLE_ORDER) + "\n" + \
+CLEAN_TABLES_AUDIT_SQL = "WITH " + ",\n".join(f"kept_{t} AS ({first_rows_sql(t)})" for t in TABLE_ORDER) + "\n" + \
     "\nUNION ALL\n".join(
         f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, count(*) AS rows_after, "
         f"CAST(coalesce(sum({_sql_nulls(t)}), 0) AS BIGINT) AS nulls_fixed, "

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.functions.numeric import money_in, ratio_half_up, sql_money_in, sql_ratio_half_up
-from supplyops.plans.cleaning import with_clean_sql
+from supplyops.plans.cleaning import first_rows_sql, with_clean_sql
 from supplyops.plans.sales import SQL_DELIVERED, delivered
 
 LAKH = 6
@@ -74,3 +74,33 @@ def returns_by_month(ret: DataFrame) -> DataFrame:
 RETURNS_BY_MONTH_SQL = with_clean_sql(["sales_returns"], f"""
 SELECT return_month, count(*) AS returns, {sql_money_in('sum(refund_amount)', LAKH)} AS refund_lakhs
 FROM clean_sales_returns GROUP BY return_month""")
+
+
+def returns_by_supplier(so: DataFrame, ret: DataFrame, main_suppliers: DataFrame, sup: DataFrame) -> DataFrame:
+    """Delivered orders, returns, refunds and return rate per main supplier of the product.
+
+    ``main_suppliers`` has one row per product. Orders and returns are counted per
+    product before they meet it, so a best-selling product is no hot join key.
+    Products without a known supplier share one row with a null ``supplier_id``.
+    """
+    orders = delivered(so).groupBy("product_id").agg(F.count("*").alias("orders"))
+    returned = ret.groupBy("product_id").agg(F.count("*").alias("returns"), F.sum("refund_amount").alias("refunds"))
+    per_product = (orders.select("product_id", "orders", F.lit(0).cast("long").alias("returns"), F.lit(None).cast("decimal(28,2)").alias("refunds"))
+                   .union(returned.select("product_id", F.lit(0).cast("long"), "returns", F.col("refunds").cast("decimal(28,2)"))))
+    per_supplier = per_product.join(main_suppliers, "product_id", "left").groupBy("supplier_id").agg(
+        F.sum("orders").alias("delivered_orders"), F.sum("returns").alias("return_count"),
+        F.coalesce(F.sum("refunds"), F.lit(0)).cast("decimal(28,2)").alias("refund_amount"))
+    return (per_supplier.join(sup.select("supplier_id", "supplier_name"), "supplier_id", "left")
+            .select("supplier_id", "supplier_name", "delivered_orders", "return_count", "refund_amount",
+                    ratio_half_up(F.col("return_count") * 100, "delivered_orders", 2).alias("return_rate_pct")))
+
+
+RETURNS_BY_SUPPLIER_SQL = with_clean_sql(["sales_orders", "sales_returns", "suppliers"], f"""
+, main AS ({first_rows_sql('product_suppliers')}),
+moves AS (SELECT product_id, 1 AS o, 0 AS r, 0 AS refund FROM {SQL_DELIVERED}
+          UNION ALL SELECT product_id, 0, 1, refund_amount FROM clean_sales_returns)
+SELECT m.supplier_id, any_value(s.supplier_name) AS supplier_name, CAST(sum(o) AS BIGINT) AS delivered_orders,
+  CAST(sum(r) AS BIGINT) AS return_count, CAST(coalesce(sum(refund), 0) AS DECIMAL(28,2)) AS refund_amount,
+  {sql_ratio_half_up('sum(r) * 100', 'sum(o)', 2)} AS return_rate_pct
+FROM moves LEFT JOIN main m USING (product_id) LEFT JOIN clean_suppliers s ON s.supplier_id = m.supplier_id
+GROUP BY m.supplier_id""")

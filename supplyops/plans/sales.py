@@ -16,7 +16,7 @@ from supplyops.functions.numeric import money_in, ratio_half_up, sql_money_in, s
 from supplyops.operators.ordering import ntile, rank_desc
 from supplyops.operators.sampling import sample_fraction
 from supplyops.sources.storage import cut_lineage
-from supplyops.plans.cleaning import with_clean_sql
+from supplyops.plans.cleaning import first_rows_sql, with_clean_sql
 
 CRORE = 7
 LAKH = 6
@@ -284,3 +284,34 @@ def sample_delivered_orders(so: DataFrame, fraction: float = 0.07, seed: int = 4
     """A repeatable sample of exactly round(fraction × n) delivered orders (half to even)."""
     cols = ["order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price"]
     return sample_fraction(delivered(so).select(*cols), ["order_id"], fraction, seed).select(*cols)
+
+
+def product_margin(so: DataFrame, lines: DataFrame, prod: DataFrame) -> DataFrame:
+    """Gross margin per product: delivered revenue against the mean cost of buying the units sold.
+
+    ``lines`` are order lines as recorded, one row per line id; lines without a cost
+    or quantity don't count, since a filled value would pass for a price paid.
+    Orders with an amount of 0 are left out: they stand for missing amounts.
+    """
+    sold = (delivered(so).where("total_amount <> 0").groupBy("product_id")
+            .agg(F.sum("quantity").alias("units_sold"), F.sum("total_amount").cast("decimal(28,2)").alias("revenue")))
+    bought = (lines.where("unit_cost IS NOT NULL AND quantity_ordered IS NOT NULL").groupBy("product_id")
+              .agg(F.sum(F.col("quantity_ordered") * F.col("unit_cost")).cast("double").alias("cost"), F.sum("quantity_ordered").alias("units"))
+              .select("product_id", F.when(F.col("units") != 0, F.col("cost") / F.col("units")).alias("mean_unit_cost")))
+    margin = F.col("revenue").cast("double") - F.col("units_sold") * F.col("mean_unit_cost")
+    return (sold.join(bought, "product_id", "left").join(prod.select("product_id", "product_name"), "product_id", "left")
+            .select("product_id", "product_name", "units_sold", "revenue", "mean_unit_cost", margin.alias("margin"),
+                    F.when(F.col("revenue") != 0, margin * 100 / F.col("revenue").cast("double")).alias("margin_pct")))
+
+
+PRODUCT_MARGIN_SQL = _so_sql(["products"], f"""
+, bought AS (
+  SELECT product_id, CAST(sum(quantity_ordered * unit_cost) AS DOUBLE) / nullif(sum(quantity_ordered), 0) AS mean_unit_cost
+  FROM ({first_rows_sql('purchase_order_items')}) WHERE unit_cost IS NOT NULL AND quantity_ordered IS NOT NULL GROUP BY 1),
+sold AS (
+  SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue
+  FROM {SQL_DELIVERED} WHERE total_amount <> 0 GROUP BY 1)
+SELECT product_id, product_name, units_sold, revenue, mean_unit_cost,
+  CAST(revenue AS DOUBLE) - units_sold * mean_unit_cost AS margin,
+  (CAST(revenue AS DOUBLE) - units_sold * mean_unit_cost) * 100 / nullif(CAST(revenue AS DOUBLE), 0) AS margin_pct
+FROM sold LEFT JOIN bought USING (product_id) LEFT JOIN clean_products USING (product_id)""")

@@ -1,4 +1,4 @@
-"""Fixed schemas of the eleven raw ERP tables.
+"""Fixed schemas of the eleven raw ERP tables and of the product-to-supplier list.
 
 Reading with these schemas (never inferring) keeps phones as text, keeps money
 exact as ``decimal(18,2)`` and makes a malformed value fail the read instead of
@@ -81,6 +81,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("return_date", DateType()), ("quantity_returned", LongType()), ("return_reason", StringType()),
         ("refund_amount", MONEY), ("status", StringType()),
     ),
+    "product_suppliers": _schema(("product_id", LongType()), ("supplier_id", LongType())),
 }
 
 # Parents before the tables that reference them (the publishing order).
@@ -102,6 +103,7 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "sales_orders": ("order_id",),
     "shipments": ("shipment_id",),
     "sales_returns": ("return_id",),
+    "product_suppliers": ("product_id",),
 }
 
 # Foreign keys between the tables: (child table, column, parent table, parent column).

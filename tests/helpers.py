@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-from supplyops.sources.schemas import TABLE_ORDER
+from supplyops.sources.schemas import RAW_SCHEMAS
 
 
 def data_root() -> str:
@@ -23,7 +23,7 @@ def data_dir(name: str) -> str:
 
 def duck(data: str):
     con = duckdb.connect()
-    for t in TABLE_ORDER:
+    for t in RAW_SCHEMAS:
         path = os.path.join(data, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con

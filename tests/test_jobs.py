@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from supplyops import jobs
 from supplyops.operators.dedupe import first_per_key
-from supplyops.plans import cleaning
+from supplyops.plans import cleaning, returns, sales
+from tests import builders as build
 from tests.helpers import assert_same_rows, data_dir, duck, rows_of_spark
 
 
@@ -139,3 +141,20 @@ def test_approx_quartile_buckets_have_near_equal_sizes(spark):
     assert sorted(sizes) == [1, 2, 3, 4]
     for size in sizes.values():
         assert n / 4 - 0.01 * n <= size <= n / 4 + 0.01 * n
+
+
+def test_returns_and_margin_by_hand(spark):
+    """Made-up rows: product 1 belongs to supplier 7, product 2 to nobody."""
+    orders = build.raw(spark, "sales_orders", [build.so(1, amount="100.00"), build.so(2, amount="50.00"),
+                                               build.so(3, amount="30.00", product=2), build.so(4, amount="0.00")])
+    returned = spark.createDataFrame([(1, Decimal(5)), (1, Decimal(6)), (2, Decimal(8))], "product_id long, refund_amount decimal(18,2)")
+    owners = build.raw(spark, "product_suppliers", [dict(product_id=1, supplier_id=7)])
+    found = returns.returns_by_supplier(orders, returned, owners, build.raw(spark, "suppliers", [build.supplier(7, "Seven")]))
+    assert {tuple(r) for r in found.collect()} == {(7, "Seven", 3, 2, 11, 66.67), (None, None, 1, 1, 8, 100.0)}
+
+    lines = build.raw(spark, "purchase_order_items", [
+        dict(poi_id=1, product_id=1, quantity_ordered=1, unit_cost=Decimal("10.00")),
+        dict(poi_id=2, product_id=1, quantity_ordered=3, unit_cost=Decimal("20.00")),
+        dict(poi_id=3, product_id=1, quantity_ordered=9)])
+    margins = sales.product_margin(orders, lines, build.raw(spark, "products", [build.product(1)]))
+    assert {tuple(r) for r in margins.collect()} == {(1, "Part 1", 2, 150, 17.5, 115.0, 11500 / 150), (2, None, 1, 30, None, None, None)}
