@@ -74,7 +74,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     Returns ``(doc_id, line_no, first_doc_id, first_line_no)``, lines counted from 0.
     The first line of a group is the one with the smallest ``doc_id``, then the
-    smallest number; it isn't reported. Letter case, punctuation and white space
+    smallest number; it isn't reported. Letter case, punctuation and doubled blanks
     don't count, and lines under ``MIN_CHARS`` are left alone. Null and empty texts
     have no lines, rows without ``doc_id`` are left out, and rows that repeat a
     ``doc_id`` with the same text count once. Other columns are not read.
