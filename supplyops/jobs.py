@@ -1,21 +1,27 @@
 """Runnable jobs: each takes a SparkSession and the folder of raw tables.
 
 Every job reads the raw tables it needs with their fixed schemas, cleans them
-and runs one report, so its work grows with the tables. Jobs that write
-results take an output folder; when none is given they write under the
-session's shared checkpoint folder (``spark.checkpoint.dir``).
+and runs one report, so its work grows with the tables. In place of the folder,
+every report also takes ``CleanTables``, tables that are clean already.
+
+Jobs that clean one table, build one chart dataset or score leave their result
+behind as the catalog table ``supplyops.<name>``, which replaces the earlier one,
+and return it. Outputs go to new folders under ``output_dir``, by default under
+the session's warehouse.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.plans import charts, inventory, logistics, procurement, returns, sales, scoring, suppliers
 from supplyops.plans import cleaning, models, quality, refresh
 from supplyops.plans.recommendations import recommendations as _cards
 from supplyops.sources.schemas import TABLE_ORDER
-from supplyops.sources.storage import scratch_path
-from supplyops.sources.tables import read_raw
+from supplyops.sources.storage import warehouse_folder
+from supplyops.sources.tables import read_raw, replace_table
 from supplyops.streaming import reports as streaming
 
 
@@ -24,62 +30,70 @@ def _t(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
     return [clean[t] for t in tables]
 
 
+def _store(df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    return replace_table(df, f"supplyops.{name}", output_dir or warehouse_folder(df.sparkSession))
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{warehouse_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 PO, SUP, INV, PROD, WH, CAT = "purchase_orders", "suppliers", "inventory", "products", "warehouses", "categories"
 SO, CUST, SHIP, RET, POI = "sales_orders", "customers", "shipments", "sales_returns", "purchase_order_items"
 
 
 # Cleaning -------------------------------------------------------------------
 
-def clean_categories(spark, source_dir):
-    return cleaning.clean_categories(read_raw(spark, source_dir, CAT))
+def clean_categories(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_categories(read_raw(spark, source_dir, CAT)), CAT, output_dir)
 
 
-def clean_products(spark, source_dir):
-    return cleaning.clean_products(read_raw(spark, source_dir, PROD))
+def clean_products(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_products(read_raw(spark, source_dir, PROD)), PROD, output_dir)
 
 
-def clean_suppliers(spark, source_dir):
-    return cleaning.clean_suppliers(read_raw(spark, source_dir, SUP))
+def clean_suppliers(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_suppliers(read_raw(spark, source_dir, SUP)), SUP, output_dir)
 
 
-def clean_warehouses(spark, source_dir):
-    return cleaning.clean_warehouses(read_raw(spark, source_dir, WH))
+def clean_warehouses(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_warehouses(read_raw(spark, source_dir, WH)), WH, output_dir)
 
 
-def clean_customers(spark, source_dir):
-    return cleaning.clean_customers(read_raw(spark, source_dir, CUST))
+def clean_customers(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_customers(read_raw(spark, source_dir, CUST)), CUST, output_dir)
 
 
-def clean_purchase_orders(spark, source_dir):
-    return cleaning.clean_purchase_orders(read_raw(spark, source_dir, PO))
+def clean_purchase_orders(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_purchase_orders(read_raw(spark, source_dir, PO)), PO, output_dir)
 
 
-def clean_purchase_order_items(spark, source_dir):
-    return cleaning.clean_purchase_order_items(read_raw(spark, source_dir, POI))
+def clean_purchase_order_items(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_purchase_order_items(read_raw(spark, source_dir, POI)), POI, output_dir)
 
 
 def approx_unit_cost_median(spark, source_dir):
     return cleaning.clean_purchase_order_items(read_raw(spark, source_dir, POI), approx=True)
 
 
-def clean_inventory(spark, source_dir):
-    return cleaning.clean_inventory(read_raw(spark, source_dir, INV))
+def clean_inventory(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_inventory(read_raw(spark, source_dir, INV)), INV, output_dir)
 
 
-def clean_sales_orders(spark, source_dir):
-    return cleaning.clean_sales_orders(read_raw(spark, source_dir, SO))
+def clean_sales_orders(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_sales_orders(read_raw(spark, source_dir, SO)), SO, output_dir)
 
 
-def clean_shipments(spark, source_dir):
-    return cleaning.clean_shipments(read_raw(spark, source_dir, SHIP))
+def clean_shipments(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_shipments(read_raw(spark, source_dir, SHIP)), SHIP, output_dir)
 
 
-def clean_returns(spark, source_dir):
-    return cleaning.clean_returns(read_raw(spark, source_dir, RET))
+def clean_returns(spark, source_dir, output_dir=None):
+    return _store(cleaning.clean_returns(read_raw(spark, source_dir, RET)), RET, output_dir)
 
 
 def clean_tables(spark, source_dir, output_dir=None):
-    return cleaning.clean_tables(spark, source_dir, output_dir or scratch_path(spark, "clean"))
+    return cleaning.clean_tables(spark, source_dir, output_dir or _new_folder(spark, "clean"))
 
 
 # Procurement ----------------------------------------------------------------
@@ -328,79 +342,82 @@ def returns_by_supplier(spark, source_dir):
 
 # Charts ---------------------------------------------------------------------
 
-def chart_monthly_procurement(spark, source_dir):
-    return charts.chart_monthly_procurement(*_t(spark, source_dir, PO))
+def chart_monthly_procurement(spark, source_dir, output_dir=None):
+    return _store(charts.chart_monthly_procurement(*_t(spark, source_dir, PO)).coalesce(1), "chart_monthly_procurement", output_dir)
 
 
-def chart_delay_by_profile(spark, source_dir):
-    return charts.chart_delay_by_profile(*_t(spark, source_dir, PO, SUP))
+def chart_delay_by_profile(spark, source_dir, output_dir=None):
+    return _store(charts.chart_delay_by_profile(*_t(spark, source_dir, PO, SUP)).coalesce(1), "chart_delay_by_profile", output_dir)
 
 
-def chart_warehouse_utilization(spark, source_dir):
-    return charts.chart_warehouse_utilization(*_t(spark, source_dir, INV, WH))
+def chart_warehouse_utilization(spark, source_dir, output_dir=None):
+    return _store(charts.chart_warehouse_utilization(*_t(spark, source_dir, INV, WH)).coalesce(1), "chart_warehouse_utilization", output_dir)
 
 
-def chart_category_spend(spark, source_dir):
-    return charts.chart_category_spend(*_t(spark, source_dir, POI, PROD, CAT))
+def chart_category_spend(spark, source_dir, output_dir=None):
+    return _store(charts.chart_category_spend(*_t(spark, source_dir, POI, PROD, CAT)).coalesce(1), "chart_category_spend", output_dir)
 
 
-def chart_stock_status(spark, source_dir):
-    return charts.chart_stock_status(*_t(spark, source_dir, INV))
+def chart_stock_status(spark, source_dir, output_dir=None):
+    return _store(charts.chart_stock_status(*_t(spark, source_dir, INV)).coalesce(1), "chart_stock_status", output_dir)
 
 
-def chart_region_delay(spark, source_dir):
-    return charts.chart_region_delay(*_t(spark, source_dir, SHIP))
+def chart_region_delay(spark, source_dir, output_dir=None):
+    return _store(charts.chart_region_delay(*_t(spark, source_dir, SHIP)).coalesce(1), "chart_region_delay", output_dir)
 
 
-def chart_monthly_revenue(spark, source_dir):
-    return charts.chart_monthly_revenue(*_t(spark, source_dir, SO))
+def chart_monthly_revenue(spark, source_dir, output_dir=None):
+    return _store(charts.chart_monthly_revenue(*_t(spark, source_dir, SO)).coalesce(1), "chart_monthly_revenue", output_dir)
 
 
-def chart_top_suppliers(spark, source_dir):
-    return charts.chart_top_suppliers(*_t(spark, source_dir, PO, SUP))
+def chart_top_suppliers(spark, source_dir, output_dir=None):
+    return _store(charts.chart_top_suppliers(*_t(spark, source_dir, PO, SUP)).coalesce(1), "chart_top_suppliers", output_dir)
 
 
-def chart_return_reasons(spark, source_dir):
-    return charts.chart_return_reasons(*_t(spark, source_dir, RET))
+def chart_return_reasons(spark, source_dir, output_dir=None):
+    return _store(charts.chart_return_reasons(*_t(spark, source_dir, RET)).coalesce(1), "chart_return_reasons", output_dir)
 
 
-def chart_delay_severity(spark, source_dir):
-    return charts.chart_delay_severity(*_t(spark, source_dir, SHIP))
+def chart_delay_severity(spark, source_dir, output_dir=None):
+    return _store(charts.chart_delay_severity(*_t(spark, source_dir, SHIP)).coalesce(1), "chart_delay_severity", output_dir)
 
 
 def chart_datasets(spark, source_dir, output_dir=None):
-    tables = cleaning.load_clean(spark, source_dir, PO, SUP, INV, WH, POI, PROD, CAT, SO, SHIP, RET)
-    return refresh.write_chart_datasets(spark, tables, output_dir or scratch_path(spark, "charts"))
+    tables = cleaning.load_clean(spark, source_dir, PO, SUP, INV, WH, POI, PROD, CAT, SO, SHIP, RET, store=True)
+    return refresh.write_chart_datasets(spark, tables, output_dir or _new_folder(spark, "charts"))
 
 
 # Scoring --------------------------------------------------------------------
 
-def vendor_risk_scores(spark, source_dir):
-    return scoring.vendor_risk_scores(*_t(spark, source_dir, SUP, PO))
+def vendor_risk_scores(spark, source_dir, output_dir=None):
+    scores = scoring.vendor_risk_scores(*_t(spark, source_dir, SUP, PO))
+    return scoring.riskiest_first(_store(scores, "vendor_risk_scores", output_dir))
 
 
 def vendor_risk_summary(spark, source_dir):
-    return scoring.vendor_risk_summary(vendor_risk_scores(spark, source_dir))
+    return scoring.vendor_risk_summary(scoring.vendor_risk_scores(*_t(spark, source_dir, SUP, PO)))
 
 
-def reorder_predictions(spark, source_dir):
-    return scoring.reorder_predictions(*_t(spark, source_dir, INV, PROD, WH, PO))
+def reorder_predictions(spark, source_dir, output_dir=None):
+    predictions = scoring.reorder_predictions(*_t(spark, source_dir, INV, PROD, WH, PO))
+    return scoring.soonest_first(_store(predictions, "reorder_predictions", output_dir))
 
 
 def reorder_summary(spark, source_dir):
-    return scoring.reorder_summary(reorder_predictions(spark, source_dir))
+    return scoring.reorder_summary(scoring.reorder_predictions(*_t(spark, source_dir, INV, PROD, WH, PO)))
 
 
-def recommendations(spark, source_dir):
+def recommendations(spark, source_dir, output_dir=None):
     t = cleaning.load_clean(spark, source_dir, SUP, PO, INV, PROD, WH, SHIP, SO, RET)
     scores = scoring.vendor_risk_scores(t[SUP], t[PO])
     predictions = scoring.reorder_predictions(t[INV], t[PROD], t[WH], t[PO])
-    return _cards(scores, predictions, t[INV], t[WH], t[SHIP], t[SO], t[RET])
+    cards = _cards(scores, predictions, t[INV], t[WH], t[SHIP], t[SO], t[RET])
+    return _store(cards.coalesce(1), "recommendations", output_dir)
 
 
 def predictive_models(spark, source_dir, output_dir=None):
-    tables = cleaning.load_clean(spark, source_dir, SUP, PO, INV, PROD, WH, SO, SHIP, RET)
-    return refresh.write_predictive_outputs(spark, tables, output_dir or scratch_path(spark, "predictive"))
+    tables = cleaning.load_clean(spark, source_dir, SUP, PO, INV, PROD, WH, SO, SHIP, RET, store=True)
+    return refresh.write_predictive_outputs(spark, tables, output_dir or _new_folder(spark, "predictive"))
 
 
 # Quality and publishing -----------------------------------------------------
@@ -414,12 +431,11 @@ def referential_integrity_report(spark, source_dir):
 
 def publish_clean_tables(spark, source_dir, database="supplyops", location=None):
     tables = cleaning.load_clean(spark, source_dir, *TABLE_ORDER)
-    return refresh.publish_tables(spark, tables, database=database,
-                                  location=location or scratch_path(spark, "catalog"))
+    return refresh.publish_tables(spark, tables, database=database, location=location)
 
 
 def full_refresh(spark, source_dir, output_dir=None, database="supplyops_refresh"):
-    return refresh.full_refresh(spark, source_dir, output_dir or scratch_path(spark, "refresh"), database=database)
+    return refresh.full_refresh(spark, source_dir, output_dir or _new_folder(spark, "refresh"), database=database)
 
 
 # Streaming ------------------------------------------------------------------

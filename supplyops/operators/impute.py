@@ -1,72 +1,38 @@
 """Column medians for filling missing values.
 
-``exact_median`` interpolates like pandas (mean of the two middle values for
-an even count) without merging the whole column in one task: an approximate
-quantile pass brackets the middle, and only the distinct values inside the
-bracket are ordered exactly. Medians are fill values, so they are computed as
-scalars (two small jobs) and the filled table's plan carries a literal. ``approx_median`` is a single
-``percentile_approx`` pass for very large tables where any value between the
-49th and 51st percentile is acceptable.
+Both medians are scalar subqueries: they are computed when a query selects the
+column they fill, and cost nothing when it doesn't.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def exact_median(df: DataFrame, col: str) -> Column:
+    """The exact median of non-null ``col``, interpolated for an even count (null if there is none).
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 100000):
-    """The exact interpolated median of non-null ``col`` (``None`` if there is none).
-
-    Two distributed passes, each returning only a few numbers to the driver:
-
-    1. the count n and approximate quantiles at 0.5 ± 2/accuracy, whose rank
-       error is at most n/accuracy, so the exact middle values lie between them;
-    2. the rows inside that bracket counted per distinct value (ties collapse)
-       plus the count of rows below it; the bracket table, about 4n/accuracy
-       distinct values at most, is ordered to find the value at each middle
-       position.
-
-    If the bracket ever missed the middle, a ``RuntimeError`` is raised rather
-    than a wrong answer returned.
+    Rows are counted per distinct value before anything is ordered, so one task
+    orders the distinct values only: prices, costs and days, of which there are few
+    however many rows there are. That order spills to disk if need be.
     """
-    c = F.col(col)
-    band = 2.0 / accuracy
-    stats = df.agg(F.count(c).alias("n"),
-                   F.percentile_approx(c, [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("q")).first()
-    n = stats["n"]
-    if not n:
-        return None
-    lo, hi = stats["q"][0], stats["q"][1]
-    inside = (c >= F.lit(lo)) & (c <= F.lit(hi))
-    rows = df.where(c.isNotNull()).select(F.when(inside, c).alias("_v"), F.when(c < F.lit(lo), 1).alias("_lt"))
-    grouped = rows.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), F.count("_lt").alias("_lt"))
-    # One row per distinct value inside the bracket plus one NULL row: a bounded table.
-    everything = Window.partitionBy()
-    upto = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (grouped.withColumn("_below", F.sum("_lt").over(everything))
-              .where(F.col("_v").isNotNull())
-              .withColumn("_upto", F.sum("_c").over(upto)))
-    first = F.col("_below") + F.col("_upto") - F.col("_c")
-    last = F.col("_below") + F.col("_upto")
-    k_lo, k_hi = (n - 1) // 2, n // 2
-    found = ranked.agg(F.max(F.when((first <= k_lo) & (F.lit(k_lo) < last), F.col("_v"))).alias("a"),
-                       F.max(F.when((first <= k_hi) & (F.lit(k_hi) < last), F.col("_v"))).alias("b")).first()
-    if found["a"] is None or found["b"] is None:
-        raise RuntimeError("median bracket did not contain the middle values")
-    return (found["a"] + found["b"]) / 2
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    placed = (counts.withColumn("_n", F.sum("_c").over(Window.partitionBy()))
+              .withColumn("_upto", F.sum("_c").over(Window.orderBy("_v"))))
+    # The middle rows, counted from 1, are (n + 1) div 2 and n div 2 + 1.
+    low, high = (F.min(F.when(F.col("_upto") >= F.expr(place), F.col("_v"))) for place in ("(_n + 1) div 2", "_n div 2 + 1"))
+    return placed.agg(((low + high) / 2).alias("median")).scalar()
 
 
-def approx_median(df: DataFrame, col: str, accuracy: int = 10000):
-    """An approximate median from one aggregation pass (``None`` if there is no value)."""
-    return df.agg(F.percentile_approx(F.col(col), 0.5, accuracy)).first()[0]
+def approx_median(df: DataFrame, col: str, accuracy: int = 10000) -> Column:
+    """An approximate median from one aggregation pass (null if there is no value)."""
+    return df.agg(F.percentile_approx(F.col(col), 0.5, accuracy)).scalar()
 
 
-def fill_with(df: DataFrame, col: str, value, out_type: str | None = None) -> DataFrame:
-    """Replace NULLs in ``col`` by the constant ``value`` (cast to ``out_type`` if given)."""
-    fill = F.lit(value)
+def fill_with(df: DataFrame, col: str, value: Column, out_type: str | None = None) -> DataFrame:
+    """Replace NULLs in ``col`` by ``value`` (both cast to ``out_type`` if given)."""
     current = F.col(col)
     if out_type:
-        fill, current = fill.cast(out_type), current.cast(out_type)
-    return df.withColumn(col, F.coalesce(current, fill))
+        value, current = value.cast(out_type), current.cast(out_type)
+    return df.withColumn(col, F.coalesce(current, value))

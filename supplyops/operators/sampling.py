@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyops.operators.ordering import BEFORE, GRAND, UPTO, null_safe_join, running_totals
+from supplyops.operators.ordering import null_safe_join
+
+#: Hashes are counted in ranges by their highest bits.
+RANGE_BITS = 16
 
 
 def sample_fraction(df: DataFrame, key: Sequence[str], fraction: float, seed: int = 42,
@@ -22,20 +25,23 @@ def sample_fraction(df: DataFrame, key: Sequence[str], fraction: float, seed: in
     """Exactly ``rint(fraction × n)`` distinct rows chosen without replacement.
 
     With ``by`` the count applies per group: ``rint(fraction × group size)``
-    rows from every group. Positions come from distributed running totals,
-    so a group holding a third of all rows is still spread over many tasks.
+    rows from every group.
+
+    Rows are first counted per range of hashes. Ranges below the cut are taken
+    whole, and only the range that holds the cut needs an order, so no more than
+    the sample itself is shuffled, and a group with a third of all rows is spread
+    over many tasks.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key]))
-    order = ([F.col(b).asc_nulls_first() for b in by] + [F.col("_h").asc()]
-             + [F.col(k).asc() for k in key])
-    pos = running_totals(hashed, order)
-    if not by:
-        take = F.rint(F.col(GRAND).cast("double") * F.lit(float(fraction)))
-        return pos.where(F.col(BEFORE) < take).drop("_h", BEFORE, UPTO, GRAND)
-    groups = pos.groupBy(*by).agg(F.min(BEFORE).alias("_start"), F.count(F.lit(1)).alias("_size"))
-    joined = null_safe_join(pos, groups, list(by))
-    take = F.rint(F.col("_size").cast("double") * F.lit(float(fraction)))
-    return (joined.where((F.col(BEFORE) - F.col("_start")) < take)
-            .drop("_h", BEFORE, UPTO, GRAND, "_start", "_size"))
+    by = list(by)
+    hashed = (df.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key]))
+              .withColumn("_range", F.shiftright("_h", 64 - RANGE_BITS)))
+    upto, take = F.sum("_n").over(Window.partitionBy(*by).orderBy("_range")), F.rint(F.sum("_n").over(Window.partitionBy(*by)) * float(fraction))
+    cut = (hashed.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+           .select(*by, F.col("_range").alias("_cut"), (upto - F.col("_n")).alias("_below"), upto.alias("_upto"), take.alias("_take"))
+           .where("_below < _take AND _take <= _upto").select(*by, F.struct("_cut", (F.col("_take") - F.col("_below")).alias("left")).alias("_at")))
+    placed = null_safe_join(hashed, cut, by) if by else hashed.withColumn("_at", cut.select("_at").scalar())
+    order = Window.partitionBy(*by, "_range").orderBy("_h", *key)
+    return (placed.where("_range <= _at._cut").withColumn("_place", F.row_number().over(order))
+            .where("_range < _at._cut OR _place <= _at.left").drop("_h", "_range", "_at", "_place"))

@@ -3,7 +3,7 @@
 Every cleaner keeps the first row of each key in arrival order, then fills,
 normalises and derives columns in one fused projection. Missing values that
 are filled with a median use an exact, distributed median of the kept rows.
-``clean_all`` returns the lazy clean tables; ``clean_tables`` writes them and
+``load_clean`` returns the clean tables; ``clean_tables`` writes them and
 returns a per-table audit of rows, repairs and duplicates.
 
 Each cleaner has a DuckDB statement of the same rules (``CLEAN_SQL``) that the
@@ -13,10 +13,12 @@ tests use as an independent statement of what the clean table holds.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyops.functions import features as ft
 from supplyops.functions.text import (
@@ -30,7 +32,8 @@ from supplyops.functions.text import (
 from supplyops.operators.dedupe import dedupe_rows, first_per_key
 from supplyops.operators.impute import approx_median, exact_median, fill_with
 from supplyops.sources.schemas import RAW_SCHEMAS, TABLE_KEYS, TABLE_ORDER
-from supplyops.sources.tables import read_raw, write_table
+from supplyops.sources.storage import cut_lineage
+from supplyops.sources.tables import read_raw, read_table, write_table
 
 PRICE = "decimal(19,3)"
 LINE_TOTAL = "decimal(38,3)"
@@ -281,14 +284,39 @@ def kept_rows(raw: DataFrame, table: str) -> DataFrame:
     return _first(raw, table)
 
 
-def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Clean every raw table given; the cleaners do not depend on one another."""
-    return {t: clean_table(df, t) for t, df in raw.items()}
+def clean_schema(spark: SparkSession, table: str) -> StructType:
+    """Columns and types of a clean table."""
+    return clean_table(spark.createDataFrame([], RAW_SCHEMAS[table]), table).schema
 
 
-def load_clean(spark: SparkSession, source_dir: str, *tables: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read raw tables from ``source_dir`` and return their clean versions."""
-    return {t: clean_table(read_raw(spark, source_dir, t, fmt), t) for t in tables}
+@dataclass(frozen=True)
+class CleanTables:
+    """Tables that are clean already: ``<folder>/<table>`` in Parquet or CSV, or tables of a catalog ``database``."""
+
+    folder: str | None = None
+    database: str | None = None
+    fmt: str = "parquet"
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if self.database:
+            return spark.table(f"{self.database}.{table}")
+        return read_table(spark, f"{self.folder.rstrip('/')}/{table}", self.fmt, clean_schema(spark, table))
+
+
+def load_clean(spark: SparkSession, source: str | CleanTables, *tables: str, fmt: str = "parquet",
+               store: bool = False) -> dict[str, DataFrame]:
+    """The clean versions of ``tables``, from a folder of raw tables or from tables that are clean already.
+
+    With ``store`` each raw table is cleaned once, now, and read from scratch space
+    afterwards: for jobs that use a table for several outputs.
+    """
+    if isinstance(source, CleanTables):
+        return {t: source.read(spark, t) for t in tables}
+    clean = {t: clean_table(read_raw(spark, source, t, fmt), t) for t in tables}
+    if not store:
+        return clean
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(clean, pool.map(cut_lineage, clean.values(), clean)))
 
 
 def _null_cells(table: str) -> F.Column:
@@ -311,8 +339,8 @@ def clean_tables(spark: SparkSession, source_dir: str, output_dir: str, fmt: str
     Columns: table_name, rows_before, rows_after, nulls_fixed, dups_removed.
     ``nulls_fixed`` counts null cells in the raw columns of the kept rows,
     before any fill (only missing delivery dates for purchase orders, always 0
-    for categories). Each table is fully rewritten, so a rerun after a stop
-    yields the same complete tables. ``partition_by`` maps a table to the
+    for categories). ``output_dir`` must not hold any of the tables yet; a rerun
+    goes to a new folder. ``partition_by`` maps a table to the
     columns to partition its files by (for example
     ``{"sales_orders": ["order_year"]}``) so later filters prune whole folders;
     partition columns then come last when the table is read back.

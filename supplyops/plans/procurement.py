@@ -84,10 +84,14 @@ SELECT order_month, {sql_money_in('s', CRORE)} AS monthly_cost_cr,
 FROM (SELECT order_month, sum(total_amount) AS s FROM clean_purchase_orders GROUP BY order_month)""")
 
 
+def _order_lines(poi: DataFrame) -> DataFrame:
+    line = F.round((F.col("unit_cost") * F.col("quantity_ordered")).cast("decimal(38,3)"), 2)
+    return poi.groupBy("po_id").agg(F.sum(line).cast("decimal(38,2)").alias("total_amount"), F.count(F.lit(1)).alias("line_count"))
+
+
 def order_totals_from_lines(poi: DataFrame) -> DataFrame:
     """Order totals as the sum of quantity × unit cost per line, each line rounded to 2 places."""
-    line = F.round((F.col("unit_cost") * F.col("quantity_ordered")).cast("decimal(38,3)"), 2)
-    return poi.groupBy("po_id").agg(F.sum(line).cast("decimal(38,2)").alias("total_amount"))
+    return _order_lines(poi).drop("line_count")
 
 
 ORDER_TOTALS_FROM_LINES_SQL = with_clean_sql(["purchase_order_items"], """
@@ -97,9 +101,7 @@ SELECT po_id, CAST(sum(round(CAST(unit_cost * quantity_ordered AS DECIMAL(38,3))
 
 def po_total_mismatches(po: DataFrame, poi: DataFrame) -> DataFrame:
     """Orders whose stored total is missing, has no lines, or differs from the sum of its lines."""
-    lines = order_totals_from_lines(poi).join(
-        poi.groupBy("po_id").agg(F.count(F.lit(1)).alias("line_count")), "po_id")
-    j = po.select("po_id", F.col("total_amount").alias("header_amount")).join(lines, "po_id", "left")
+    j = po.select("po_id", F.col("total_amount").alias("header_amount")).join(_order_lines(poi), "po_id", "left")
     out = j.select(
         "po_id", "header_amount",
         F.col("total_amount").alias("lines_amount"),

@@ -18,7 +18,8 @@ from supplyops.plans.cleaning import clean_tables
 from supplyops.plans.quality import referential_integrity_report
 from supplyops.plans.recommendations import recommendations
 from supplyops.sources.schemas import REFERENCES, TABLE_ORDER
-from supplyops.sources.tables import read_table, write_table
+from supplyops.sources.storage import warehouse_folder
+from supplyops.sources.tables import read_table, replace_table, write_table
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -54,15 +55,13 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
     Tables are loaded level by level (a table's parents are complete before it
     starts); tables of one level are written concurrently. Returns
     ``table_name, rows_loaded``. Nothing is filtered and references are not
-    enforced. Rerunning after a stop rewrites every table completely.
+    enforced. Rerunning after a stop rewrites every table completely. The files go
+    to new folders under ``location``, by default in the warehouse.
     """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
 
     def load(name: str) -> tuple[str, int]:
         target = f"{database}.{name}"
-        nan_to_null(tables[name]).write.mode("overwrite").format("parquet").saveAsTable(target)
-        return name, spark.table(target).count()
+        return name, replace_table(nan_to_null(tables[name]), target, location or warehouse_folder(spark)).count()
 
     loaded = {}
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -78,16 +77,6 @@ def register_views(tables: dict[str, DataFrame], prefix: str = "") -> None:
         df.createOrReplaceTempView(f"{prefix}{name}")
 
 
-def predictive_outputs(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Vendor risk scores, reorder predictions and action cards from one set of clean tables."""
-    scores = scoring.vendor_risk_scores(tables["suppliers"], tables["purchase_orders"])
-    predictions = scoring.reorder_predictions(tables["inventory"], tables["products"], tables["warehouses"],
-                                              tables["purchase_orders"])
-    cards = recommendations(scores, predictions, tables["inventory"], tables["warehouses"], tables["shipments"],
-                            tables["sales_orders"], tables["sales_returns"])
-    return {"vendor_risk_scores": scores, "reorder_predictions": predictions, "recommendations": cards}
-
-
 def write_predictive_outputs(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> DataFrame:
     """Write vendor risk scores (highest score first) and reorder predictions (fewest days
     first), then the action cards computed from those written outputs, and return the cards.

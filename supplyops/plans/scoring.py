@@ -48,6 +48,10 @@ def recommended_action(score) -> F.Column:
     return F.when(s >= 60, ACTION_REVIEW).when(s >= 30, ACTION_MONITOR).otherwise(ACTION_CONTINUE)
 
 
+def riskiest_first(scores: DataFrame) -> DataFrame:
+    return scores.orderBy(F.col("risk_score").desc_nulls_last(), "supplier_id")
+
+
 def vendor_risk_scores(sup: DataFrame, po: DataFrame) -> DataFrame:
     """Risk score, category and action per supplier with orders and a known tier; score descending."""
     per = po.groupBy("supplier_id").agg(
@@ -67,7 +71,7 @@ def vendor_risk_scores(sup: DataFrame, po: DataFrame) -> DataFrame:
     j = j.withColumn("risk_score", half_even(clip(raw, 0.0, 100.0), 2))
     j = j.withColumns({"risk_category": risk_category("risk_score"),
                        "recommended_action": recommended_action("risk_score")})
-    return j.select(*VENDOR_COLUMNS).orderBy(F.col("risk_score").desc_nulls_last(), "supplier_id")
+    return riskiest_first(j.select(*VENDOR_COLUMNS))
 
 
 VENDOR_SCORES_CTES = f"""
@@ -119,6 +123,10 @@ def urgency(qty, days) -> F.Column:
             .otherwise(URGENCY_LOW))
 
 
+def soonest_first(predictions: DataFrame) -> DataFrame:
+    return predictions.orderBy("days_of_stock_left", "product_id", "warehouse_name")
+
+
 def reorder_predictions(inv: DataFrame, prod: DataFrame, wh: DataFrame, po: DataFrame) -> DataFrame:
     """Every matched stock row with a reorder prediction against the mean purchase lead time.
 
@@ -140,7 +148,7 @@ def reorder_predictions(inv: DataFrame, prod: DataFrame, wh: DataFrame, po: Data
         .otherwise(F.lit(0)).cast("long"),
         "unit_price": F.col("unit_price").cast("double"),
     })
-    return j.select(*REORDER_COLUMNS).orderBy("days_of_stock_left", "product_id", "warehouse_name")
+    return soonest_first(j.select(*REORDER_COLUMNS))
 
 
 REORDER_PREDICTIONS_SQL = with_clean_sql(["inventory", "products", "warehouses", "purchase_orders"], f"""

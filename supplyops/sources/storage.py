@@ -1,10 +1,11 @@
-"""Shared scratch space: lineage cuts and job output folders.
-
-Lineage is cut with a reliable ``checkpoint()`` into the folder the cluster
-names in ``spark.checkpoint.dir``; the setting is read from the session so
-checkpoints survive the loss of any executor. Only a session with a local
-master and no such setting (a laptop or a test) gets a private temporary
-folder; on a cluster the setting is required.
+"""Shared folders: scratch space for intermediate tables, the warehouse for outputs.
+
+Lineage is cut with a table written to the folder the cluster names in
+``spark.checkpoint.dir``; the setting is read from the session, so what was
+written survives the loss of any executor. Only a session with a local master
+and no such setting (a laptop or a test) gets a private temporary folder; on a
+cluster the setting is required. Outputs that are meant to last go to the
+warehouse folder instead, as scratch space may be cleared at any time.
 """
 
 from __future__ import annotations
@@ -31,10 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "rows") -> DataFrame:
+    """``df`` written once to the shared scratch space and read back, without its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def warehouse_folder(spark: SparkSession) -> str:
+    """Where outputs go that are given no folder: the session's warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/supplyops"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

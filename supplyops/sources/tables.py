@@ -10,8 +10,11 @@ increasing id give the same order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyops.sources.schemas import RAW_SCHEMAS, TABLE_ORDER
 
@@ -58,8 +61,11 @@ def read_raw_tables(spark: SparkSession, source_dir: str, tables=TABLE_ORDER,
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
-    """Replace the table at ``path`` with ``df`` (Parquet by default, CSV with a header)."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to the new folder ``path`` (Parquet by default, CSV with a header).
+
+    A folder that exists already is an error: nothing is ever deleted here.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -68,7 +74,27 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=())
         writer.format(fmt).save(path)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def replace_table(df: DataFrame, table: str, folder: str) -> DataFrame:
+    """Make ``df`` the whole content of the catalog table ``table`` (``database.name``) and return that table.
+
+    The rows are written to a new folder under ``folder`` first, then the table is
+    pointed at it. Readers see the old rows or the new ones, a run that stops halfway
+    changes nothing, and the files of earlier versions stay until their owner clears them.
+    """
+    spark = df.sparkSession
+    database, name = table.split(".")
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    write_table(df, path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """A written table; CSV needs its ``schema`` to come back with types, and a value that doesn't fit fails the read."""
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        reader = spark.read.option("header", True).option("mode", "FAILFAST")
+        return (reader.schema(schema) if schema else reader).csv(path)
     return spark.read.format(fmt).load(path)

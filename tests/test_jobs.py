@@ -7,11 +7,13 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from supplyops import jobs
 from supplyops.operators.dedupe import first_per_key
 from supplyops.plans import cleaning, returns, sales
+from supplyops.sources.tables import write_table
 from tests import builders as build
 from tests.helpers import assert_same_rows, data_dir, duck, rows_of_spark
 
@@ -33,7 +35,10 @@ def test_clean_tables_writes_every_table_and_audits(spark, small):
         assert row.rows_after <= row.rows_before
         written = spark.read.parquet(os.path.join(out, row.table_name))
         assert written.count() == row.rows_after
-    again = jobs.clean_tables(spark, small, out)
+    with pytest.raises(AnalysisException):
+        jobs.clean_tables(spark, small, out)
+    assert spark.read.parquet(os.path.join(out, "suppliers")).count() == report.where("table_name = 'suppliers'").first().rows_after
+    again = jobs.clean_tables(spark, small, _out())
     assert rows_of_spark(again) == rows_of_spark(report)
 
 
@@ -158,3 +163,36 @@ def test_returns_and_margin_by_hand(spark):
         dict(poi_id=3, product_id=1, quantity_ordered=9)])
     margins = sales.product_margin(orders, lines, build.raw(spark, "products", [build.product(1)]))
     assert {tuple(r) for r in margins.collect()} == {(1, "Part 1", 2, 150, 17.5, 115.0, 11500 / 150), (2, None, 1, 30, None, None, None)}
+
+
+def test_single_outputs_replace_the_earlier_table(spark, small):
+    out = _out()
+    first = jobs.clean_warehouses(spark, small, out)
+    files = set(first.inputFiles())
+    assert rows_of_spark(spark.table("supplyops.warehouses")) == rows_of_spark(first)
+    again = jobs.clean_warehouses(spark, data_dir("odd"), out)
+    assert rows_of_spark(spark.table("supplyops.warehouses")) == rows_of_spark(again)
+    assert files.isdisjoint(again.inputFiles())
+    assert all(os.path.exists(f.removeprefix("file://")) for f in files), "earlier versions are left alone"
+
+
+def test_written_scores_keep_their_order(spark, small):
+    scores = [(-r.risk_score, r.supplier_id) for r in jobs.vendor_risk_scores(spark, small, _out()).collect()]
+    assert scores == sorted(scores)
+    months = [r.order_month for r in jobs.chart_monthly_revenue(spark, small, _out()).collect()]
+    assert months == sorted(months)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_reports_take_tables_that_are_clean_already(spark, small, fmt):
+    out = _out()
+    for table, df in cleaning.load_clean(spark, small, "suppliers", "purchase_orders").items():
+        write_table(df, os.path.join(out, table), fmt)
+    for report in (jobs.supplier_delay_rates, jobs.supplier_performance_score):
+        assert rows_of_spark(report(spark, cleaning.CleanTables(folder=out, fmt=fmt))) == rows_of_spark(report(spark, small))
+
+
+def test_reports_take_a_catalog_database(spark, small):
+    jobs.publish_clean_tables(spark, small, database="supplyops_reports_test", location=_out())
+    source = cleaning.CleanTables(database="supplyops_reports_test")
+    assert rows_of_spark(jobs.stock_status_summary(spark, source)) == rows_of_spark(jobs.stock_status_summary(spark, small))

@@ -21,20 +21,20 @@ from supplyops.operators.sampling import sample_fraction
                                     [random.Random(7).randint(0, 50) for _ in range(3001)]])
 def test_exact_median_interpolates(spark, values):
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values] or [(None,)], "v double")
-    got = exact_median(df, "v")
+    got = df.select(exact_median(df, "v")).first()[0]
     present = [v for v in values if v is not None]
     assert got == (statistics.median(present) if present else None)
 
 
 def test_exact_median_of_money_keeps_the_half_cent(spark):
     df = spark.createDataFrame([(Decimal("1.01"),), (Decimal("1.02"),)], "v decimal(18,2)")
-    assert exact_median(df, "v") == Decimal("1.015")
+    assert df.select(exact_median(df, "v")).first()[0] == Decimal("1.015")
 
 
 def test_approx_median_lies_in_the_middle_band(spark):
     values = list(range(10000))
     df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
-    m = approx_median(df, "v")
+    m = df.select(approx_median(df, "v")).first()[0]
     share = sum(1 for v in values if v <= m) / len(values)
     assert 0.49 <= share <= 0.51
 
