@@ -7,7 +7,7 @@ business vocabulary of the reports and are listed here together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,14 +65,18 @@ def revenue_band(total_amount: str | Column) -> Column:
     return right_closed_band(total_amount, REVENUE_BAND_EDGES, REVENUE_BAND_LABELS)
 
 
-def supplier_tier(profile: str | Column) -> Column:
-    p = _col(profile)
-    expr = None
-    for key, tier in SUPPLIER_TIERS.items():
-        expr = F.when(p == F.lit(key), F.lit(tier)) if expr is None else expr.when(p == F.lit(key), F.lit(tier))
+def map_values(col: str | Column, mapping: Mapping[object, object]) -> Column:
+    """Dictionary lookup as an expression; a value outside the mapping (or NULL) gives NULL."""
+    c, expr = _col(col), F
+    for key, value in mapping.items():
+        expr = expr.when(c == F.lit(key), F.lit(value))
     return expr
 
 
+def supplier_tier(profile: str | Column) -> Column:
+    return map_values(profile, SUPPLIER_TIERS)
+
+
 def high_risk_flag(delay_rate: str | Column, return_rate: str | Column,
                    delay_above: float = 0.30, return_above: float = 0.10) -> Column:
     hit = (_col(delay_rate) > delay_above) | (_col(return_rate) > return_above)

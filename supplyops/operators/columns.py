@@ -28,15 +28,6 @@ def normalize_text(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return df.withColumns({c: TEXT_RULES[rule](c) for c, rule in rules.items()})
 
 
-def map_values(col: str | Column, mapping: Mapping[object, object]) -> Column:
-    """Dictionary lookup as an expression; a value outside the mapping (or NULL) gives NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    expr = None
-    for key, value in mapping.items():
-        expr = F.when(c == F.lit(key), F.lit(value)) if expr is None else expr.when(c == F.lit(key), F.lit(value))
-    return expr
-
-
 def parse_dates(df: DataFrame, cols: Sequence[str], fmt: str = "yyyy-MM-dd") -> DataFrame:
     """Text to date; NULL stays NULL and malformed text fails the job instead of becoming NULL."""
     def parse(c: str) -> Column:

@@ -21,14 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyops.functions import features as ft
-from supplyops.functions.text import (
-    sql_strip,
-    sql_strip_title,
-    strip,
-    strip_lower,
-    strip_title,
-    strip_upper,
-)
+from supplyops.functions.text import sql_strip, sql_strip_title
+from supplyops.operators.columns import add_calendar, fill_constants, normalize_text
 from supplyops.operators.dedupe import dedupe_rows, first_per_key
 from supplyops.operators.impute import approx_median, exact_median, fill_with
 from supplyops.sources.schemas import RAW_SCHEMAS, TABLE_KEYS, TABLE_ORDER
@@ -56,148 +50,69 @@ def _first(raw: DataFrame, table: str) -> DataFrame:
 
 def finish_categories(kept: DataFrame) -> DataFrame:
     """Strip and title-case the name; ids may keep two rows."""
-    return kept.select("category_id", strip_title("category_name").alias("category_name"))
+    return normalize_text(kept, {"category_name": "title"})
 
 
 def finish_products(kept: DataFrame, approx: bool = False) -> DataFrame:
     median = (approx_median if approx else exact_median)(kept, "unit_price")
-    filled = fill_with(kept, "unit_price", median, out_type=PRICE)
-    return filled.select(
-        "product_id",
-        strip_title("product_name").alias("product_name"),
-        "category_id",
-        strip_upper("unit").alias("unit"),
-        F.col("unit_price").cast(PRICE).alias("unit_price"),
-        F.coalesce("reorder_point", F.lit(DEFAULT_REORDER_POINT).cast("long")).alias("reorder_point"),
-        strip_lower("velocity").alias("velocity"),
-        F.coalesce("is_active", F.lit(DEFAULT_IS_ACTIVE)).cast("int").alias("is_active"),
-        ft.price_band("unit_price").alias("price_band"),
-    )
+    filled = fill_constants(fill_with(kept, "unit_price", median, out_type=PRICE),
+                            {"reorder_point": DEFAULT_REORDER_POINT, "is_active": DEFAULT_IS_ACTIVE})
+    return (normalize_text(filled, {"product_name": "title", "unit": "upper", "velocity": "lower"})
+            .withColumn("price_band", ft.price_band("unit_price")))
 
 
 def finish_suppliers(kept: DataFrame) -> DataFrame:
-    median = exact_median(kept, "avg_lead_time_days")
-    filled = fill_with(kept, "avg_lead_time_days", median)
-    delay = F.coalesce("delay_rate", F.lit(DEFAULT_DELAY_RATE))
-    ret = F.coalesce("return_rate", F.lit(DEFAULT_RETURN_RATE))
-    profile = strip_lower("profile")
-    return filled.select(
-        "supplier_id",
-        strip("supplier_name").alias("supplier_name"),
-        "contact_email", "phone", "city",
-        strip_title("region").alias("region"),
-        profile.alias("profile"),
-        F.col("avg_lead_time_days").cast("double").alias("avg_lead_time_days"),
-        delay.alias("delay_rate"),
-        ret.alias("return_rate"),
-        "is_active",
-        ft.supplier_tier(profile).alias("supplier_tier"),
-        ft.high_risk_flag(delay, ret).alias("high_risk_flag"),
-    )
+    filled = fill_constants(fill_with(kept, "avg_lead_time_days", exact_median(kept, "avg_lead_time_days"), out_type="double"),
+                            {"delay_rate": DEFAULT_DELAY_RATE, "return_rate": DEFAULT_RETURN_RATE})
+    return (normalize_text(filled, {"supplier_name": "strip", "region": "title", "profile": "lower"})
+            .withColumn("supplier_tier", ft.supplier_tier("profile"))
+            .withColumn("high_risk_flag", ft.high_risk_flag("delay_rate", "return_rate")))
 
 
 def finish_warehouses(kept: DataFrame) -> DataFrame:
-    return kept.select(
-        "warehouse_id",
-        strip("warehouse_name").alias("warehouse_name"),
-        strip_title("region").alias("region"),
-        "city", "capacity_units", "manager", "is_active",
-    )
+    return normalize_text(kept, {"warehouse_name": "strip", "region": "title"})
 
 
 def finish_customers(kept: DataFrame) -> DataFrame:
-    return kept.select(
-        "customer_id",
-        strip("customer_name").alias("customer_name"),
-        "contact_person", "email", "phone", "city",
-        strip_title("region").alias("region"),
-        strip_title("customer_type").alias("customer_type"),
-    )
+    return normalize_text(kept, {"customer_name": "strip", "region": "title", "customer_type": "title"})
 
 
 def finish_purchase_orders(kept: DataFrame) -> DataFrame:
-    delay = ft.po_delay_days("expected_delivery_date", "actual_delivery_date")
-    return kept.select(
-        "po_id", "supplier_id", "warehouse_id", "order_date", "expected_delivery_date",
-        "actual_delivery_date",
-        strip_title("status").alias("status"),
-        "is_delayed", "total_amount",
-        F.coalesce("payment_terms", F.lit(DEFAULT_PAYMENT_TERMS)).alias("payment_terms"),
-        ft.lead_days("order_date", "expected_delivery_date", "actual_delivery_date").alias("lead_days"),
-        delay.alias("delay_days"),
-        ft.month_label("order_date").alias("order_month"),
-        F.year("order_date").cast("int").alias("order_year"),
-        ft.quarter_label("order_date").alias("order_quarter"),
-        ft.delay_band(delay).alias("delay_band"),
-    )
+    dated = (normalize_text(fill_constants(kept, {"payment_terms": DEFAULT_PAYMENT_TERMS}), {"status": "title"})
+             .withColumn("lead_days", ft.lead_days("order_date", "expected_delivery_date", "actual_delivery_date"))
+             .withColumn("delay_days", ft.po_delay_days("expected_delivery_date", "actual_delivery_date")))
+    return add_calendar(dated, "order_date", "order").withColumn("delay_band", ft.delay_band("delay_days"))
 
 
 def finish_purchase_order_items(kept: DataFrame, approx: bool = False) -> DataFrame:
     """Missing cost gets the median cost, missing quantity 1; the line total is recomputed."""
     median = (approx_median if approx else exact_median)(kept, "unit_cost")
-    filled = fill_with(kept, "unit_cost", median, out_type=PRICE)
-    qty = F.coalesce("quantity_ordered", F.lit(DEFAULT_QUANTITY_ORDERED).cast("long"))
-    return filled.select(
-        "poi_id", "po_id", "product_id",
-        qty.alias("quantity_ordered"),
-        F.col("unit_cost").cast(PRICE).alias("unit_cost"),
-        (F.col("unit_cost").cast(PRICE) * qty).cast(LINE_TOTAL).alias("line_total"),
-    )
+    filled = fill_constants(fill_with(kept, "unit_cost", median, out_type=PRICE), {"quantity_ordered": DEFAULT_QUANTITY_ORDERED})
+    return filled.withColumn("line_total", (F.col("unit_cost") * F.col("quantity_ordered")).cast(LINE_TOTAL))
 
 
 def finish_inventory(kept: DataFrame) -> DataFrame:
-    qty = F.coalesce("quantity_on_hand", F.lit(0).cast("long"))
-    point = F.coalesce("reorder_point", F.lit(DEFAULT_REORDER_POINT).cast("long"))
-    usage = ft.avg_daily_usage(point)
-    return kept.select(
-        "inventory_id", "product_id", "warehouse_id",
-        qty.alias("quantity_on_hand"),
-        point.alias("reorder_point"),
-        "last_updated", "inventory_age_days",
-        ft.stock_status(qty, point).alias("stock_status"),
-        usage.alias("avg_daily_usage"),
-        ft.days_of_stock_left(qty, usage).alias("days_of_stock_left"),
-        ft.reorder_flag(qty, point).alias("reorder_flag"),
-    )
+    filled = fill_constants(kept, {"quantity_on_hand": 0, "reorder_point": DEFAULT_REORDER_POINT})
+    return (filled.withColumn("stock_status", ft.stock_status("quantity_on_hand", "reorder_point"))
+            .withColumn("avg_daily_usage", ft.avg_daily_usage("reorder_point"))
+            .withColumn("days_of_stock_left", ft.days_of_stock_left("quantity_on_hand", "avg_daily_usage"))
+            .withColumn("reorder_flag", ft.reorder_flag("quantity_on_hand", "reorder_point")))
 
 
 def finish_sales_orders(kept: DataFrame) -> DataFrame:
-    amount = F.coalesce("total_amount", F.lit(0).cast("decimal(18,2)"))
-    return kept.select(
-        "order_id", "customer_id", "product_id", "warehouse_id", "order_date", "quantity", "unit_price",
-        amount.alias("total_amount"),
-        strip_title("status").alias("status"),
-        strip_title("region").alias("region"),
-        ft.month_label("order_date").alias("order_month"),
-        F.year("order_date").cast("int").alias("order_year"),
-        ft.quarter_label("order_date").alias("order_quarter"),
-        ft.revenue_band(amount).alias("revenue_band"),
-    )
+    filled = normalize_text(fill_constants(kept, {"total_amount": 0}), {"status": "title", "region": "title"})
+    return add_calendar(filled, "order_date", "order").withColumn("revenue_band", ft.revenue_band("total_amount"))
 
 
 def finish_shipments(kept: DataFrame) -> DataFrame:
-    delay = ft.shipment_delay_days("expected_delivery_date", "actual_delivery_date")
-    return kept.select(
-        "shipment_id", "order_id", "warehouse_id",
-        strip("shipment_partner").alias("shipment_partner"),
-        "ship_date", "expected_delivery_date", "actual_delivery_date", "is_delayed", "transit_days",
-        strip_title("destination_region").alias("destination_region"),
-        "shipment_status",
-        strip_title("vehicle_type").alias("vehicle_type"),
-        delay.alias("delay_days"),
-        ft.delay_severity(delay).alias("delay_severity"),
-    )
+    return (normalize_text(kept, {"shipment_partner": "strip", "destination_region": "title", "vehicle_type": "title"})
+            .withColumn("delay_days", ft.shipment_delay_days("expected_delivery_date", "actual_delivery_date"))
+            .withColumn("delay_severity", ft.delay_severity("delay_days")))
 
 
 def finish_returns(kept: DataFrame) -> DataFrame:
-    return kept.select(
-        "return_id", "order_id", "product_id", "return_date", "quantity_returned",
-        strip_title("return_reason").alias("return_reason"),
-        F.coalesce("refund_amount", F.lit(0).cast("decimal(18,2)")).alias("refund_amount"),
-        strip_title("status").alias("status"),
-        ft.month_label("return_date").alias("return_month"),
-        F.year("return_date").cast("int").alias("return_year"),
-    )
+    filled = normalize_text(fill_constants(kept, {"refund_amount": 0}), {"return_reason": "title", "status": "title"})
+    return add_calendar(filled, "return_date", "return", ("month", "year"))
 
 
 FINISHERS = {

@@ -3,9 +3,8 @@
 * ``po_delay_classifier`` and ``shipment_delay_classifier`` learn the
   probability that a purchase order or a shipment is late from the recorded
   ``is_delayed`` flag, with Spark ML logistic regression (distributed L-BFGS).
-  Rows are split into training and held-out sets by a seeded hash of their id,
-  so the split is repeatable and independent of partitioning; every row is
-  scored and marked with its set.
+  The latest fifth of the days is held out, as a model is used on orders to come;
+  every row is scored and marked with its set.
 * ``sku_demand_forecast`` replaces the assumed daily usage (reorder point / 30)
   by a recency-weighted daily demand measured from sales history per product
   and warehouse, and ``demand_backtest`` measures both against a held-out
@@ -21,16 +20,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.functions import features as ft
+from supplyops.sources.storage import cut_lineage
 
 
-def holdout_flag(key: str, fraction: float, seed: int) -> F.Column:
-    """True for a repeatable ``fraction`` of rows chosen by a seeded hash of ``key``."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(10000))
-    return bucket < F.lit(int(round(fraction * 10000)))
+def latest(df: DataFrame, day: str, fraction: float) -> F.Column:
+    """True for rows on the latest days, which hold about ``fraction`` of the rows; rows without a day are not among them."""
+    number = F.datediff(F.col(day), F.lit(dt.date(1970, 1, 1)))
+    last = df.agg(F.percentile_approx(number, 1 - fraction, 10_000)).scalar()
+    return F.coalesce(number > last, F.lit(False))
 
 
 def _fit_and_score(data: DataFrame, categorical: list[str], numeric: list[str], reg: float = 0.01,
@@ -43,6 +44,7 @@ def _fit_and_score(data: DataFrame, categorical: list[str], numeric: list[str],
         VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
     ]
+    data = cut_lineage(data, "features")
     train = data.where(~F.col("in_holdout"))
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(data)
@@ -56,25 +58,33 @@ def heldout_auc(scored: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(held)
 
 
-def po_delay_classifier(po: DataFrame, sup: DataFrame, holdout: float = 0.2, seed: int = 42) -> DataFrame:
+def supplier_history(po: DataFrame) -> DataFrame:
+    """``(supplier_id, order_date, earlier_orders, earlier_delays)``: what was known of a supplier before each of its order days.
+
+    Orders are summed per supplier and day first, so a supplier with very many orders is a short list of days.
+    """
+    days = (po.where(F.col("is_delayed").isNotNull() & F.col("order_date").isNotNull()).groupBy("supplier_id", "order_date")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum("is_delayed").alias("_d")))
+    before = Window.partitionBy("supplier_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("supplier_id", "order_date", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("earlier_orders"),
+                       F.coalesce(F.sum("_d").over(before), F.lit(0)).alias("earlier_delays"))
+
+
+def po_delay_classifier(po: DataFrame, sup: DataFrame, holdout: float = 0.2) -> DataFrame:
     """Probability that a purchase order arrives late.
 
-    Features: supplier profile, the supplier's delay rate measured on training
-    orders only (smoothed towards the overall rate, so held-out labels never
-    leak), the master-data delay rate, warehouse, order quarter and month, and
-    the planned lead time (expected minus order date).
+    Features: supplier profile, the supplier's delay rate over its earlier orders
+    (smoothed towards the overall rate of the training orders), the master-data
+    delay rate, warehouse, order quarter and month, and the planned lead time
+    (expected minus order date). No order's own outcome, nor a later one, is
+    among its features.
     """
-    base = (po.where(F.col("is_delayed").isNotNull())
-            .join(sup.select("supplier_id", "profile", F.col("delay_rate").alias("master_delay_rate")),
-                  "supplier_id", "left")
-            .withColumn("in_holdout", holdout_flag("po_id", holdout, seed)))
-    train = base.where(~F.col("in_holdout"))
-    prior = train.agg(F.sum("is_delayed") / F.count(F.lit(1))).scalar()
+    known = po.where(F.col("is_delayed").isNotNull())
+    base = known.withColumn("in_holdout", latest(known, "order_date", holdout))
+    prior = base.where(~F.col("in_holdout")).agg(F.avg("is_delayed")).scalar()
     k = 10.0
-    per_supplier = (train.groupBy("supplier_id").agg(F.sum("is_delayed").alias("_d"), F.count(F.lit(1)).alias("_n"))
-                    .select("supplier_id", ((F.col("_d") + prior * k) / (F.col("_n") + k))
-                            .alias("supplier_history_rate")))
-    data = (base.join(per_supplier, "supplier_id", "left").withColumn("_prior", prior)
+    data = (base.join(sup.select("supplier_id", "profile", F.col("delay_rate").alias("master_delay_rate")), "supplier_id", "left")
+            .join(supplier_history(po), ["supplier_id", "order_date"], "left").withColumn("_prior", prior)
             .withColumns({
                 "label": F.col("is_delayed").cast("double"),
                 "profile_key": F.coalesce("profile", F.lit("unknown")),
@@ -82,7 +92,7 @@ def po_delay_classifier(po: DataFrame, sup: DataFrame, holdout: float = 0.2, see
                 "quarter_key": F.col("order_quarter"),
                 "month_key": F.month("order_date").cast("string"),
                 "planned_lead_days": F.datediff("expected_delivery_date", "order_date").cast("double"),
-                "supplier_history_rate": F.coalesce("supplier_history_rate", "_prior"),
+                "supplier_history_rate": F.coalesce((F.col("earlier_delays") + F.col("_prior") * k) / (F.col("earlier_orders") + k), "_prior"),
                 "master_delay_rate": F.coalesce("master_delay_rate", "_prior"),
             }))
     scored = _fit_and_score(data, ["profile_key", "warehouse_key", "quarter_key", "month_key"],
@@ -91,11 +101,11 @@ def po_delay_classifier(po: DataFrame, sup: DataFrame, holdout: float = 0.2, see
                          "delay_probability", "in_holdout")
 
 
-def shipment_delay_classifier(ship: DataFrame, holdout: float = 0.2, seed: int = 42) -> DataFrame:
+def shipment_delay_classifier(ship: DataFrame, holdout: float = 0.2) -> DataFrame:
     """Probability that a shipment is late from carrier, vehicle, destination region and season."""
-    data = (ship.where(F.col("is_delayed").isNotNull())
-            .withColumns({
-                "in_holdout": holdout_flag("shipment_id", holdout, seed),
+    known = ship.where(F.col("is_delayed").isNotNull())
+    data = (known.withColumns({
+                "in_holdout": latest(known, "ship_date", holdout),
                 "label": F.col("is_delayed").cast("double"),
                 "carrier_key": F.coalesce("shipment_partner", F.lit("unknown")),
                 "vehicle_key": F.coalesce("vehicle_type", F.lit("unknown")),

@@ -14,8 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from supplyops.operators.columns import parse_dates
 from supplyops.sources.schemas import RAW_SCHEMAS, TABLE_ORDER
 
 SEQ = "_seq"
@@ -41,10 +42,11 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
                        F.lit(0).cast("long").alias("block"),
                        F.col("_metadata.row_index").alias("row"))
     elif fmt == "csv":
-        df = (spark.read.schema(schema)
-              .option("header", True).option("mode", "FAILFAST").option("escape", '"')
-              .option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
-              .csv(path))
+        dates = [f.name for f in schema if f.dataType == DateType()]
+        as_text = StructType([StructField(f.name, StringType()) if f.name in dates else f for f in schema])
+        df = parse_dates(spark.read.schema(as_text)
+                         .option("header", True).option("mode", "FAILFAST").option("escape", '"').option("nullValue", "")
+                         .csv(path), dates)
         seq = F.struct(F.col("_metadata.file_path").alias("file"),
                        F.col("_metadata.file_block_start").alias("block"),
                        F.monotonically_increasing_id().alias("row"))

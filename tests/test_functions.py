@@ -83,7 +83,8 @@ def test_po_lead_and_delay_for_an_undelivered_order(spark):
 
 
 def test_column_operators(spark):
-    from supplyops.operators.columns import add_calendar, fill_constants, map_values, normalize_text, parse_dates
+    from supplyops.functions.features import map_values
+    from supplyops.operators.columns import add_calendar, fill_constants, normalize_text, parse_dates
 
     df = spark.createDataFrame([(None, " a-b ", "2024-03-05", "x"), (5, "\tC D", None, "y")],
                                "n long, t string, d string, k string")

@@ -76,3 +76,17 @@ def test_stock_cover_lists_rows_that_run_out_within_the_lead_time(spark):
     r = got[0]
     assert r.mean_lead_days == 20.0 and r.days_of_stock_forecast == pytest.approx(10 / rate)
     assert r.shortfall_units == math.ceil(rate * 20 - 10)
+
+
+def test_supplier_history_knows_earlier_days_only(spark):
+    orders = c.clean_purchase_orders(raw(spark, "purchase_orders", [
+        po(1, delayed=1, order=D(2024, 1, 1)), po(2, delayed=0, order=D(2024, 1, 1)), po(3, delayed=1, order=D(2024, 2, 1)),
+        po(4, delayed=0, order=D(2024, 3, 1)), po(5, supplier=2, delayed=1, order=D(2024, 3, 1))]))
+    got = {(r.supplier_id, r.order_date): (r.earlier_orders, r.earlier_delays) for r in models.supplier_history(orders).collect()}
+    assert got == {(1, D(2024, 1, 1)): (0, 0), (1, D(2024, 2, 1)): (2, 1), (1, D(2024, 3, 1)): (3, 2), (2, D(2024, 3, 1)): (0, 0)}
+
+
+def test_the_latest_orders_are_held_out(spark, mid):
+    days = jobs.po_delay_classifier(spark, mid).groupBy("in_holdout").agg(F.min("order_date").alias("a"), F.max("order_date").alias("b"))
+    days = {r.in_holdout: r for r in days.collect()}
+    assert days[False].b < days[True].a
