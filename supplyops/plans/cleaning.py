@@ -27,7 +27,7 @@ from supplyops.operators.dedupe import dedupe_rows, first_per_key
 from supplyops.operators.impute import approx_median, exact_median, fill_with
 from supplyops.sources.schemas import RAW_SCHEMAS, TABLE_KEYS, TABLE_ORDER
 from supplyops.sources.storage import cut_lineage
-from supplyops.sources.tables import read_raw, read_table, write_table
+from supplyops.sources.tables import SEQ, read_raw, read_table, write_table
 
 PRICE = "decimal(19,3)"
 LINE_TOTAL = "decimal(38,3)"
@@ -43,6 +43,7 @@ DEFAULT_QUANTITY_ORDERED = 1
 
 def _first(raw: DataFrame, table: str) -> DataFrame:
     keys = TABLE_KEYS[table]
+    raw = raw.select(*[c for c in raw.columns if c == SEQ or c in RAW_SCHEMAS[table].fieldNames()])
     if not keys:
         return dedupe_rows(raw)
     return first_per_key(raw, keys)

@@ -82,6 +82,7 @@ def replace_table(df: DataFrame, table: str, folder: str) -> DataFrame:
     The rows are written to a new folder under ``folder`` first, then the table is
     pointed at it. Readers see the old rows or the new ones, a run that stops halfway
     changes nothing, and the files of earlier versions stay until their owner clears them.
+    Another session that has read the table before sees the new rows after ``REFRESH TABLE``.
     """
     spark = df.sparkSession
     database, name = table.split(".")

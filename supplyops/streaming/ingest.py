@@ -14,8 +14,8 @@ as well. Each micro-batch is handled by ``foreachBatch``:
 A batch that is replayed after a stop rewrites exactly its own partition with
 the same rows, so a restart neither loses nor repeats rows, and no row is ever
 dropped for being late. Reports derived per batch (``on_new``) follow the same
-rule: they write a delta partition for batch ``b`` and the report is the sum of
-the deltas.
+rule: they write a delta partition for batch ``b`` and the report, the sum of the
+deltas, replaces its catalog table.
 """
 
 from __future__ import annotations
@@ -64,12 +64,6 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
-def arriving(spark: SparkSession, table: str) -> DataFrame:
-    """A batch of ``table`` without rows, as ``raw_stream`` would deliver it."""
-    return spark.createDataFrame([], RAW_SCHEMAS[table]).withColumn(
-        "_seq", F.struct(F.lit("").alias("file"), F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("row")))
-
-
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
@@ -83,7 +77,9 @@ def keyed_merge(table_path: str, keys: Sequence[str], finish: Callable[[DataFram
         spark = batch.sparkSession
         kept = first_per_key(batch, list(keys))
         schema = finish(kept).schema
-        earlier = read_partitioned(spark, table_path, schema).where(F.col(BATCH) < batch_id).select(*keys)
+        # Only stored keys that arrive again matter; a batch's keys are few enough to be sent to where the table is read.
+        earlier = (read_partitioned(spark, table_path, schema).where(F.col(BATCH) < batch_id).select(*keys)
+                   .join(kept.select(*keys), list(keys), "left_semi"))
         write_batch_partition(finish(kept.join(earlier, list(keys), "left_anti")), table_path, batch_id)
         if on_new is not None:
             fresh = read_partitioned(spark, table_path, schema).where(F.col(BATCH) == batch_id).drop(BATCH)

@@ -2,7 +2,9 @@
 
 Each job can be stopped and restarted with the same ``state_dir``; progress is
 kept in ``state_dir/checkpoint`` and the keyed table and per-batch deltas in
-``state_dir`` as well, so the final result equals the batch report over all
+``state_dir`` as well. After each batch the report stands in the catalog tables
+``supplyops.streamed_revenue_by_month`` and ``supplyops.streamed_delay_by_region``, so
+readers always find the latest one, and the final result equals the batch report over all
 rows whatever the batch sizes or restarts.
 """
 
@@ -13,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyops.functions.numeric import money_in, ratio_half_up
-from supplyops.plans.cleaning import finish_sales_orders, finish_shipments
+from supplyops.plans.cleaning import clean_schema, finish_sales_orders, finish_shipments
 from supplyops.sources.storage import scratch_path
+from supplyops.sources.tables import replace_table
 from supplyops.streaming.ingest import (
     BATCH,
-    arriving,
     keyed_merge,
     raw_stream,
     read_partitioned,
@@ -42,7 +44,7 @@ def stream_clean_sales_orders(spark: SparkSession, source_dir: str, state_dir: s
     table = f"{state}/clean_sales_orders"
     run_to_end(raw_stream(spark, source_dir, "sales_orders", files_per_batch),
                keyed_merge(table, ["order_id"], finish_sales_orders), f"{state}/checkpoint")
-    return read_partitioned(spark, table, finish_sales_orders(arriving(spark, "sales_orders")).schema).drop(BATCH)
+    return read_partitioned(spark, table, clean_schema(spark, "sales_orders")).drop(BATCH)
 
 
 def _monthly_delta(path: str):
@@ -50,6 +52,7 @@ def _monthly_delta(path: str):
         delta = (fresh.where(F.col("status") == "Delivered").groupBy("order_month")
                  .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("revenue")))
         write_batch_partition(delta, path, batch_id)
+        replace_table(revenue_from_deltas(fresh.sparkSession, path), "supplyops.streamed_revenue_by_month", f"{path}-results")
     return on_new
 
 
@@ -75,6 +78,7 @@ def _region_delta(path: str):
         delta = fresh.groupBy("destination_region").agg(F.count(F.lit(1)).alias("total"),
                                                         F.sum("is_delayed").cast("long").alias("delayed"))
         write_batch_partition(delta, path, batch_id)
+        replace_table(delay_from_deltas(fresh.sparkSession, path), "supplyops.streamed_delay_by_region", f"{path}-results")
     return on_new
 
 
@@ -86,6 +90,10 @@ def stream_shipment_delay_by_region(spark: SparkSession, source_dir: str, state_
     run_to_end(raw_stream(spark, source_dir, "shipments", files_per_batch),
                keyed_merge(f"{state}/clean_shipments", ["shipment_id"], finish_shipments,
                            on_new=_region_delta(deltas)), f"{state}/checkpoint")
+    return delay_from_deltas(spark, deltas)
+
+
+def delay_from_deltas(spark: SparkSession, deltas: str) -> DataFrame:
     d = read_partitioned(spark, deltas, REGIONAL)
     g = d.groupBy("destination_region").agg(F.sum("total").cast("long").alias("total"),
                                             F.sum("delayed").cast("long").alias("delayed"))

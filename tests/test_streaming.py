@@ -63,6 +63,7 @@ def test_restart_after_a_stop_neither_loses_nor_repeats(spark):
     _land(staging, names[2:], arriving, "sales_orders")
     final = reports.stream_revenue_by_month(spark, arriving, state, files_per_batch=2)
     assert_same_rows(final, con, sales.REVENUE_BY_MONTH_SQL)
+    assert_same_rows(spark.table("supplyops.streamed_revenue_by_month"), con, sales.REVENUE_BY_MONTH_SQL)
     table = spark.read.parquet(os.path.join(state, "clean_sales_orders")).drop("_batch")
     assert_same_rows(table, con, cleaning.CLEAN_SALES_ORDERS_SQL)
     again = reports.stream_revenue_by_month(spark, arriving, state, files_per_batch=2)
