@@ -13,6 +13,7 @@ the session's warehouse.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -438,6 +439,35 @@ def full_refresh(spark, source_dir, output_dir=None, database="supplyops_refresh
     return refresh.full_refresh(spark, source_dir, output_dir or _new_folder(spark, "refresh"), database=database)
 
 
+BUSINESS_REPORTS = (
+    procurement_by_year, procurement_by_month, top_purchase_orders, procurement_by_terms, procurement_running_total,
+    supplier_delay_rates, top_suppliers_by_spend, supplier_performance_score, high_delay_suppliers, supplier_delay_rank,
+    supplier_monthly_spend, delay_by_profile, stock_status_summary, stockouts, below_reorder_point, warehouse_utilization,
+    inventory_value_by_warehouse, inventory_value_by_category, overstocked, abc_classification, revenue_by_month,
+    revenue_by_region, top_products, sales_by_customer_type, revenue_running_total, revenue_yoy, top_customers,
+    shipment_summary, delay_by_partner, delay_by_region, delay_severity_share, shipments_by_month, delay_by_vehicle,
+    partner_delay_rank, return_rate, returns_by_reason, most_returned_products, returns_by_month, supplier_risk_tiers,
+    warehouse_health, product_rank_in_category, revenue_mom_growth, customer_quartiles, slow_suppliers,
+    warehouse_procurement_vs_sales,
+)
+
+
+def business_reports(spark, source_dir, output_dir=None):
+    """Store every business report as ``supplyops.<report>`` and list how many rows each has.
+
+    Raw tables are cleaned once, before the first report; ``CleanTables`` are read as they are.
+    """
+    source = source_dir
+    if not isinstance(source, cleaning.CleanTables):
+        source = cleaning.CleanTables(folder=_new_folder(spark, "clean"))
+        clean_tables(spark, source_dir, source.folder)
+    spark.sql("CREATE DATABASE IF NOT EXISTS supplyops")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counted = list(pool.map(lambda report: (report.__name__, _store(report(spark, source), report.__name__, output_dir).count()),
+                                BUSINESS_REPORTS))
+    return spark.createDataFrame(counted, "report string, row_count bigint")
+
+
 # Streaming ------------------------------------------------------------------
 
 def streaming_clean_sales_orders(spark, source_dir, state_dir=None):

@@ -196,3 +196,12 @@ def test_reports_take_a_catalog_database(spark, small):
     jobs.publish_clean_tables(spark, small, database="supplyops_reports_test", location=_out())
     source = cleaning.CleanTables(database="supplyops_reports_test")
     assert rows_of_spark(jobs.stock_status_summary(spark, source)) == rows_of_spark(jobs.stock_status_summary(spark, small))
+
+
+def test_business_reports_store_what_each_report_gives(spark, small):
+    got = {r.report: r.row_count for r in jobs.business_reports(spark, small, _out()).collect()}
+    assert len(got) == 45
+    for report in (jobs.supplier_monthly_spend, jobs.product_rank_in_category, jobs.warehouse_procurement_vs_sales):
+        stored = spark.table(f"supplyops.{report.__name__}")
+        assert rows_of_spark(stored) == rows_of_spark(report(spark, small))
+        assert stored.count() == got[report.__name__]
