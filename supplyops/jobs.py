@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.plans import charts, inventory, logistics, procurement, returns, sales, scoring, suppliers
-from supplyops.plans import cleaning, models, quality, refresh
+from supplyops.plans import cleaning, models, quality, refresh, repeats
 from supplyops.plans.recommendations import recommendations as _cards
-from supplyops.sources.schemas import TABLE_ORDER
-from supplyops.sources.storage import warehouse_folder
+from supplyops.sources.schemas import TABLE_KEYS, TABLE_ORDER
+from supplyops.sources.storage import cut_lineage, warehouse_folder
 from supplyops.sources.tables import read_raw, replace_table
 from supplyops.streaming import reports as streaming
 
@@ -430,6 +431,22 @@ def referential_integrity_report(spark, source_dir):
     return quality.referential_integrity_report(kept)
 
 
+def conflicting_repeats(spark, source_dir, output_dir=None):
+    """Count, per column, the repeated rows that differ from the row cleaning keeps.
+
+    Repeats that differ anywhere are set aside in ``supplyops.conflicts_<table>``, beside the kept row.
+    """
+    spark.sql("CREATE DATABASE IF NOT EXISTS supplyops")
+
+    def one(table: str) -> DataFrame:
+        found = cut_lineage(repeats.repeats_with_kept(read_raw(spark, source_dir, table), TABLE_KEYS[table]), "repeats")
+        _store(found.where("NOT row <=> kept"), f"conflicts_{table}", output_dir)
+        return repeats.changed_columns(found, table, TABLE_KEYS[table])
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return reduce(DataFrame.union, pool.map(one, [t for t in TABLE_ORDER if TABLE_KEYS[t]]))
+
+
 def publish_clean_tables(spark, source_dir, database="supplyops", location=None):
     tables = cleaning.load_clean(spark, source_dir, *TABLE_ORDER)
     return refresh.publish_tables(spark, tables, database=database, location=location)

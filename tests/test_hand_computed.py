@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from decimal import Decimal
 
+from supplyops import jobs
 from supplyops.plans import cleaning, logistics, procurement, suppliers
+from supplyops.sources.schemas import TABLE_ORDER
 from tests.builders import po, product, raw, supplier
 
 
@@ -46,3 +50,18 @@ def test_carriers_with_equal_delay_share_a_rank(spark):
         dict(shipment_id=i, order_id=i, shipment_partner=f" {name}", is_delayed=flag) for i, (name, flag) in enumerate(rows)]))
     got = {r.shipment_partner: (float(r.delay_pct), r.delay_rank) for r in logistics.partner_delay_rank(shipments).collect()}
     assert got == {"Old Carts": (100.0, 1), "North Freight": (50.0, 2), "Quick Vans": (50.0, 2), "Sea Line": (0.0, 3)}
+
+
+def test_repeats_that_differ_are_counted_and_set_aside(spark):
+    folder = tempfile.mkdtemp(prefix="repeats-")
+    orders = [po(1, status="Pending"), po(1, status="Delivered"), po(1, status="pending"), po(2), po(2), po(None), po(None, amount=None)]
+    for table in TABLE_ORDER:
+        rows = orders if table == "purchase_orders" else []
+        raw(spark, table, rows).coalesce(1).write.parquet(os.path.join(folder, table))
+    got = {(r.table_name, r.column_name): (r.repeats, r.changed) for r in jobs.conflicting_repeats(spark, folder, folder + "/out").collect()}
+    assert got["purchase_orders", "status"] == (4, 2)
+    assert got["purchase_orders", "total_amount"] == (4, 1)
+    assert got["purchase_orders", "warehouse_id"] == (4, 0) and got["suppliers", "region"] == (0, 0)
+    assert ("purchase_orders", "po_id") not in got
+    aside = spark.table("supplyops.conflicts_purchase_orders").select("row.status", "kept.status").collect()
+    assert sorted(map(tuple, aside)) == [("Delivered", "Delivered"), ("Delivered", "Pending"), ("pending", "Pending")]
