@@ -19,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 WINDOW_TOKENS = 2048
 SEPARATOR = 1
@@ -29,12 +30,46 @@ SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 SEQUENCE_BITS = 40
 
 
+def _ranked(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(ranks: bytes) -> tiktoken.Encoding:
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    merges = _ranked(ranks)
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
+def _halves(token: bytes, ranked: dict[bytes, int]) -> list[bytes]:
+    """The two tokens that ``token`` is merged from: what the merges of lower rank leave of it."""
+    parts = [bytes([b]) for b in token]
+    while len(parts) > 2:
+        at = min(range(len(parts) - 1), key=lambda k: ranked.get(parts[k] + parts[k + 1], len(ranked)))
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+@functools.lru_cache(maxsize=2)
+def _patient_encoder(ranks: bytes) -> Tokenizer:
+    """The same encoding, slower but without a limit on the length of a run of white space."""
+    ranked = _ranked(ranks)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in printable)}
+    written = lambda token: "".join(letters[b] for b in token)
+    merges = [tuple(map(written, _halves(token, ranked))) for token in sorted(ranked, key=ranked.get) if len(token) > 1]
+    tokenizer = Tokenizer(models.BPE({written(token): rank for token, rank in ranked.items()}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens([END_OF_TEXT])
+    return tokenizer
+
+
+def _encode(text: str, ranks: bytes) -> np.ndarray:
+    try:
+        return _encoder(ranks).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of white space too long for its pattern
+        return np.array(_patient_encoder(ranks).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class SumOfSquaresPacker:
     """Packs pieces ``(doc_id, start, tokens, doc_tokens)`` into windows; both methods yield finished windows."""
 
@@ -102,13 +137,12 @@ def _pack(ranks: bytes, capacity: int):
                                           ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"]), first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = _encoder(ranks), SumOfSquaresPacker(capacity)
+        packer = SumOfSquaresPacker(capacity)
         number = TaskContext.get().partitionId() << SEQUENCE_BITS
 
         def placed(batch):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                yield from packer.add(doc_id, np.append(ids, np.uint32(SEPARATOR)))
+                yield from packer.add(doc_id, np.append(_encode(text.as_py() or "", ranks), np.uint32(SEPARATOR)))
         for batch in batches:
             for start in range(0, len(batch), 500):
                 packed, number = rows(placed(batch.slice(start, 500)), number)

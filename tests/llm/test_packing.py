@@ -44,6 +44,17 @@ def test_round_trip_equals_tokenizer(spark, folder):
         assert end <= 2048 and end & (end - 1) == 0
 
 
+def test_very_long_runs_of_white_space(spark, folder):
+    texts = ["It's " + " " * 1_000_000 + "here <|endoftext|> Übung 漢字", "\n" * 1_000_000]
+    pieces = defaultdict(list)
+    for r in pack_documents(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA), f"{folder}/byte_bpe_50k.tiktoken").collect():
+        pieces[r.doc_id].append((r.start, r.tokens))
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(tokens for _, tokens in sorted(pieces[i])), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_level_array_fills_exact_gaps_first():
     packer = SumOfSquaresPacker(10)
     assert list(packer.add("a", np.zeros(7, np.uint32))) == []
