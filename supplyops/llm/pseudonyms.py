@@ -21,9 +21,12 @@ IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 ISO_DATE, DAY_FIRST, MONTH_FIRST = r"\d{4}-\d{2}-\d{2}", r"\d{2}\.\d{2}\.\d{4}", r"\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+#: Between two groups of a card number; the next group must not begin a number of another form.
+GAP = rf"[ -](?!{PHONE}|{ISO_DATE}|{DAY_FIRST}|{MONTH_FIRST}|{SOCIAL}|{IPV4})"
+#: Card numbers as they are printed: in fours, as 4-6-5 or 4-6-4, or unbroken. Fours are taken as far as they go, see ``_apart``.
+CARD = rf"\d{{4}}(?:{GAP}\d{{4}}){{3,}}(?:{GAP}\d{{3}})?|\d{{4}}(?:{GAP}\d{{4}}){{2}}{GAP}\d{{1,7}}|\d{{4}}{GAP}\d{{6}}{GAP}\d{{4,5}}|\d{{13,19}}"
 #: Any of them, not inside a longer run of letters or digits.
-PATTERN = rf"(?:{EMAIL}|(?<![\p{{L}}\p{{N}}.])(?:{IPV4}|{ISO_DATE}|{DAY_FIRST}|{MONTH_FIRST}|{SOCIAL}|{CARD}|{PHONE})(?![\p{{L}}\p{{N}}]|\.\d))"
+PATTERN = rf"(?:{EMAIL}|(?<![\p{{L}}\p{{N}}.])(?:{IPV4}|{ISO_DATE}|{DAY_FIRST}|{MONTH_FIRST}|{SOCIAL}|{PHONE}|{CARD})(?![\p{{L}}\p{{N}}]|\.\d))"
 #: Dates are permuted within spans of so many days from this day on.
 DATE_ORIGIN, DATE_SIDES = "1920-01-01", (180, 360)
 #: Valid social security numbers: 898 areas, and 99 groups of 9,999 serial numbers.
@@ -76,8 +79,22 @@ def _number(digits: Column, key: str, kind: str) -> Column:
                   F.length(digits), F.lit("0"))
 
 
+def _apart(found: Column) -> Column:
+    """``found`` in parts, so that valid card numbers among more groups of four stand alone: a year or a security code may be next to them."""
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
+
+    def step(state: Column, group: Column) -> Column:
+        card = F.substr(found, group * 5 + 1, F.lit(19))
+        valid = (group * 5 >= state["end"]) & (F.length(card) == 19) & (_check_sum(_digits(card), 0) % 10 == 0)
+        between = F.substr(found, state["end"] + 1, group * 5 - state["end"])
+        return F.when(valid, F.struct((group * 5 + 19).alias("end"), F.concat(state["parts"], F.array(between, card)).alias("parts"))).otherwise(state)
+    parts = F.aggregate(F.sequence(F.lit(0), F.floor(F.length(found) / 5).cast("int")), start, step,
+                        lambda state: F.concat(state["parts"], F.array(F.substr(found, state["end"] + 1))))
+    return F.when(found.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]"), parts).otherwise(F.array(found))
+
+
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PATTERN``; a match that isn't valid stays as it is."""
+    """The pseudonym of one match of ``PATTERN``, or of a part of it; a match that isn't valid stays as it is."""
     digits = _digits(found)
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
     card = _number(body, key, "card")
@@ -130,9 +147,10 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """
     pattern = F.lit(PATTERN)
     found = documents.select("doc_id", "text", F.when(F.col("text").rlike(r"[0-9@]"), F.regexp_extract_all("text", pattern, F.lit(0))).alias("found"))
-    changed = found.withColumn("changed", F.transform("found", lambda x: pseudonym(x, key)))
+    parts = found.withColumn("parts", F.transform("found", _apart))
+    changed = parts.withColumn("changed", F.transform("parts", lambda match: F.transform(match, lambda x: pseudonym(x, key))))
     between = F.split("text", PATTERN)
-    text = F.array_join(F.zip_with(between, F.concat("changed", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    text = F.array_join(F.zip_with(between, F.concat(F.transform("changed", lambda match: F.array_join(match, "")), F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     return changed.select(
         "doc_id", F.when(F.size("found") > 0, text).otherwise(F.col("text")).alias("text"),
-        F.greatest(F.lit(0), F.size(F.filter(F.arrays_zip("found", "changed"), lambda x: x["found"] != x["changed"]))).cast("long").alias("n_pseudonyms"))
+        F.greatest(F.lit(0), F.size(F.filter(F.arrays_zip(F.flatten("parts").alias("part"), F.flatten("changed").alias("new")), lambda x: x["part"] != x["new"]))).cast("long").alias("n_pseudonyms"))

@@ -54,5 +54,19 @@ def test_other_text_stays(changed):
     assert [found[i][1] for i in (0, 2, 3, 4, 5, 6)] == [2, 1, 2, 3, 1, 2]
 
 
+def test_numbers_side_by_side(spark):
+    """Every personal number is replaced, whatever number stands beside it; the others stay."""
+    card, phone, long_card = "4111 1111 1111 1111", "555-123-4567", "6200 0000 0000 0000 000"
+    cases = [(f"{card} 123", 1, " 123"), ("4111111111111111 12", 1, " 12"), (f"{phone} 555-987-6543", 2, ""), (f"{phone} 2024-01-02", 2, ""),
+             (f"{card} {phone}", 2, ""), (f"{card} 2024-01-02", 2, ""), (f"2024 {card}", 1, ""), (f"12 {card}", 1, ""), (f"{card} 5500-0000-0000-0004 2024", 2, " 2024"),
+             (f"2024 {phone}", 1, ""), ("3782 822463 10005 1234", 1, " 1234"), (long_card, 1, ""), (f"{card} 123-45-6789", 2, ""), (f"{card} 10.0.255.7", 2, "")]
+    docs = spark.createDataFrame([(i, t, "", "") for i, (t, _, _) in enumerate(cases)], SCHEMA)
+    found = {r.doc_id: r for r in pseudonymise(docs, "key").collect()}
+    for i, (text, count, end) in enumerate(cases):
+        assert found[i].n_pseudonyms == count, (text, found[i])
+        assert found[i].text.endswith(end) and re.sub(r"\d+", "0", found[i].text) == re.sub(r"\d+", "0", text)
+        assert not any(number in found[i].text for number in (card, card.replace(" ", ""), phone, "555-987-6543"))
+
+
 def test_empty_table(spark):
     assert pseudonymise(spark.createDataFrame([], SCHEMA), "key").count() == 0
