@@ -1,17 +1,15 @@
 """Fuzzy line deduplication across documents.
 
-Lines are normalised and given a 64-bit SimHash of their words. The hash is cut into
-four blocks: two lines that differ in at most two bits agree in at least two whole
-blocks, so lines meet on pairs of blocks. Those that meet are compared by edit
-distance, and of every connected group only the first line stays.
+Lines are normalised, and each keeps its longest groups of neighbouring words: long
+groups are rare, so lines that have one in common are few and likely to be alike. All
+lines that share a group are compared by edit distance, and of every connected set of
+lines only the first stays.
 
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,53 +18,61 @@ from supplyops.llm.staging import stage
 
 #: Shorter lines, counted in normalised characters, are left alone: they recur by nature.
 MIN_CHARS = 30
-#: Lines whose SimHashes differ in more bits are not compared; at a tenth of the words changed, 9 are expected to differ.
-MAX_BITS = 12
 #: Lines count as the same when at most this share of the longer one must be edited.
 MAX_EDITS = 0.1
-BLOCK_BITS, BLOCKS = 16, 4
+#: So many of a line's longest groups of three words are kept; with a tenth of the words changed, about 1 line in 1,000 shares none.
+GROUPS = 8
+#: Lines of fewer words keep groups of two as well: one changed word can break all their groups of three.
+FEW_WORDS = 20
 NORMALISED = r"trim(replace(regexp_replace(lower(line), '[\\p{P}\\p{S}\\p{Cc}]+', ''), '  ', ' '))"
 
 
-def _majority(lane: int) -> str:
-    """SQL for the bits that most of ``words`` (hashes) have set.
-
-    Bits are counted ``64 / lane`` at a time, each in a lane of its own within one
-    integer, so a lane must hold the number of words.
-    """
-    ones = sum(1 << k for k in range(0, 64, lane))
-    return f"""aggregate(sequence(0, {lane - 1}), 0L, (bits, k) -> bits | shiftleft(
-        shiftrightunsigned(aggregate(words, 0L, (sum, w) -> sum + (shiftrightunsigned(w, k) & {ones}L))
-                           + ({(1 << lane - 2) - 1}L - size(words) div 2) * {ones}L, {lane - 2}) & {ones}L, k))"""
+def _longest_groups(size: int) -> str:
+    """SQL for the longest groups of ``size`` of the ``words``, as integers: the length stands above 56 bits of a hash."""
+    words = [f"get(words, i + {k})" for k in range(size)]
+    length = " + ".join(f"coalesce(length({word}), 0)" for word in words)
+    return f"""slice(sort_array(array_distinct(transform(sequence(0, greatest(0, size(words) - {size})), i ->
+        shiftleft(CAST(least(127, {length}) AS BIGINT), 56) | shiftrightunsigned(xxhash64({size}, {', '.join(words)}), 8))), false), 1, {GROUPS})"""
 
 
-SIMHASH = f"""transform(array(transform(split(normal, ' '), w -> xxhash64(w))), words ->
-    CASE WHEN size(words) < {1 << 6} * 2 - 1 THEN {_majority(8)}
-         WHEN size(words) < {1 << 14} * 2 - 1 THEN {_majority(16)} ELSE {_majority(32)} END)[0]"""
+SKETCH = f"""transform(array(split(normal, ' ')), words ->
+    IF(size(words) < {FEW_WORDS}, concat({_longest_groups(3)}, {_longest_groups(2)}), {_longest_groups(3)}))[0]"""
 
 
-def _similar(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs of different lines that are within ``MAX_EDITS`` of each other, by ``raw_id``.
+def _near(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``left``, ``right``: hashes of raw lines) that are within ``MAX_EDITS`` of each other.
 
     Texts are fetched by the hash of the raw line, so only candidates are normalised again.
     """
-    blocks = [F.shiftrightunsigned("simhash", BLOCK_BITS * k).bitwiseAND((1 << BLOCK_BITS) - 1) for k in range(BLOCKS)]
-    keys = distinct.select(F.struct("raw_id", "simhash", "chars").alias("line"), F.explode(F.array(*[
-        F.shiftleft(F.lit(number).cast("long"), 2 * BLOCK_BITS) + F.shiftleft(a, BLOCK_BITS) + b
-        for number, (a, b) in enumerate(combinations(blocks, 2))])).alias("key"))
-    met = keys.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most")
-    pairs = stage(keys.join(met, "key").select("line", F.explode(F.array("least", "most")).alias("other"))
-                  .where(f"line <> other AND bit_count(line.simhash ^ other.simhash) <= {MAX_BITS}")
-                  .where(f"abs(line.chars - other.chars) <= {MAX_EDITS} * greatest(line.chars, other.chars)")
-                  .select(F.least("line.raw_id", "other.raw_id").alias("left"), F.greatest("line.raw_id", "other.raw_id").alias("right"))
-                  .distinct(), "line-pairs")
     ends = pairs.select("left", "right", F.explode(F.array("left", "right")).alias("raw_id"))
     wanted = ends.select("raw_id").distinct()
     texts = (documents.where("doc_id is not null").select(F.explode(F.split("text", "\n")).alias("line"))
              .select(F.xxhash64("line").alias("raw_id"), "line").join(wanted.hint("merge"), "raw_id", "left_semi")
              .groupBy("raw_id").agg(F.first("line").alias("line")).select("raw_id", F.expr(NORMALISED).alias("normal")))
     return (ends.join(texts, "raw_id").groupBy("left", "right").agg(F.min("normal").alias("a"), F.max("normal").alias("b"))
-            .where(F.expr(f"levenshtein(a, b, CAST(floor({MAX_EDITS} * greatest(length(a), length(b))) AS INT)) >= 0")))
+            .where(F.expr(f"levenshtein(a, b, CAST(floor({MAX_EDITS} * greatest(length(a), length(b))) AS INT)) >= 0"))
+            .select("left", "right"))
+
+
+def _linked(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(node, component)`` of the lines that near-equal lines connect, by ``raw_id``.
+
+    Lines are first compared with the first line of each word group they have. Then all
+    that share a group are compared, except those that are connected already.
+    """
+    keys = distinct.select("raw_id", "chars", F.explode("sketch").alias("key"))
+    similar_length = f"abs(a.chars - b.chars) <= {MAX_EDITS} * greatest(a.chars, b.chars)"
+    first = keys.groupBy("key").agg(F.min(F.struct("raw_id", "chars")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first.*")
+    stars = stage(first.alias("a").join(keys.alias("b"), "key").where("a.raw_id < b.raw_id").where(similar_length)
+                  .select(F.col("a.raw_id").alias("left"), F.col("b.raw_id").alias("right")).distinct(), "line-pairs")
+    near = stage(_near(documents, stars), "near-lines")
+    connected = stage(connected_components(near, "left", "right"), "connected-lines")
+    placed = (distinct.join(connected, F.col("raw_id") == F.col("node"), "left")
+              .select("raw_id", "chars", F.coalesce("component", "raw_id").alias("component"), F.explode("sketch").alias("key")))
+    others = (placed.alias("a").join(placed.alias("b").hint("merge"), "key").where("a.raw_id < b.raw_id AND a.component <> b.component")
+              .where(similar_length).select(F.col("a.raw_id").alias("left"), F.col("b.raw_id").alias("right")).distinct())
+    others = stage(others.join(stars.hint("merge"), ["left", "right"], "left_anti"), "line-pairs")
+    return connected_components(near.union(_near(documents, others)), "left", "right")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -79,18 +85,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     have no lines, rows without ``doc_id`` are left out, and rows that repeat a
     ``doc_id`` with the same text count once. Other columns are not read.
 
-    Lines that meet in a block pair are compared with the first and last of those
-    that meet there, so the work grows with the number of lines, not of pairs. Lines
-    that differ in up to two bits always meet; of longer edits a part is found, as
-    with any SimHash.
+    All different lines that share one of their longest word groups are compared,
+    unless other lines connect them already. Lines whose
+    edits are spread over so many words that no such group is left don't meet.
     """
     numbered = F.posexplode(F.expr(rf"transform(split(text, '\n'), line -> struct(xxhash64(line) AS raw_id, {NORMALISED} AS normal))"))
     lines = stage(documents.where("doc_id is not null").select("doc_id", numbered.alias("line_no", "line"))
                   .select("doc_id", "line_no", "line.*").where(F.length("normal") >= MIN_CHARS)
                   .select("doc_id", "line_no", "raw_id", F.xxhash64("normal").alias("line_id"), F.length("normal").alias("chars"),
-                          F.expr(SIMHASH).alias("simhash")), "lines")
-    distinct = lines.groupBy("line_id").agg(F.min("simhash").alias("simhash"), F.min("chars").alias("chars"), F.min("raw_id").alias("raw_id"))
-    linked = connected_components(_similar(documents, distinct), "left", "right")
+                          F.expr(SKETCH).alias("sketch")), "lines")
+    distinct = lines.groupBy("line_id").agg(F.first("sketch").alias("sketch"), F.min("chars").alias("chars"), F.min("raw_id").alias("raw_id"))
+    linked = _linked(documents, distinct)
     groups = distinct.join(linked, F.col("raw_id") == F.col("node")).select("line_id", F.xxhash64("component").alias("component"))
     placed = (lines.join(groups, "line_id", "left")
               .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("group_id")))

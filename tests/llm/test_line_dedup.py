@@ -37,6 +37,32 @@ def test_small_edits_of_long_lines_meet_and_different_lines_stay(spark):
     assert len(found) > 30
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_recall_against_comparing_all_lines(spark):
+    """Of lines with about a tenth of their words changed, also where many variants of one line exist, nearly all are found."""
+    rng, texts = random.Random(5), []
+    for k in range(40):
+        words = line(500 + k, 7 if k % 2 else 30).split(" ")
+        for _ in range(5 if k == 1 else 2):
+            changed = list(words)
+            for at in rng.sample(range(len(words)), max(1, len(words) // 12)):
+                changed[at] = changed[at][:-2] + rng.choice("xyz") * 2
+            texts.append(" ".join(changed))
+    near = {(j, i) for i, a in enumerate(texts) for j, b in enumerate(texts[:i])
+            if a != b and abs(len(a) - len(b)) <= 5 and distance(a, b) <= max(len(a), len(b)) // 10}
+    groups = {r.doc_id: r.first_doc_id for r in repeated_lines(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    together = sum(groups.get(a, a) == groups.get(b, b) for a, b in near)
+    assert len(near) >= 40 and together >= 0.98 * len(near)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert repeated_lines(empty).count() == 0
