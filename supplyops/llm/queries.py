@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from supplyops.llm import (
     packing,
     pseudonyms,
     quality_rules,
+    token_files,
 )
+from supplyops.sources.storage import warehouse_folder
 
 
 def documents_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,6 +48,18 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def token_file_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the token ids of every document to files in the warehouse, then look each document up in them.
+
+    The tokenizer is the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    documents = documents_of(spark, source_dir)
+    folder = f"{warehouse_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(documents, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = token_files.read_documents(spark, folder, documents.select("doc_id"))
+    return found.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles; the smallest id of a group is kept."""
     return near_duplicates.near_duplicates(documents_of(spark, source_dir), shingle_words=3, percent=85)
