@@ -3,8 +3,8 @@
 A folder holds one pair of files per shard, and a ``manifest`` table that names them:
 
 * ``<shard>.ids``: the token ids of its documents, one after the other, as little-endian
-  unsigned 32-bit integers. Documents lie in ascending order of their key, within a shard
-  and from shard to shard.
+  unsigned integers of 16 bits, or of 32 if the vocabulary needs them. Documents lie in
+  ascending order of their key, within a shard and from shard to shard.
 * ``<shard>.index``: little-endian 64-bit integers that lead from a key to its documents
   through a minimal perfect hash (see ``KeyIndex``).
 
@@ -14,6 +14,7 @@ that it doesn't name were left by tasks that were run again; readers ignore them
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -32,12 +33,15 @@ from supplyops.llm.hashing import mix
 END_OF_DOCUMENT = 2
 #: Longer texts are encoded in slices of about this many characters, so memory stays bounded.
 SLICE_CHARS = 1_000_000
-#: A new token always starts at a blank between two word characters.
-CUT = re.compile(r"(?<=\w) (?=\w)")
+#: Tokens never span white space that follows another character, so a text can be encoded word by word.
+WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
+#: So many words are remembered with their ids before a task starts to collect them anew.
+KNOWN_WORDS = 500_000
 #: Ids are handed on in pieces of about this many bytes.
 OUTPUT_BYTES = 16_000_000
 #: Bits per key on each level of the hash: more give fewer levels and a larger index.
 BITS_PER_KEY = 2
+MANIFEST = "shard string, documents long, ids long, id_bytes long, first_key long, last_key long"
 
 
 class KeyIndex:
@@ -108,24 +112,37 @@ class KeyIndex:
         return cls(levels, words.view("<u8"), entries.reshape(-1, 3), ends)
 
 
-def encode(text: str, tokenizer: Tokenizer) -> Iterator[np.ndarray]:
-    """The token ids of ``text``, slice by slice."""
-    start = 0
-    while start < len(text):
-        cut = CUT.search(text, start + SLICE_CHARS) if len(text) - start > SLICE_CHARS else None
-        end = cut.start() if cut else len(text)
-        yield np.array(tokenizer.encode(text[start:end], add_special_tokens=False).ids, "<u4")
-        start = end
+class Encoder:
+    """Encodes texts word by word and remembers the ids of words, as most of them recur."""
 
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> Iterator[bytes]:
+        """The token ids of ``text``, slice by slice."""
+        start = 0
+        while start < len(text):
+            cut = WORD_START.search(text, start + SLICE_CHARS) if len(text) - start > SLICE_CHARS else None
+            end = cut.start() if cut else len(text)
+            words = WORD_START.split(text[start:end])
+            if len(self.known) > KNOWN_WORDS:
+                self.known = {}
+            new = [word for word in set(words) if word not in self.known]
+            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[word] = np.array(encoding.ids, self.id_type).tobytes()
+            yield b"".join(map(self.known.__getitem__, words))
+            start = end
 
-def _write_shard(folder: str, definition: str, end_id: int):
-    names = ["shard", "documents", "ids", "first_key", "last_key"]
 
+def _write_shard(folder: str, definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+        encoder = Encoder(definition)
         files, root = FileSystem.from_uri(folder)
         shard = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
-        keys, sizes, end, out = [], [], np.array([end_id], "<u4"), None
+        keys, sizes, end, out = [], [], np.array([end_id], encoder.id_type).tobytes(), None
         for batch in batches:
             if not len(batch):
                 continue
@@ -135,12 +152,12 @@ def _write_shard(folder: str, definition: str, end_id: int):
             # A copy, as the column alone would keep the texts of its batch in memory.
             keys.append(batch.column("key").drop_null().to_numpy().copy())
             for text in batch.column("text"):
-                size = 1
-                for ids in encode(text.as_py() or "", tokenizer):
-                    out.write(ids.tobytes())
+                size = len(end)
+                for ids in encoder.encode(text.as_py() or ""):
+                    out.write(ids)
                     size += len(ids)
-                out.write(end.tobytes())
-                sizes.append(size)
+                out.write(end)
+                sizes.append(size // len(end))
         if out is None:
             return
         out.close()
@@ -149,8 +166,8 @@ def _write_shard(folder: str, definition: str, end_id: int):
         with files.open_output_stream(f"{root}/{shard}.index") as index:
             index.write(KeyIndex.build(keyed, ends, len(sizes) - len(keyed)).to_bytes())
         first, last = (int(keyed[0]), int(keyed[-1])) if len(keyed) else (None, None)
-        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(
-            (shard, len(sizes), int(ends[-1]), first, last), (pa.string(), *[pa.int64()] * 4))], names)
+        numbers = {"documents": len(sizes), "ids": int(ends[-1]), "id_bytes": len(end), "first_key": first, "last_key": last}
+        yield pa.RecordBatch.from_pydict({"shard": [shard]} | {name: pa.array([number], pa.int64()) for name, number in numbers.items()})
     return run
 
 
@@ -162,8 +179,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     come first and can't be looked up. Other columns are not read. An empty table gives an
     empty manifest. Every executor must reach ``folder``, an address that pyarrow can open.
 
-    The manifest has one row per shard: its name, ``documents``, ``ids``, ``first_key``,
-    ``last_key`` and ``ids_before``, the ids in the shards before it. ``tokenizer_file`` is a
+    The manifest has one row per shard: its name, ``documents``, ``ids``, ``id_bytes`` (the size
+    of an id), ``first_key``, ``last_key`` and ``ids_before``, the ids in the shards before it. ``tokenizer_file`` is a
     tokenizer's JSON file; the driver reads it and sends it along.
     """
     spark = documents.sparkSession
@@ -171,20 +188,19 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         definition = file.read()
     ordered = (documents.select(F.col("doc_id").cast("long").alias("key"), "text")
                .repartitionByRange(F.col("key").asc_nulls_first()).sortWithinPartitions(F.col("key").asc_nulls_first()))
-    shards = ordered.mapInArrow(_write_shard(folder, definition, end_id), "shard string, documents long, ids long, first_key long, last_key long")
+    shards = ordered.mapInArrow(_write_shard(folder, definition, end_id), MANIFEST)
     shards.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The shards of a folder of token files, in order. There are as many as tasks wrote them, however many documents there are."""
-    schema = "shard string, documents long, ids long, first_key long, last_key long"
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    return (spark.read.schema(schema).parquet(f"{folder}/manifest")
+    return (spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
             .withColumn("ids_before", F.coalesce(F.sum("ids").over(before), F.lit(0))))
 
 
-def _read_shards(folder: str, shards: list[tuple[str, int]]):
+def _read_shards(folder: str, shards: list[tuple[str, int, int]]):
     def rows(columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "tokens"])
 
@@ -197,7 +213,7 @@ def _read_shards(folder: str, shards: list[tuple[str, int]]):
             for first, last in zip(changes[:-1], changes[1:]):
                 if first == last:
                     continue
-                name, before = shards[numbers[first]]
+                name, before, width = shards[numbers[first]]
                 if name != current:
                     with files.open_input_stream(f"{root}/{name}.index") as file:
                         current, index = name, KeyIndex.from_bytes(file.read())
@@ -206,7 +222,8 @@ def _read_shards(folder: str, shards: list[tuple[str, int]]):
                 for key, document, copies in zip(keys[first:last].tolist(), *(part.tolist() for part in index.find(keys[first:last]))):
                     for number in range(document, document + copies):
                         start = int(index.ends[number - 1]) if number else 0
-                        tokens = ids.read_at(4 * (int(index.ends[number]) - start), 4 * start)
+                        stored = ids.read_at(width * (int(index.ends[number]) - start), width * start)
+                        tokens = np.frombuffer(stored, f"<u{width}").astype("<u4").tobytes()
                         for column, value in zip(found, (key, before + start, tokens)):
                             column.append(value)
                         held += len(tokens)
@@ -221,7 +238,7 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
     """Look up the documents of ``keys`` (``doc_id``) in the token files of ``folder``.
 
     Returns ``doc_id``, ``start`` (ids of all documents before it in the whole corpus) and
-    ``tokens``, its ids as stored. A key that several documents carry gives all of them,
+    ``tokens``, its ids as little-endian unsigned 32-bit integers. A key that several documents carry gives all of them,
     an unknown or null key none, and a repeated key counts once.
     """
     shards = read_manifest(spark, folder).where("first_key IS NOT NULL").orderBy("first_key").collect()
@@ -234,4 +251,4 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
     routed = (keys.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
               .withColumn("shard", shard_of("doc_id")).where("shard >= 0"))
     return (routed.repartition("shard").sortWithinPartitions("shard", "doc_id")
-            .mapInArrow(_read_shards(folder, [(s.shard, s.ids_before) for s in shards]), "doc_id long, start long, tokens binary"))
+            .mapInArrow(_read_shards(folder, [(s.shard, s.ids_before, s.id_bytes) for s in shards]), "doc_id long, start long, tokens binary"))

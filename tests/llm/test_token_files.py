@@ -41,15 +41,16 @@ def test_round_trip_in_order(spark, tokenizer_file):
     assert not got
     assert manifest.groupBy().sum("documents", "ids").first()[:] == (len(texts), before)
     stored = b"".join(open(os.path.join(folder, f"{r.shard}.ids"), "rb").read() for r in manifest.orderBy("shard").collect())
-    assert len(stored) == 4 * before
+    assert len(stored) == 2 * before
 
 
 def test_slices_of_long_texts_give_the_same_ids(tokenizer_file, monkeypatch):
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    text = "It's 12 o'clock, she said.  Übung macht den Meister <|endoftext|> \n\n漢字 漢字 x_1 _y   end " * 40
+    encoder = token_files.Encoder(open(tokenizer_file, encoding="utf-8").read())
+    text = "It's 12 o'clock, she said.  Übung macht den Meister <|endoftext|> \n\n漢字 漢字 x_1 _y   end..\n .\x1c\u00a0x \t.\r\n" * 40
     monkeypatch.setattr(token_files, "SLICE_CHARS", 25)
-    slices = list(token_files.encode(text, tokenizer))
-    assert len(slices) > 50 and np.concatenate(slices).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 5)
+    slices = list(encoder.encode(text))
+    assert len(slices) > 50 and np.frombuffer(b"".join(slices), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 63, 5000])
