@@ -6,13 +6,13 @@ every report also takes ``CleanTables``, tables that are clean already.
 
 Jobs that clean one table, build one chart dataset or score leave their result
 behind as the catalog table ``supplyops.<name>``, which replaces the earlier one,
-and return it. Outputs go to new folders under ``output_dir``, by default under
-the session's warehouse.
+and return it. Whole jobs write several tables under one name, which readers find as
+the current version of their folder. Outputs go to ``output_dir``, by default a folder
+of the session's warehouse named after the job; running a job again replaces them.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -36,8 +36,8 @@ def _store(df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     return replace_table(df, f"supplyops.{name}", output_dir or warehouse_folder(df.sparkSession))
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    return f"{warehouse_folder(spark)}/{name}-{uuid.uuid4().hex}"
+def _folder(spark: SparkSession, name: str) -> str:
+    return f"{warehouse_folder(spark)}/{name}"
 
 
 PO, SUP, INV, PROD, WH, CAT = "purchase_orders", "suppliers", "inventory", "products", "warehouses", "categories"
@@ -75,7 +75,7 @@ def clean_purchase_order_items(spark, source_dir, output_dir=None):
 
 
 def approx_unit_cost_median(spark, source_dir):
-    return cleaning.clean_purchase_order_items(read_raw(spark, source_dir, POI), approx=True)
+    return cleaning.finish_purchase_order_items(cleaning.arrived_rows(spark, source_dir, POI), approx=True)
 
 
 def clean_inventory(spark, source_dir, output_dir=None):
@@ -95,7 +95,7 @@ def clean_returns(spark, source_dir, output_dir=None):
 
 
 def clean_tables(spark, source_dir, output_dir=None):
-    return cleaning.clean_tables(spark, source_dir, output_dir or _new_folder(spark, "clean"))
+    return cleaning.clean_tables(spark, source_dir, output_dir or _folder(spark, "clean"))
 
 
 # Procurement ----------------------------------------------------------------
@@ -275,7 +275,7 @@ def warehouse_procurement_vs_sales_totals(spark, source_dir):
 
 
 def product_margin(spark, source_dir):
-    lines = cleaning.kept_rows(read_raw(spark, source_dir, POI), POI)
+    lines = cleaning.arrived_rows(spark, source_dir, POI)
     orders, prod = _t(spark, source_dir, SO, PROD)
     return sales.product_margin(orders, lines, prod)
 
@@ -337,7 +337,7 @@ def returns_by_month(spark, source_dir):
 
 
 def returns_by_supplier(spark, source_dir):
-    main_suppliers = cleaning.kept_rows(read_raw(spark, source_dir, "product_suppliers"), "product_suppliers")
+    main_suppliers = cleaning.arrived_rows(spark, source_dir, "product_suppliers")
     orders, returned, sup = _t(spark, source_dir, SO, RET, SUP)
     return returns.returns_by_supplier(orders, returned, main_suppliers, sup)
 
@@ -386,7 +386,7 @@ def chart_delay_severity(spark, source_dir, output_dir=None):
 
 def chart_datasets(spark, source_dir, output_dir=None):
     tables = cleaning.load_clean(spark, source_dir, PO, SUP, INV, WH, POI, PROD, CAT, SO, SHIP, RET, store=True)
-    return refresh.write_chart_datasets(spark, tables, output_dir or _new_folder(spark, "charts"))
+    return refresh.write_chart_datasets(spark, tables, output_dir or _folder(spark, "charts"))
 
 
 # Scoring --------------------------------------------------------------------
@@ -419,7 +419,7 @@ def recommendations(spark, source_dir, output_dir=None):
 
 def predictive_models(spark, source_dir, output_dir=None):
     tables = cleaning.load_clean(spark, source_dir, SUP, PO, INV, PROD, WH, SO, SHIP, RET, store=True)
-    return refresh.write_predictive_outputs(spark, tables, output_dir or _new_folder(spark, "predictive"))
+    return refresh.write_predictive_outputs(spark, tables, output_dir or _folder(spark, "predictive"))
 
 
 # Quality and publishing -----------------------------------------------------
@@ -427,7 +427,9 @@ def predictive_models(spark, source_dir, output_dir=None):
 def referential_integrity_report(spark, source_dir):
     # Only key columns are checked and cleaning keeps keys as they are, so the
     # deduplicated rows stand in for the clean tables without their fills.
-    kept = {t: cleaning.kept_rows(read_raw(spark, source_dir, t), t) for t in TABLE_ORDER}
+    if isinstance(source_dir, cleaning.CleanTables):
+        return quality.referential_integrity_report(cleaning.load_clean(spark, source_dir, *TABLE_ORDER))
+    kept = {t: cleaning.arrived_rows(spark, source_dir, t) for t in TABLE_ORDER}
     return quality.referential_integrity_report(kept)
 
 
@@ -453,7 +455,7 @@ def publish_clean_tables(spark, source_dir, database="supplyops", location=None)
 
 
 def full_refresh(spark, source_dir, output_dir=None, database="supplyops_refresh"):
-    return refresh.full_refresh(spark, source_dir, output_dir or _new_folder(spark, "refresh"), database=database)
+    return refresh.full_refresh(spark, source_dir, output_dir or _folder(spark, "refresh"), database=database)
 
 
 BUSINESS_REPORTS = (
@@ -476,8 +478,9 @@ def business_reports(spark, source_dir, output_dir=None):
     """
     source = source_dir
     if not isinstance(source, cleaning.CleanTables):
-        source = cleaning.CleanTables(folder=_new_folder(spark, "clean"))
-        clean_tables(spark, source_dir, source.folder)
+        clean_tables(spark, source_dir)
+        source = cleaning.CleanTables(_folder(spark, "clean"))
+    source = source.pinned(spark)
     spark.sql("CREATE DATABASE IF NOT EXISTS supplyops")
     with ThreadPoolExecutor(max_workers=4) as pool:
         counted = list(pool.map(lambda report: (report.__name__, _store(report(spark, source), report.__name__, output_dir).count()),

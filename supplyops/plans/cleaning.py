@@ -13,7 +13,7 @@ tests use as an independent statement of what the clean table holds.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from supplyops.operators.impute import approx_median, exact_median, fill_with
 from supplyops.sources.schemas import RAW_SCHEMAS, TABLE_KEYS, TABLE_ORDER
 from supplyops.sources.storage import cut_lineage
 from supplyops.sources.tables import SEQ, read_raw, read_table, write_table
+from supplyops.sources.versions import current_version, write_version
 
 PRICE = "decimal(19,3)"
 LINE_TOTAL = "decimal(38,3)"
@@ -207,11 +208,22 @@ def clean_schema(spark: SparkSession, table: str) -> StructType:
 
 @dataclass(frozen=True)
 class CleanTables:
-    """Tables that are clean already: ``<folder>/<table>`` in Parquet or CSV, or tables of a catalog ``database``."""
+    """Tables that are clean already: those of a ``folder`` (in format ``fmt``) or of a catalog ``database``.
+
+    ``folder`` is the output folder of ``clean_tables``, or one that holds the tables
+    themselves. ``raw_folder`` names the raw tables behind them, for the few reports that
+    need rows as they arrived.
+    """
 
     folder: str | None = None
     database: str | None = None
     fmt: str = "parquet"
+    raw_folder: str | None = None
+
+    def pinned(self, spark: SparkSession) -> CleanTables:
+        """The same tables fixed to the current version, so that all reads see one set."""
+        current = None if self.database else current_version(spark, self.folder)
+        return replace(self, folder=current) if current else self
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         if self.database:
@@ -219,6 +231,15 @@ class CleanTables:
         return read_table(spark, f"{self.folder.rstrip('/')}/{table}", self.fmt, clean_schema(spark, table))
 
 
+def arrived_rows(spark: SparkSession, source: str | CleanTables, table: str) -> DataFrame:
+    """The rows cleaning keeps of a raw table, without its fills and normalised texts."""
+    if isinstance(source, CleanTables):
+        if not source.raw_folder:
+            raise ValueError(f"this needs {table} as it arrived: name the raw tables in CleanTables(raw_folder=...)")
+        source = source.raw_folder
+    return kept_rows(read_raw(spark, source, table), table)
+
+
 def load_clean(spark: SparkSession, source: str | CleanTables, *tables: str, fmt: str = "parquet",
                store: bool = False) -> dict[str, DataFrame]:
     """The clean versions of ``tables``, from a folder of raw tables or from tables that are clean already.
@@ -227,6 +248,7 @@ def load_clean(spark: SparkSession, source: str | CleanTables, *tables: str, fmt
     afterwards: for jobs that use a table for several outputs.
     """
     if isinstance(source, CleanTables):
+        source = source.pinned(spark)
         return {t: source.read(spark, t) for t in tables}
     clean = {t: clean_table(read_raw(spark, source, t, fmt), t) for t in tables}
     if not store:
@@ -250,33 +272,36 @@ def _null_cells(table: str) -> F.Column:
 
 def clean_tables(spark: SparkSession, source_dir: str, output_dir: str, fmt: str = "parquet",
                  tables=TABLE_ORDER, parallel: int = 4, partition_by: dict | None = None) -> DataFrame:
-    """Write every clean table to ``output_dir/<table>`` and return the cleaning audit.
+    """Write every clean table as the current version under ``output_dir`` and return the cleaning audit.
+
+    ``CleanTables(output_dir)`` reads them. Earlier versions are replaced all at once, when
+    the last table is complete; after a stop, running again gives the same complete set.
 
     Columns: table_name, rows_before, rows_after, nulls_fixed, dups_removed.
     ``nulls_fixed`` counts null cells in the raw columns of the kept rows,
     before any fill (only missing delivery dates for purchase orders, always 0
-    for categories). ``output_dir`` must not hold any of the tables yet; a rerun
-    goes to a new folder. ``partition_by`` maps a table to the
-    columns to partition its files by (for example
+    for categories). ``partition_by`` maps a table to the columns to partition its files by (for example
     ``{"sales_orders": ["order_year"]}``) so later filters prune whole folders;
     partition columns then come last when the table is read back.
     """
-    def one(table: str) -> tuple:
+    def one(table: str, folder: str) -> tuple:
         raw = read_raw(spark, source_dir, table, fmt)
         kept = _first(raw, table).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = kept.agg(F.count(F.lit(1)).alias("n"),
                              F.coalesce(F.sum(_null_cells(table)), F.lit(0)).alias("nulls")).first()
-            write_table(FINISHERS[table](kept), f"{output_dir.rstrip('/')}/{table}",
+            write_table(FINISHERS[table](kept), f"{folder}/{table}",
                         partition_by=(partition_by or {}).get(table, ()))
         finally:
             kept.unpersist()
         before = raw.count()
         return (table, before, stats["n"], stats["nulls"], before - stats["n"])
 
-    # The tables are independent: their Spark jobs are submitted concurrently.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        report = list(pool.map(one, tables))
+    def every(folder: str) -> list[tuple]:
+        # The tables are independent: their Spark jobs are submitted concurrently.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            return list(pool.map(lambda table: one(table, folder), tables))
+    report = write_version(spark, output_dir, every)
     schema = "table_name string, rows_before bigint, rows_after bigint, nulls_fixed bigint, dups_removed bigint"
     return spark.createDataFrame(report, schema)
 

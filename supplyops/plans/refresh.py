@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from supplyops.plans import charts, scoring
-from supplyops.plans.cleaning import clean_tables
+from supplyops.plans.cleaning import CleanTables, clean_tables, load_clean
 from supplyops.plans.quality import referential_integrity_report
 from supplyops.plans.recommendations import recommendations
 from supplyops.sources.schemas import REFERENCES, TABLE_ORDER
 from supplyops.sources.storage import warehouse_folder
 from supplyops.sources.tables import read_table, replace_table, write_table
+from supplyops.sources.versions import write_version
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -82,8 +83,13 @@ def write_predictive_outputs(spark: SparkSession, tables: dict[str, DataFrame],
     first), then the action cards computed from those written outputs, and return the cards.
 
     Reading the scores and predictions back means the cards use exactly the rows
-    that were written, and neither is computed twice.
+    that were written, and neither is computed twice. The three outputs become the
+    current version under ``output_dir`` together.
     """
+    return write_version(spark, output_dir, lambda folder: _predictive_outputs(spark, tables, folder))
+
+
+def _predictive_outputs(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> DataFrame:
     t = tables
     first = {
         "vendor_risk_scores": scoring.vendor_risk_scores(t["suppliers"], t["purchase_orders"]),
@@ -126,35 +132,35 @@ def chart_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def write_chart_datasets(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str,
                          parallel: int = 4) -> DataFrame:
-    """Write the ten chart datasets (each a small aggregate, one file); returns ``dataset, rows``."""
-
-    def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
-        name, df = item
-        path = f"{output_dir}/{name}"
-        write_table(df.coalesce(1), path)
-        return name, read_table(spark, path).count()
+    """Write the ten chart datasets (each a small aggregate, one file); returns ``dataset, rows``.
 
-    # The datasets are independent: their Spark jobs are submitted concurrently.
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        written = list(pool.map(one, chart_frames(tables).items()))
-    return spark.createDataFrame(written, "dataset string, rows bigint")
+    They become the current version under ``output_dir`` together.
+    """
 
+    def one(name: str, df: DataFrame, folder: str) -> tuple[str, int]:
+        write_table(df.coalesce(1), f"{folder}/{name}")
+        return name, read_table(spark, f"{folder}/{name}").count()
 
-def read_clean_tables(spark: SparkSession, clean_dir: str) -> dict[str, DataFrame]:
-    return {t: read_table(spark, f"{clean_dir}/{t}") for t in TABLE_ORDER}
+    def every(folder: str) -> list[tuple[str, int]]:
+        # The datasets are independent: their Spark jobs are submitted concurrently.
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            return list(pool.map(lambda item: one(*item, folder), chart_frames(tables).items()))
+    written = write_version(spark, output_dir, every)
+    return spark.createDataFrame(written, "dataset string, rows bigint")
 
 
 def full_refresh(spark: SparkSession, source_dir: str, output_dir: str, database: str = "supplyops",
                  fmt: str = "parquet") -> DataFrame:
     """Clean, validate references, publish, score and build charts, in that order.
 
-    Returns one row per step output: ``step, name, rows``.
+    Returns one row per step output: ``step, name, rows``. Each step replaces its earlier
+    output under ``output_dir`` as a whole, so the job can be run again, also after a stop.
     """
     clean_dir = f"{output_dir}/clean"
     audit = clean_tables(spark, source_dir, clean_dir, fmt=fmt)
-    tables = read_clean_tables(spark, clean_dir)
+    tables = load_clean(spark, CleanTables(clean_dir), *TABLE_ORDER)
     integrity = referential_integrity_report(tables)
-    write_table(integrity.coalesce(1), f"{output_dir}/referential_integrity")
+    write_version(spark, f"{output_dir}/referential_integrity", lambda folder: write_table(integrity.coalesce(1), folder))
     published = publish_tables(spark, tables, database=database, location=f"{output_dir}/catalog")
     catalog = {t: spark.table(f"{database}.{t}") for t in TABLE_ORDER}
     cards = write_predictive_outputs(spark, catalog, f"{output_dir}/predictive")

@@ -7,13 +7,13 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from supplyops import jobs
 from supplyops.operators.dedupe import first_per_key
 from supplyops.plans import cleaning, returns, sales
-from supplyops.sources.tables import write_table
+from supplyops.sources.tables import replace_table, write_table
+from supplyops.sources.versions import current_version
 from tests import builders as build
 from tests.helpers import assert_same_rows, data_dir, duck, rows_of_spark
 
@@ -33,13 +33,27 @@ def test_clean_tables_writes_every_table_and_audits(spark, small):
     assert_same_rows(report, duck(small), cleaning.CLEAN_TABLES_AUDIT_SQL)
     for row in report.collect():
         assert row.rows_after <= row.rows_before
-        written = spark.read.parquet(os.path.join(out, row.table_name))
+        written = spark.read.parquet(os.path.join(current_version(spark, out), row.table_name))
         assert written.count() == row.rows_after
-    with pytest.raises(AnalysisException):
-        jobs.clean_tables(spark, small, out)
-    assert spark.read.parquet(os.path.join(out, "suppliers")).count() == report.where("table_name = 'suppliers'").first().rows_after
-    again = jobs.clean_tables(spark, small, _out())
-    assert rows_of_spark(again) == rows_of_spark(report)
+    assert rows_of_spark(jobs.clean_tables(spark, small, out)) == rows_of_spark(report)
+
+
+def test_clean_tables_are_replaced_as_one_set(spark, small, monkeypatch):
+    out = _out()
+    jobs.clean_tables(spark, small, out)
+    source = cleaning.CleanTables(out)
+    before, pinned = rows_of_spark(jobs.top_suppliers_by_spend(spark, source)), source.pinned(spark)
+
+    def stop(kept):
+        raise RuntimeError("stopped on purpose")
+    with monkeypatch.context() as patch:  # a run that stops after some tables
+        patch.setitem(cleaning.FINISHERS, "sales_returns", stop)
+        with pytest.raises(RuntimeError):
+            jobs.clean_tables(spark, data_dir("odd"), out)
+    assert rows_of_spark(jobs.top_suppliers_by_spend(spark, source)) == before
+    jobs.clean_tables(spark, data_dir("odd"), out)
+    assert rows_of_spark(jobs.top_suppliers_by_spend(spark, source)) == rows_of_spark(jobs.top_suppliers_by_spend(spark, data_dir("odd"))) != before
+    assert rows_of_spark(jobs.top_suppliers_by_spend(spark, pinned)) == before, "a pinned source keeps its version"
 
 
 def test_clean_output_round_trips_through_parquet(spark, small):
@@ -98,13 +112,14 @@ def test_chart_and_scoring_jobs_write_their_outputs(spark, small):
     charts = jobs.chart_datasets(spark, small, out)
     assert charts.count() == 10
     for r in charts.collect():
-        assert spark.read.parquet(os.path.join(out, r.dataset)).count() == r.rows
+        assert spark.read.parquet(os.path.join(current_version(spark, out), r.dataset)).count() == r.rows
+    assert rows_of_spark(jobs.chart_datasets(spark, small, out)) == rows_of_spark(charts)
     pred = _out()
     cards = jobs.predictive_models(spark, small, pred)
     assert cards.columns == ["priority", "area", "finding", "action", "impact"]
     assert rows_of_spark(cards) == rows_of_spark(jobs.recommendations(spark, small))
     for name in ("vendor_risk_scores", "reorder_predictions", "recommendations"):
-        assert os.path.isdir(os.path.join(pred, name))
+        assert os.path.isdir(os.path.join(current_version(spark, pred), name))
 
 
 def test_publish_and_full_refresh(spark, small):
@@ -112,7 +127,9 @@ def test_publish_and_full_refresh(spark, small):
     counts = {r.table_name: r.rows_loaded for r in loaded.collect()}
     assert len(counts) == 11
     assert spark.table("supplyops_test.sales_orders").count() == counts["sales_orders"]
-    steps = jobs.full_refresh(spark, small, _out(), database="supplyops_refresh_test")
+    out = _out()
+    jobs.full_refresh(spark, data_dir("odd"), out, database="supplyops_refresh_test")
+    steps = jobs.full_refresh(spark, small, out, database="supplyops_refresh_test")
     by_step = {}
     for r in steps.collect():
         by_step.setdefault(r.step, {})[r.name] = r.rows
@@ -135,8 +152,8 @@ def test_clean_tables_can_partition_outputs(spark, small):
     out = _out()
     jobs_report = cleaning.clean_tables(spark, small, out, tables=("sales_orders",),
                                         partition_by={"sales_orders": ["order_year"]})
-    assert jobs_report.first().rows_after == spark.read.parquet(os.path.join(out, "sales_orders")).count()
-    assert any(name.startswith("order_year=") for name in os.listdir(os.path.join(out, "sales_orders")))
+    assert jobs_report.first().rows_after == spark.read.parquet(os.path.join(current_version(spark, out), "sales_orders")).count()
+    assert any(name.startswith("order_year=") for name in os.listdir(os.path.join(current_version(spark, out), "sales_orders")))
 
 
 def test_approx_quartile_buckets_have_near_equal_sizes(spark):
@@ -205,3 +222,27 @@ def test_business_reports_store_what_each_report_gives(spark, small):
         stored = spark.table(f"supplyops.{report.__name__}")
         assert rows_of_spark(stored) == rows_of_spark(report(spark, small))
         assert stored.count() == got[report.__name__]
+
+
+def test_replaced_table_follows_its_columns(spark):
+    out = _out()
+    replace_table(spark.createDataFrame([(1,)], "a long"), "supplyops_columns.t", out)
+    replace_table(spark.createDataFrame([("x", 2)], "b string, c int"), "supplyops_columns.t", out)
+    assert spark.table("supplyops_columns.t").collect() == [("x", 2)] and spark.table("supplyops_columns.t").columns == ["b", "c"]
+    dealt = replace_table(spark.createDataFrame([("y", 3)], "b string, c int"), "supplyops_columns.t", out, bucket_by="c", buckets=2)
+    assert dealt.collect() == [("y", 3)]
+    again = replace_table(spark.createDataFrame([("z", 4)], "b string, c int"), "supplyops_columns.t", out, bucket_by="c", buckets=2)
+    assert again.collect() == [("z", 4)]
+    spark.sql("CREATE TABLE supplyops_columns.own (a INT) USING parquet")
+    with pytest.raises(ValueError):
+        replace_table(spark.createDataFrame([("x",)], "b string"), "supplyops_columns.own", out)
+
+
+def test_reports_that_need_arrived_rows_take_clean_tables_too(spark, small):
+    out = _out()
+    jobs.clean_tables(spark, small, out)
+    source = cleaning.CleanTables(out, raw_folder=small)
+    for report in (jobs.returns_by_supplier, jobs.product_margin, jobs.referential_integrity_report, jobs.approx_unit_cost_median):
+        assert rows_of_spark(report(spark, source)) == rows_of_spark(report(spark, small))
+    with pytest.raises(ValueError, match="raw_folder"):
+        jobs.product_margin(spark, cleaning.CleanTables(out))
