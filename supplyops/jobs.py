@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.plans import charts, inventory, logistics, procurement, returns, sales, scoring, suppliers
-from supplyops.plans import cleaning, models, quality, refresh, repeats
+from supplyops.plans import cleaning, exchange, facts, models, purchasing, quality, refresh, repeats
 from supplyops.plans.recommendations import recommendations as _cards
 from supplyops.sources.schemas import TABLE_KEYS, TABLE_ORDER
 from supplyops.sources.storage import cut_lineage, warehouse_folder
@@ -32,8 +32,8 @@ def _t(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
     return [clean[t] for t in tables]
 
 
-def _store(df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    return replace_table(df, f"supplyops.{name}", output_dir or warehouse_folder(df.sparkSession))
+def _store(df: DataFrame, name: str, output_dir: str | None, bucket_by: str | None = None) -> DataFrame:
+    return replace_table(df, f"supplyops.{name}", output_dir or warehouse_folder(df.sparkSession), bucket_by)
 
 
 def _folder(spark: SparkSession, name: str) -> str:
@@ -422,6 +422,61 @@ def predictive_models(spark, source_dir, output_dir=None):
     return refresh.write_predictive_outputs(spark, tables, output_dir or _folder(spark, "predictive"))
 
 
+# Purchasing -----------------------------------------------------------------
+
+def purchase_proposals(spark, source_dir, output_dir=None):
+    """Draft purchase orders; their lines stay in ``supplyops.purchase_proposal_lines``."""
+    main = cleaning.arrived_rows(spark, source_dir, "product_suppliers")
+    inv, prod, wh, po, sup = _t(spark, source_dir, INV, PROD, WH, PO, SUP)
+    lines = _store(purchasing.proposal_lines(inv, prod, wh, po, main), "purchase_proposal_lines", output_dir)
+    return _store(purchasing.purchase_proposals(lines, sup), "purchase_proposals", output_dir)
+
+
+def inventory_position(spark, source_dir, as_of="2024-12-31"):
+    return purchasing.inventory_position(*_t(spark, source_dir, INV, PO, POI), as_of=as_of)
+
+
+def backup_suppliers(spark, source_dir):
+    main = cleaning.arrived_rows(spark, source_dir, "product_suppliers")
+    return purchasing.backup_suppliers(main, *_t(spark, source_dir, SUP, PO, POI))
+
+
+def stock_transfers(spark, source_dir, output_dir=None):
+    return _store(purchasing.stock_transfers(*_t(spark, source_dir, INV, WH)), "stock_transfers", output_dir)
+
+
+def line_cost_check(spark, source_dir, output_dir=None):
+    """Suspicious costs per product; the lines themselves are set aside in ``supplyops.suspicious_lines``."""
+    lines = cleaning.arrived_rows(spark, source_dir, POI)
+    costs = cut_lineage(purchasing.line_costs(lines), "costs")
+    _store(purchasing.suspicious_lines(lines, costs), "suspicious_lines", output_dir)
+    return purchasing.line_cost_check(costs)
+
+
+# Dashboard tables and exchange ----------------------------------------------
+
+def order_facts(spark, source_dir, output_dir=None):
+    """One row per sales order with its deliveries and returns.
+
+    The three tables behind it are stored bucketed by order as ``supplyops.<table>_by_order``,
+    so this and any later join on ``order_id`` needs no shuffle.
+    """
+    by_order = [_store(df, f"{table}_by_order", output_dir, bucket_by="order_id")
+                for table, df in zip((SO, SHIP, RET), _t(spark, source_dir, SO, SHIP, RET))]
+    return _store(facts.order_facts(*by_order), "order_facts", output_dir)
+
+
+def operations_overview(spark, source_dir, output_dir=None):
+    return _store(facts.operations_overview(*_t(spark, source_dir, PO, SO, SHIP, RET, WH)), "operations_overview", output_dir)
+
+
+def clean_csv_exchange(spark, source_dir, output_dir=None):
+    """Hand the clean tables on as CSV and profile every column as a reader gets it."""
+    folder = output_dir or _folder(spark, "csv")
+    exchange.write_csv_tables(spark, cleaning.load_clean(spark, source_dir, *TABLE_ORDER), folder)
+    return exchange.column_profile(cleaning.load_clean(spark, cleaning.CleanTables(folder, fmt="csv"), *TABLE_ORDER))
+
+
 # Quality and publishing -----------------------------------------------------
 
 def referential_integrity_report(spark, source_dir):

@@ -127,9 +127,10 @@ def soonest_first(predictions: DataFrame) -> DataFrame:
     return predictions.orderBy("days_of_stock_left", "product_id", "warehouse_name")
 
 
-def reorder_predictions(inv: DataFrame, prod: DataFrame, wh: DataFrame, po: DataFrame) -> DataFrame:
+def predicted_stock(inv: DataFrame, prod: DataFrame, wh: DataFrame, po: DataFrame) -> DataFrame:
     """Every matched stock row with a reorder prediction against the mean purchase lead time.
 
+    Beside the columns of ``reorder_predictions`` it has ``warehouse_id`` and the ``exact_price``.
     ``days < mean`` is tested exactly as days × count < sum of lead days; the
     one-row mean is a scalar subquery computed once.
     """
@@ -146,9 +147,15 @@ def reorder_predictions(inv: DataFrame, prod: DataFrame, wh: DataFrame, po: Data
         "urgency": urgency("quantity_on_hand", "days_of_stock_left"),
         "suggested_order_qty": F.when(F.col("reorder_predicted") == 1, F.col("reorder_point") * 2)
         .otherwise(F.lit(0)).cast("long"),
+        "exact_price": F.col("unit_price"),
         "unit_price": F.col("unit_price").cast("double"),
     })
-    return soonest_first(j.select(*REORDER_COLUMNS))
+    return j.select("warehouse_id", "exact_price", *REORDER_COLUMNS)
+
+
+def reorder_predictions(inv: DataFrame, prod: DataFrame, wh: DataFrame, po: DataFrame) -> DataFrame:
+    """The reorder prediction of every matched stock row, fewest days of stock first."""
+    return soonest_first(predicted_stock(inv, prod, wh, po).select(*REORDER_COLUMNS))
 
 
 REORDER_PREDICTIONS_SQL = with_clean_sql(["inventory", "products", "warehouses", "purchase_orders"], f"""
