@@ -14,7 +14,7 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
@@ -25,13 +25,18 @@ def _record(root: str) -> str:
     return f"{root.rstrip('/')}/versions"
 
 
-def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
+def finished_versions(spark: SparkSession, root: str) -> DataFrame:
+    """``(number, folder)`` of every finished version under ``root``; the highest is the current one."""
     try:
-        last = spark.read.schema(RECORD).parquet(_record(root)).agg(F.max(F.struct("number", "folder")).alias("last")).first().last
+        return spark.read.schema(RECORD).parquet(_record(root))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        last = None
+        return spark.createDataFrame([], RECORD)
+
+
+def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    last = finished_versions(spark, root).agg(F.max(F.struct("number", "folder")).alias("last")).first().last
     return (last.number, last.folder) if last else (0, None)
 
 
