@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.plans import charts, inventory, logistics, procurement, returns, sales, scoring, suppliers
-from supplyops.plans import cleaning, exchange, facts, models, purchasing, quality, refresh, repeats
+from supplyops.plans import cleaning, exchange, facts, models, purchasing, quality, refresh, repeats, views
 from supplyops.plans.recommendations import recommendations as _cards
 from supplyops.sources.schemas import TABLE_KEYS, TABLE_ORDER
 from supplyops.sources.storage import cut_lineage, warehouse_folder
@@ -543,6 +543,20 @@ def business_reports(spark, source_dir, output_dir=None):
     return spark.createDataFrame(counted, "report string, row_count bigint")
 
 
+def report_views(spark, source_dir, database="supplyops", views_database="supplyops_reports"):
+    """Publish the clean tables and offer every business report as the view ``<views_database>.<report>``.
+
+    Returns type, rows and nulls of every column as read through the views.
+    """
+    publish_clean_tables(spark, source_dir, database)
+    modules = (procurement, suppliers, inventory, sales, logistics, returns)
+    names = [report.__name__ for report in BUSINESS_REPORTS]
+    statements = {name: next(getattr(m, f"{name.upper()}_SQL") for m in modules if hasattr(m, f"{name.upper()}_SQL")) for name in names}
+    views.store_views(spark, statements, database, views_database)
+    profile = exchange.column_profile({name: spark.table(f"{views_database}.{name}") for name in names})
+    return profile.drop("characters").withColumnRenamed("table_name", "report")
+
+
 # Streaming ------------------------------------------------------------------
 
 def streaming_clean_sales_orders(spark, source_dir, state_dir=None):
