@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.plans import charts, inventory, logistics, procurement, returns, sales, scoring, suppliers
-from supplyops.plans import cleaning, exchange, facts, models, purchasing, quality, refresh, repeats, views
+from supplyops.plans import cleaning, exchange, facts, matching, models, purchasing, quality, refresh, repeats, views
 from supplyops.plans.recommendations import recommendations as _cards
 from supplyops.sources.schemas import TABLE_KEYS, TABLE_ORDER
 from supplyops.sources.storage import cut_lineage, warehouse_folder
@@ -174,6 +174,10 @@ def slow_suppliers(spark, source_dir):
     return suppliers.slow_suppliers(*_t(spark, source_dir, SUP, PO))
 
 
+def duplicate_suppliers(spark, source_dir):
+    return matching.duplicate_suppliers(*_t(spark, source_dir, SUP))
+
+
 # Inventory ------------------------------------------------------------------
 
 def stock_status_summary(spark, source_dir):
