@@ -14,6 +14,7 @@ that it doesn't name were left by tasks that were run again; readers ignore them
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
@@ -35,8 +36,8 @@ END_OF_DOCUMENT = 2
 SLICE_CHARS = 1_000_000
 #: Tokens never span white space that follows another character, so a text can be encoded word by word.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
-#: So many words are remembered with their ids before a task starts to collect them anew.
-KNOWN_WORDS = 500_000
+#: So many words are remembered with their ids (about 200 MB) before a worker starts to collect them anew.
+KNOWN_WORDS = 1_000_000
 #: Ids are handed on in pieces of about this many bytes.
 OUTPUT_BYTES = 16_000_000
 #: Bits per key on each level of the hash: more give fewer levels and a larger index.
@@ -112,6 +113,12 @@ class KeyIndex:
         return cls(levels, words.view("<u8"), entries.reshape(-1, 3), ends)
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """One encoder per Python worker, so that tasks profit from the words of those before them."""
+    return Encoder(definition)
+
+
 class Encoder:
     """Encodes texts word by word and remembers the ids of words, as most of them recur."""
 
@@ -139,7 +146,7 @@ class Encoder:
 def _write_shard(folder: str, definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        encoder = Encoder(definition)
+        encoder = _encoder(definition)
         files, root = FileSystem.from_uri(folder)
         shard = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         keys, sizes, end, out = [], [], np.array([end_id], encoder.id_type).tobytes(), None
@@ -250,5 +257,6 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
         return pd.Series(np.searchsorted(starts, key.to_numpy(), "right") - 1)
     routed = (keys.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
               .withColumn("shard", shard_of("doc_id")).where("shard >= 0"))
-    return (routed.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    # A row here stands for a whole document, so the number of tasks follows the shards, not the size of the keys.
+    return (routed.repartition(max(1, len(shards)), "shard").sortWithinPartitions("shard", "doc_id")
             .mapInArrow(_read_shards(folder, [(s.shard, s.ids_before, s.id_bytes) for s in shards]), "doc_id long, start long, tokens binary"))
