@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from supplyops.llm import (
     chunk_dedup,
     decontamination,
+    fuzzy_lines,
     language_id,
     licences,
-    line_dedup,
     near_duplicates,
     packing,
     pseudonyms,
@@ -94,7 +94,7 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that repeat an earlier line of the corpus, exactly or nearly."""
-    return line_dedup.repeated_lines(documents_of(spark, source_dir))
+    return fuzzy_lines.fuzzy_repeats(documents_of(spark, source_dir))
 
 
 def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
