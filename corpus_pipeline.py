@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyops.llm import decontamination, language_id, line_dedup, near_duplicates, packing
+from supplyops.llm import decontamination, fuzzy_lines, language_id, line_dedup, near_duplicates, packing
 from supplyops.llm.queries import documents_of, tokenizer_file
 from supplyops.llm.staging import stage
 
@@ -27,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier line; a document left without a word goes. ``n_chars`` follows the text."""
-    left = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
+    left = line_dedup.without_lines(docs, fuzzy_lines.fuzzy_repeats(docs))
     return left.withColumn("n_chars", F.length("text").cast(left.schema["n_chars"].dataType)) if "n_chars" in left.columns else left
 
 
