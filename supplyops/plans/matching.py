@@ -42,7 +42,8 @@ def duplicate_suppliers(sup: DataFrame) -> DataFrame:
              .where("name <> '' AND contact.value <> ''"))
     own = known.select(F.col("id").alias("a"), F.col("name").alias("a_name"), "contact", F.explode(F.expr(OWN_PARTS)).alias("key"))
     possible = known.select(F.col("id").alias("b"), F.col("name").alias("b_name"), "contact", F.explode(F.expr(POSSIBLE_PARTS)).alias("key"))
-    near = (own.join(possible, ["contact", "key"]).where("a <> b").where(F.levenshtein("a_name", "b_name", MAX_EDITS) >= 0)
+    # The parts take far more room than the table that they are cut from, by whose size Spark would decide to broadcast them.
+    near = (own.join(possible.hint("merge"), ["contact", "key"]).where("a <> b").where(F.levenshtein("a_name", "b_name", MAX_EDITS) >= 0)
             .select(F.least("a", "b").alias("supplier_id"), F.greatest("a", "b").alias("duplicate_id")).distinct())
     names = sup.select(F.col("supplier_id").alias("id"), F.col("supplier_name").alias("name"))
     return (near.join(names.withColumnsRenamed({"id": "supplier_id", "name": "supplier_name"}), "supplier_id")

@@ -41,3 +41,10 @@ def test_swapped_letters_and_empty_table(spark):
     table = build.raw(spark, "suppliers", rows)
     assert [tuple(r) for r in duplicate_suppliers(table).collect()] == [(1, 2, "NORVALE  Matreials", "Norvale Materials")]
     assert duplicate_suppliers(table.limit(0)).count() == 0
+
+
+def test_parts_of_names_are_not_broadcast(spark):
+    """They take many times the room of the suppliers, so a small table of suppliers is no reason to gather them in one place."""
+    found = duplicate_suppliers(build.raw(spark, "suppliers", [build.supplier(1), build.supplier(2)]))
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "contact" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
