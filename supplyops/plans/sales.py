@@ -256,11 +256,13 @@ def warehouse_procurement_vs_sales(wh: DataFrame, po: DataFrame, so: DataFrame)
 
 
 WAREHOUSE_PROCUREMENT_VS_SALES_SQL = with_clean_sql(["warehouses", "purchase_orders", "sales_orders"], f"""
-SELECT w.warehouse_name, {sql_money_in('sum(p.total_amount)', CRORE)} AS procurement_cr,
-       {sql_money_in('sum(s.total_amount)', CRORE)} AS sales_cr
-FROM clean_warehouses w LEFT JOIN clean_purchase_orders p ON w.warehouse_id = p.warehouse_id
-LEFT JOIN clean_sales_orders s ON w.warehouse_id = s.warehouse_id
-GROUP BY w.warehouse_id, w.warehouse_name""")
+SELECT w.warehouse_name, {sql_money_in('p.total * greatest(1, coalesce(s.orders, 0))', CRORE)} AS procurement_cr,
+       {sql_money_in('s.total * greatest(1, coalesce(p.orders, 0))', CRORE)} AS sales_cr
+FROM clean_warehouses w
+LEFT JOIN (SELECT warehouse_id, count(*) AS orders, sum(total_amount) AS total FROM clean_purchase_orders GROUP BY warehouse_id) p
+  ON w.warehouse_id = p.warehouse_id
+LEFT JOIN (SELECT warehouse_id, count(*) AS orders, sum(total_amount) AS total FROM clean_sales_orders GROUP BY warehouse_id) s
+  ON w.warehouse_id = s.warehouse_id""")
 
 
 def warehouse_procurement_vs_sales_totals(wh: DataFrame, po: DataFrame, so: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ import io
 import pytest
 
 from supplyops import jobs
-from supplyops.plans import cleaning
+from supplyops.plans import cleaning, sales
 from supplyops.plans.refresh import register_views
+from supplyops.plans.views import over_published_tables
 from tests.helpers import data_dir, rows_of_spark
 
 REPORTS = ["supplier_delay_rates", "customer_quartiles", "product_rank_in_category", "abc_classification_cumulative",
@@ -42,6 +43,15 @@ def test_fan_out_is_never_materialised(spark):
     assert not any("Cartesian" in j or "NestedLoop" in j for j in joins)
 
 
+def test_statement_joins_sums_instead_of_orders(spark):
+    """Joining purchases and sales of a warehouse row by row would give every combination of them."""
+    for table in ("warehouses", "purchase_orders", "sales_orders"):
+        cleaning.load_clean(spark, data_dir("sf0.001"), table)[table].createOrReplaceTempView(f"fan_out_{table}")
+    statement = over_published_tables(sales.WAREHOUSE_PROCUREMENT_VS_SALES_SQL, "x").replace("x.", "fan_out_")
+    plan = spark.sql(statement)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Aggregate [warehouse_id" in line and "sum(total_amount" in line for line in plan) == 2
+
+
 def test_views_make_clean_tables_addressable_in_sql(spark):
     tables = cleaning.load_clean(spark, data_dir("sf0.001"), "purchase_orders", "suppliers")
     register_views(tables, prefix="clean_")
