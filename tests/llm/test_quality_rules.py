@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from supplyops.llm.quality_rules import judge_quality
 
@@ -56,3 +57,13 @@ def test_no_trusted_documents_and_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA), nobody).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f g h i j k", "", ""), (1, "a", "", "")], SCHEMA)
     assert sorted(r.kept for r in judge_quality(docs, nobody).collect()) == [False, True]
+
+
+def test_every_trusted_document_counts(spark):
+    """Of 24,000 trusted documents, the 4,000 whose ids have the largest hashes use words of their own."""
+    ids = [r.id for r in spark.range(24_000).orderBy(F.xxhash64("id")).collect()]
+    prose = lambda seed, start: " ".join(f"{start}{random.Random(seed * 20 + k).randrange(50)}" for k in range(12))
+    rows = [(i, prose(i, "common" if place < 20_000 else "seldom")) for place, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows + [(i, prose(i, "raw")) for i in range(24_000, 36_000)], "doc_id long, text string")
+    kept = {r.doc_id for r in judge_quality(docs, spark.range(24_000).withColumnRenamed("id", "doc_id")).where("kept").collect()}
+    assert len(kept & set(ids[20_000:])) > 3_800 and not any(i >= 24_000 for i in kept)
