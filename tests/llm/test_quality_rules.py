@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from supplyops.llm.quality_rules import judge_quality
+from supplyops.llm.quality_rules import bucket_counts, judge_quality
 
 SCHEMA = "doc_id long, text string, words string, score string"
 
@@ -67,3 +67,13 @@ def test_every_trusted_document_counts(spark):
     docs = spark.createDataFrame(rows + [(i, prose(i, "raw")) for i in range(24_000, 36_000)], "doc_id long, text string")
     kept = {r.doc_id for r in judge_quality(docs, spark.range(24_000).withColumnRenamed("id", "doc_id")).where("kept").collect()}
     assert len(kept & set(ids[20_000:])) > 3_800 and not any(i >= 24_000 for i in kept)
+
+
+def test_texts_are_shuffled_once_at_any_size(spark):
+    """Few trusted documents are joined as many are, and words are counted after the join only."""
+    docs = spark.createDataFrame([(1, "a b a"), (2, "a"), (3, None)], "doc_id long, text string")
+    counts = bucket_counts(docs, spark.createDataFrame([(1, True)], "doc_id long, trusted boolean"))
+    assert sorted((r.raw, r.trusted) for r in counts.where("bucket is not null").collect()) == [(1, 1), (1, 1), (1, 1), (3, 2)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "xxhash64" in line]
