@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from supplyops.operators.ordering import null_safe_join
-from supplyops.plans.cleaning import FINISHERS, kept_rows
+from supplyops.operators.dedupe import first_per_key
+from supplyops.plans.cleaning import FINISHERS
 from supplyops.sources.schemas import RAW_SCHEMAS, TABLE_KEYS, TABLE_ORDER
 from supplyops.sources.storage import cut_lineage
+from supplyops.sources.tables import SEQ
 from supplyops.sources.versions import finished_versions, write_version
 
-LOAD, BUCKET = "_load", "_bucket"
+LOAD, BUCKET, ARRIVED = "_load", "_bucket", "_arrived"
 #: Folders per table and load. More of them let a small load touch a smaller share of the keys.
 BUCKETS = 16
 REPORT = "table_name string, known_rows long, arrived long, added long, repeats long"
@@ -42,6 +43,20 @@ def _stored(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def new_rows(raw: DataFrame, stored: DataFrame, table: str) -> DataFrame:
+    """The first row of every key in ``raw`` that ``stored`` doesn't hold.
+
+    Stored keys come before all arrivals in the order that decides the first row, so one shuffle
+    finds repeats within the load and of earlier loads.
+    """
+    names = RAW_SCHEMAS[table].fieldNames()
+    keys = list(TABLE_KEYS[table] or names)
+    order = [SEQ] if SEQ in raw.columns else names
+    rows = raw.select(*names, *[c for c in [SEQ] if c in raw.columns]).withColumn(ARRIVED, F.lit(True))
+    known = stored.select(*keys).withColumn(ARRIVED, F.lit(False))
+    return first_per_key(rows.unionByName(known, allowMissingColumns=True), keys, [ARRIVED, *order]).where(ARRIVED).drop(ARRIVED)
+
+
 def add_load(spark: SparkSession, raw: dict[str, DataFrame], state_dir: str, buckets: int = BUCKETS, parallel: int = 4) -> DataFrame:
     """Store the rows of one load whose keys are new, and count them per table.
 
@@ -51,14 +66,13 @@ def add_load(spark: SparkSession, raw: dict[str, DataFrame], state_dir: str, buc
     """
     def one(table: str, load: str) -> tuple:
         keys = list(TABLE_KEYS[table] or RAW_SCHEMAS[table].fieldNames())
-        first = cut_lineage(kept_rows(raw[table], table).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")), table)
-        touched = [r[0] for r in first.select(BUCKET).distinct().collect()]
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        touched = [r[0] for r in raw[table].select(bucket).distinct().collect()]
         stored = _stored(spark, state_dir, table)
-        known = stored.where(F.col(BUCKET).isin(touched)).select(*keys).withColumn("_known", F.lit(True))
-        fresh = null_safe_join(first, known, keys, "left").where("_known IS NULL").drop("_known")
+        fresh = cut_lineage(new_rows(raw[table], stored.where(F.col(BUCKET).isin(touched)), table).withColumn(BUCKET, bucket), table)
         path = f"{state_dir.rstrip('/')}/{table}/{LOAD}={load}"
         fresh.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
-        added = spark.read.schema(first.schema).parquet(path).count()
+        added = spark.read.schema(fresh.schema).parquet(path).count()
         before, arrived = stored.count(), raw[table].count()
         return table, before, arrived, added, arrived - added
 

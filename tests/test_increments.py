@@ -51,3 +51,12 @@ def test_only_touched_buckets_are_read(spark):
     stored = increments._stored(spark, state, "suppliers")
     plan = stored.where(F.col("_bucket").isin([3])).select("supplier_id")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "_bucket" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_new_rows_take_one_shuffle(spark):
+    state = tempfile.mkdtemp(prefix="loads-")
+    raw = read_raw(spark, data_dir("odd"), "suppliers")
+    increments.add_load(spark, {"suppliers": raw.where(F.col(f"{SEQ}.row") < 20)}, state, buckets=2)
+    fresh = increments.new_rows(raw, increments._stored(spark, state, "suppliers"), "suppliers")
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
