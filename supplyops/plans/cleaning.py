@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,8 @@ DEFAULT_DELAY_RATE = 0.20
 DEFAULT_RETURN_RATE = 0.05
 DEFAULT_PAYMENT_TERMS = "Net30"
 DEFAULT_QUANTITY_ORDERED = 1
+#: Tables with a column whose missing values get its median.
+MEDIAN_FILLED = ("products", "suppliers", "purchase_order_items")
 
 
 def _first(raw: DataFrame, table: str) -> DataFrame:
@@ -286,14 +288,22 @@ def clean_tables(spark: SparkSession, source_dir: str, output_dir: str, fmt: str
     """
     def one(table: str, folder: str) -> tuple:
         raw = read_raw(spark, source_dir, table, fmt)
-        kept = _first(raw, table).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stats = kept.agg(F.count(F.lit(1)).alias("n"),
-                             F.coalesce(F.sum(_null_cells(table)), F.lit(0)).alias("nulls")).first()
-            write_table(FINISHERS[table](kept), f"{folder}/{table}",
-                        partition_by=(partition_by or {}).get(table, ()))
-        finally:
-            kept.unpersist()
+        kept = _first(raw, table)
+        audit = (F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_null_cells(table)), F.lit(0)).alias("nulls"))
+
+        def write(rows: DataFrame) -> None:
+            write_table(FINISHERS[table](rows), f"{folder}/{table}", partition_by=(partition_by or {}).get(table, ()))
+        if table in MEDIAN_FILLED:  # the median needs the kept rows too, so they are found once and held
+            kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                stats = kept.agg(*audit).first().asDict()
+                write(kept)
+            finally:
+                kept.unpersist()
+        else:
+            seen = Observation()
+            write(kept.observe(seen, *audit))
+            stats = seen.get or {"n": 0, "nulls": 0}  # nothing is observed if the optimizer sees that there are no rows
         before = raw.count()
         return (table, before, stats["n"], stats["nulls"], before - stats["n"])
 

@@ -181,3 +181,20 @@ def test_customer_quartile_sizes(spark):
     got = sales.customer_quartiles(orders, cust).collect()
     assert [r.customer_quartile for r in got] == [1, 1, 2, 2, 3, 4]
     assert [r.customer_name for r in got][0] == "Customer 5"
+
+
+def test_audit_is_taken_while_a_table_is_written(spark, monkeypatch, tmp_path):
+    """Tables without a median are not held in memory or on disk to be counted, and an empty one has an audit too."""
+    customers = spark.createDataFrame([(1, None), (1, "b"), (2, "c")], "customer_id int, customer_name string")
+    empty = spark.createDataFrame([], c.RAW_SCHEMAS["warehouses"])
+    schema = c.RAW_SCHEMAS["customers"]
+    full = customers.coalesce(1).select(*[(F.col(f.name) if f.name in customers.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    full.write.parquet(f"{tmp_path}/raw/customers")
+    empty.write.parquet(f"{tmp_path}/raw/warehouses")
+
+    def held(*_):
+        raise AssertionError("the kept rows were held")
+    monkeypatch.setattr(type(customers), "persist", held)
+    report = c.clean_tables(spark, f"{tmp_path}/raw", f"{tmp_path}/clean", tables=("customers", "warehouses"))
+    missing = 2 * (len(schema) - 2) + 1
+    assert [tuple(r) for r in report.collect()] == [("customers", 3, 2, missing, 1), ("warehouses", 0, 0, 0, 0)]
