@@ -5,6 +5,7 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -77,3 +78,29 @@ def test_empty_table(spark, tokenizer_file):
     docs = spark.createDataFrame([], SCHEMA)
     assert write_token_files(docs, folder, tokenizer_file).count() == 0
     assert read_documents(spark, folder, docs).count() == 0 and read_manifest(spark, folder).count() == 0
+
+
+def test_texts_encoded_together_keep_their_ids_and_share_their_words(tokenizer_file):
+    """Made-up texts with all kinds of white space; every part of a word is encoded once."""
+    encoder = token_files.Encoder(open(tokenizer_file, encoding="utf-8").read())
+    tokenizer, seen, rng = encoder.tokenizer, [], random.Random(4)
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            seen.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+    encoder.tokenizer = Counting()
+    signs = [" ", " ", "\n", "\t", " ", "\x1c", "a", "É", "1", "½", ".", ",", "'s", "<|endoftext|>", "漢", "_"]
+    texts = ["", "word word, word.\nword", *("".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(3000))]
+    ids, ends = encoder.encode_together(pa.array(texts, pa.large_string()), b"\2\0")
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+    assert np.frombuffer(ids, "<u2").tolist() == sum(expected, []) and ends.tolist() == np.cumsum([2 * len(e) for e in expected]).tolist()
+    assert len(seen) == len(set(seen)) and " word," not in seen
+
+
+def test_long_texts_stand_alone(monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_CHARS", 10)
+    monkeypatch.setattr(token_files, "GROUP_CHARS", 12)
+    texts = ["a" * n for n in (5, 6, 4, 11, 3, 12, 12, 0, 10)]
+    groups = [[len(text) for text in group.to_pylist()] for group in token_files._groups(pa.array(texts))]
+    assert groups == [[5, 6], [4], [11], [3], [12], [12], [0, 10]]
