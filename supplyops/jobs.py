@@ -475,7 +475,7 @@ def operations_overview(spark, source_dir, output_dir=None):
 
 
 def clean_csv_exchange(spark, source_dir, output_dir=None):
-    """Hand the clean tables on as CSV and profile every column as a reader gets it."""
+    """Hand the clean tables on as CSV (gzip) and profile every column as a reader gets it."""
     folder = output_dir or _folder(spark, "csv")
     exchange.write_csv_tables(spark, cleaning.load_clean(spark, source_dir, *TABLE_ORDER), folder)
     return exchange.column_profile(cleaning.load_clean(spark, cleaning.CleanTables(folder, fmt="csv"), *TABLE_ORDER))

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from supplyops.sources.tables import write_table
+from supplyops.sources.csv_files import write_csv
 from supplyops.sources.versions import write_version
 
 PROFILE = "table_name string, column_name string, data_type string, row_count long, null_count long, characters long"
 
 
 def write_csv_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str, parallel: int = 4) -> None:
-    """Write ``tables`` as the current set of CSV files under ``output_dir``; ``CleanTables(output_dir, fmt="csv")`` reads them."""
+    """Write ``tables`` as the current set of CSV files under ``output_dir``; ``CleanTables(output_dir, fmt="csv")`` reads them.
+
+    The files are compressed with gzip, which most CSV readers open as they are: plain text takes several times the room.
+    """
     def every(folder: str) -> None:
         with ThreadPoolExecutor(max_workers=parallel) as pool:
-            list(pool.map(lambda item: write_table(item[1], f"{folder}/{item[0]}", "csv"), tables.items()))
+            list(pool.map(lambda item: write_csv(item[1], f"{folder}/{item[0]}", compression="gzip"), tables.items()))
     write_version(spark, output_dir, every)
 
 

@@ -33,11 +33,11 @@ def unescaped(col: str) -> Column:
     return F.array_join(parts, "\\")
 
 
-def write_csv(df: DataFrame, path: str, partition_by=()) -> None:
-    """Write ``df`` to the new folder ``path``."""
+def write_csv(df: DataFrame, path: str, partition_by=(), compression: str = "none") -> None:
+    """Write ``df`` to the new folder ``path``. Readers tell the ``compression`` (such as ``gzip``) from the file names."""
     texts = [c for c in _text_columns(df.schema) if c not in partition_by]
     # With one column an unquoted blank would be an empty line, which readers skip.
-    written = OPTIONS | {"emptyValue": '""', "quoteAll": len(df.columns) == 1}
+    written = OPTIONS | {"emptyValue": '""', "quoteAll": len(df.columns) == 1, "compression": compression}
     writer = df.withColumns({c: escaped(c) for c in texts}).write.mode("errorifexists").options(**written)
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
 

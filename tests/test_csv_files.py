@@ -8,7 +8,9 @@ from decimal import Decimal
 
 import pytest
 
+from supplyops.plans.exchange import write_csv_tables
 from supplyops.sources.tables import read_table, write_table
+from supplyops.sources.versions import current_version
 
 SCHEMA = "id long, a string, b string, price decimal(19,3), day date, x double, flag int"
 TEXTS = [None, "", " ", "  padded\t", " nbsp ", '"', '"quoted"', '""', "a,b", "\\", "\\\\", "\\N", "\\n", "\\\\n", "line\nbreak", "\r\n", "\r",
@@ -45,3 +47,14 @@ def test_malformed_values_fail(spark):
     write_table(spark.createDataFrame([("1", "x")], "id string, a string"), path, "csv")
     with pytest.raises(Exception):
         read_table(spark, path, "csv", spark.createDataFrame([], "id string, a date").schema).collect()
+
+
+def test_exchanged_tables_are_compressed_and_come_back_whole(spark):
+    rows = [(k, f" made up, \"{k % 7}\"\n" * 9) for k in range(2000)]
+    df, folder = spark.createDataFrame(rows, "id long, a string"), tempfile.mkdtemp(prefix="csv-")
+    write_csv_tables(spark, {"notes": df.repartition(2)}, folder)
+    path = f"{current_version(spark, folder)}/notes"
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    assert sum(os.path.getsize(f"{path}/{f}") for f in files) * 5 < sum(len(a) for _, a in rows)
+    assert sorted(map(tuple, read_table(spark, path, "csv", df.schema).collect())) == rows
