business_reports: share sums between reports instead of reading rows for each

Symptom: Most of the 45 reports scanned a whole fact table for a few sums, so purchase orders, sales orders and shipments were read up to 17 times in one run.
Evidence: One run over ten copies of the sf0.1 tables read 79.9 million rows and shuffled 531 MB; reports by supplier, month or region repeated the same grouping.
Fix: Nine groupings are computed once and written to scratch space, and reports that only count and add read them in place of the rows. Rows of a stored report are counted while it is written.
Effect: at 1 GB of input CPU 2086 -> 2022 s, shuffle 5.72 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 4.30 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8674 -> 7656 s, shuffle 37.05 -> 35.04 GB, spill 13.97 -> 14.10 GB, read 35.97 -> 24.73 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2143 -> 1972 s, shuffle 5.53 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 4.23 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -16,8 +16,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from supplyops.operators.sums import sums_by
 from supplyops.plans import charts, inventory, logistics, procurement, returns, sales, scoring, suppliers
 from supplyops.plans import cleaning, exchange, facts, matching, models, purchasing, quality, refresh, repeats, views
 from supplyops.plans.recommendations import recommendations as _cards
@@ -530,21 +532,54 @@ BUSINESS_REPORTS = (
 )
 
 
+#: Sums that several reports share: the table, the keys, the measures and the reports that group by some of the keys.
+SHARED_SUMS = (
+    (PO, ("supplier_id",), ("is_delayed", "lead_days", "delay_days", "total_amount"),
+     (supplier_delay_rates, top_suppliers_by_spend, supplier_performance_score, high_delay_suppliers,
+      supplier_delay_rank, delay_by_profile, supplier_risk_tiers, slow_suppliers)),
+    (PO, ("order_year", "order_month", "payment_terms", "warehouse_id"), ("total_amount",),
+     (procurement_by_year, procurement_by_month, procurement_running_total, procurement_by_terms, warehouse_procurement_vs_sales)),
+    (SO, ("customer_id", "status"), ("total_amount",), (sales_by_customer_type, top_customers, customer_quartiles)),
+    (SO, ("product_id", "status"), ("total_amount",), (top_products, product_rank_in_category)),
+    (SO, ("order_year", "order_month", "region", "warehouse_id", "status"), ("total_amount",),
+     (revenue_by_month, revenue_by_region, revenue_running_total, revenue_yoy, revenue_mom_growth, warehouse_procurement_vs_sales)),
+    (SHIP, ("shipment_partner", "destination_region", "vehicle_type", "delay_severity"), ("is_delayed", "transit_days"),
+     (shipment_summary, delay_by_partner, delay_by_region, delay_severity_share, delay_by_vehicle, partner_delay_rank)),
+    (INV, ("product_id",), ("quantity_on_hand",), (inventory_value_by_category, abc_classification)),
+    (INV, ("warehouse_id", "stock_status"), ("quantity_on_hand", "reorder_flag"),
+     (stock_status_summary, warehouse_utilization, warehouse_health)),
+    (RET, ("return_reason", "return_month"), ("refund_amount",), (returns_by_reason, returns_by_month)),
+)
+
+
+def report_sources(spark, source):
+    """For every business report the tables it reads: those of ``source``, with shared sums in place of rows where they do."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        sums = list(pool.map(lambda shared: sums_by(*_t(spark, source, shared[0]), *shared[1:3]), SHARED_SUMS))
+    return {report: cleaning.SummedTables(**vars(source), sums={s[0]: df for s, df in zip(SHARED_SUMS, sums) if report in s[3]})
+            for report in BUSINESS_REPORTS}
+
+
 def business_reports(spark, source_dir, output_dir=None):
     """Store every business report as ``supplyops.<report>`` and list how many rows each has.
 
     Raw tables are cleaned once, before the first report; ``CleanTables`` are read as they are.
+    Reports that add up the same table share its sums, so a table is read a few times, not once per report.
     """
     source = source_dir
     if not isinstance(source, cleaning.CleanTables):
         clean_tables(spark, source_dir)
         source = cleaning.CleanTables(_folder(spark, "clean"))
-    source = source.pinned(spark)
     spark.sql("CREATE DATABASE IF NOT EXISTS supplyops")
+    sources = report_sources(spark, source.pinned(spark))
+
+    def one(report) -> tuple[str, int]:
+        seen = Observation()
+        _store(report(spark, sources[report]).observe(seen, F.count(F.lit(1)).alias("n")), report.__name__, output_dir)
+        return report.__name__, (seen.get or {"n": 0})["n"]  # nothing is observed if the optimizer sees that there are no rows
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        counted = list(pool.map(lambda report: (report.__name__, _store(report(spark, source), report.__name__, output_dir).count()),
-                                BUSINESS_REPORTS))
-    return spark.createDataFrame(counted, "report string, row_count bigint")
+        return spark.createDataFrame(list(pool.map(one, BUSINESS_REPORTS)), "report string, row_count bigint")
 
 
 def report_views(spark, source_dir, database="supplyops", views_database="supplyops_reports"):

@@ -12,8 +12,9 @@ tests use as an independent statement of what the clean table holds.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -233,6 +234,16 @@ class CleanTables:
         return read_table(spark, f"{self.folder.rstrip('/')}/{table}", self.fmt, clean_schema(spark, table))
 
 
+@dataclass(frozen=True)
+class SummedTables(CleanTables):
+    """Clean tables of which some are replaced by ``sums`` (see ``operators.sums``)."""
+
+    sums: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.sums[table] if table in self.sums else super().read(spark, table)
+
+
 def arrived_rows(spark: SparkSession, source: str | CleanTables, table: str) -> DataFrame:
     """The rows cleaning keeps of a raw table, without its fills and normalised texts."""
     if isinstance(source, CleanTables):

@@ -23,6 +23,7 @@ from supplyops.functions.numeric import (
     unscaled,
 )
 from supplyops.operators.ordering import BEFORE, GRAND, UPTO, running_totals
+from supplyops.operators.sums import row_count
 from supplyops.plans.cleaning import with_clean_sql
 
 LAKH = 6  # "lakhs" columns are rupees / 10^6
@@ -36,7 +37,7 @@ WAREHOUSE_HEALTHY = "Healthy"
 
 def stock_status_summary(inv: DataFrame) -> DataFrame:
     """Stock rows per status; count descending."""
-    return (inv.groupBy("stock_status").agg(F.count(F.lit(1)).alias("sku_count"))
+    return (inv.groupBy("stock_status").agg(row_count(inv).alias("sku_count"))
             .orderBy(F.col("sku_count").desc(), "stock_status"))
 
 
@@ -80,7 +81,7 @@ def stock_by_warehouse(inv: DataFrame) -> DataFrame:
     return inv.groupBy("warehouse_id").agg(
         F.sum("quantity_on_hand").cast("long").alias("total_stock"),
         F.sum("reorder_flag").cast("long").alias("low_stock_skus"),
-        F.count(F.lit(1)).alias("total_skus"))
+        row_count(inv).alias("total_skus"))
 
 
 def utilization_pct(stock: str, capacity: str) -> F.Column:

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.functions.numeric import ratio_half_up, sql_ratio_half_up
+from supplyops.operators.sums import row_count, value_count
 from supplyops.plans.cleaning import with_clean_sql
 
 
 def _delay_stats(ship: DataFrame, *keys) -> DataFrame:
     return ship.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total"),
+        row_count(ship).alias("total"),
         F.sum("is_delayed").cast("long").alias("delayed"),
         F.sum("transit_days").cast("long").alias("_ts"),
-        F.count("transit_days").alias("_tn"))
+        value_count(ship, "transit_days").alias("_tn"))
 
 
 def _pct() -> F.Column:
@@ -39,8 +40,8 @@ def _ship_sql(body: str) -> str:
 
 def shipment_summary(ship: DataFrame) -> DataFrame:
     """One row: shipments, delayed (recorded flag), delay percentage and mean transit days."""
-    g = ship.agg(F.count(F.lit(1)).alias("total"), F.sum("is_delayed").cast("long").alias("delayed"),
-                 F.sum("transit_days").cast("long").alias("_ts"), F.count("transit_days").alias("_tn"))
+    g = ship.agg(row_count(ship).alias("total"), F.sum("is_delayed").cast("long").alias("delayed"),
+                 F.sum("transit_days").cast("long").alias("_ts"), value_count(ship, "transit_days").alias("_tn"))
     return g.select(F.col("total").alias("total_shipments"), "delayed", _pct().alias("delay_pct"),
                     _transit().alias("avg_transit_days"))
 
@@ -80,7 +81,7 @@ def delay_severity_share(ship: DataFrame) -> DataFrame:
 
     The share window runs over the handful of severity labels only.
     """
-    g = ship.groupBy("delay_severity").agg(F.count(F.lit(1)).alias("shipments"))
+    g = ship.groupBy("delay_severity").agg(row_count(ship).alias("shipments"))
     total = F.sum("shipments").over(Window.partitionBy())
     return (g.select("delay_severity", "shipments", ratio_half_up(F.col("shipments") * 100, total, 1).alias("pct"))
             .orderBy(F.col("shipments").desc(), "delay_severity"))

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.functions.numeric import money_in, sql_money_in
+from supplyops.operators.sums import row_count
 from supplyops.plans.cleaning import with_clean_sql
 
 CRORE = 7  # amounts in crores are rupees / 10^7
 
 
 def _spend_by(po: DataFrame, key: str) -> DataFrame:
-    return po.groupBy(key).agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("_spend"))
+    return po.groupBy(key).agg(row_count(po).alias("orders"), F.sum("total_amount").alias("_spend"))
 
 
 def procurement_by_year(po: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.functions.numeric import money_in, ratio_half_up, sql_money_in, sql_ratio_half_up
+from supplyops.operators.sums import row_count
 from supplyops.plans.cleaning import first_rows_sql, with_clean_sql
 from supplyops.plans.sales import SQL_DELIVERED, delivered
 
@@ -37,7 +38,7 @@ FROM {SQL_DELIVERED} o LEFT JOIN clean_sales_returns r ON o.order_id = r.order_i
 
 def returns_by_reason(ret: DataFrame) -> DataFrame:
     """Returns, refunds and share of all returns per reason (rejected included); count descending."""
-    g = ret.groupBy("return_reason").agg(F.count(F.lit(1)).alias("count"), F.sum("refund_amount").alias("_ref"))
+    g = ret.groupBy("return_reason").agg(row_count(ret).alias("count"), F.sum("refund_amount").alias("_ref"))
     total = F.sum("count").over(Window.partitionBy())
     return (g.select("return_reason", "count", money_in("_ref", LAKH).alias("refund_lakhs"),
                      ratio_half_up(F.col("count") * 100, total, 1).alias("pct"))
@@ -52,7 +53,7 @@ FROM (SELECT return_reason, count(*) AS n, sum(refund_amount) AS ref FROM clean_
 
 def most_returned_products(ret: DataFrame, prod: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the most returns (ties by smaller id), with their refunds."""
-    g = ret.groupBy("product_id").agg(F.count(F.lit(1)).alias("return_count"),
+    g = ret.groupBy("product_id").agg(row_count(ret).alias("return_count"),
                                        F.sum("refund_amount").alias("_ref"))
     j = g.join(prod.select("product_id", "product_name", "velocity"), "product_id")
     return (j.orderBy(F.col("return_count").desc(), "product_id").limit(n)
@@ -67,7 +68,7 @@ JOIN clean_products USING (product_id) ORDER BY n DESC, product_id LIMIT 10""")
 
 def returns_by_month(ret: DataFrame) -> DataFrame:
     """Returns and refunds per month of return date; month ascending."""
-    g = ret.groupBy("return_month").agg(F.count(F.lit(1)).alias("returns"), F.sum("refund_amount").alias("_ref"))
+    g = ret.groupBy("return_month").agg(row_count(ret).alias("returns"), F.sum("refund_amount").alias("_ref"))
     return g.select("return_month", "returns", money_in("_ref", LAKH).alias("refund_lakhs")).orderBy("return_month")
 
 

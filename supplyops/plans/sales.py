@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from supplyops.functions.numeric import money_in, ratio_half_up, sql_money_in, sql_ratio_half_up, unscaled
 from supplyops.operators.ordering import ntile, rank_desc
 from supplyops.operators.sampling import sample_fraction
+from supplyops.operators.sums import row_count
 from supplyops.sources.storage import cut_lineage
 from supplyops.plans.cleaning import first_rows_sql, with_clean_sql
 
@@ -28,7 +29,7 @@ def delivered(so: DataFrame) -> DataFrame:
 
 
 def _revenue_by(so: DataFrame, *keys: str) -> DataFrame:
-    return so.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("_rev"))
+    return so.groupBy(*keys).agg(row_count(so).alias("orders"), F.sum("total_amount").alias("_rev"))
 
 
 SQL_DELIVERED = "(SELECT * FROM clean_sales_orders WHERE status = 'Delivered')"
@@ -232,8 +233,8 @@ def approx_customer_quartiles(so: DataFrame, cust: DataFrame, buckets: int = 4,
 
 
 def _warehouse_sides(wh: DataFrame, po: DataFrame, so: DataFrame) -> DataFrame:
-    p = po.groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("_a"), F.sum("total_amount").alias("_P"))
-    s = so.groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("_b"), F.sum("total_amount").alias("_S"))
+    p = po.groupBy("warehouse_id").agg(row_count(po).alias("_a"), F.sum("total_amount").alias("_P"))
+    s = so.groupBy("warehouse_id").agg(row_count(so).alias("_b"), F.sum("total_amount").alias("_S"))
     return wh.select("warehouse_id", "warehouse_name").join(p, "warehouse_id", "left").join(s, "warehouse_id", "left")
 
 

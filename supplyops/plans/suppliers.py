@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.functions.numeric import money_in, ratio_half_up, sql_money_in, sql_ratio_half_up
+from supplyops.operators.sums import row_count, value_count
 from supplyops.plans.cleaning import with_clean_sql
 
 CRORE = 7
@@ -25,13 +26,13 @@ RISK_RED = "Red — High Risk"
 def supplier_order_stats(po: DataFrame) -> DataFrame:
     """One row per supplier id: order count, delayed count, lead-day sum/count, spend."""
     return po.groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
+        row_count(po).alias("total_orders"),
         F.sum("is_delayed").cast("long").alias("delayed_orders"),
-        F.count("is_delayed").alias("_flag_n"),
+        value_count(po, "is_delayed").alias("_flag_n"),
         F.sum("lead_days").cast("long").alias("_lead_sum"),
-        F.count("lead_days").alias("_lead_n"),
+        value_count(po, "lead_days").alias("_lead_n"),
         F.sum("delay_days").cast("long").alias("_delay_sum"),
-        F.count("delay_days").alias("_delay_n"),
+        value_count(po, "delay_days").alias("_delay_n"),
         F.sum("total_amount").alias("_spend"),
     )
 
@@ -225,7 +226,7 @@ def slow_suppliers(sup: DataFrame, po: DataFrame) -> DataFrame:
     Compared exactly as S_s · n_all > S_all · n_s on integer sums.
     """
     overall = po.agg(F.struct(F.sum("lead_days").cast("long").alias("s"),
-                              F.count("lead_days").alias("n")).alias("o")).scalar()
+                              value_count(po, "lead_days").alias("n")).alias("o")).scalar()
     j = _with_suppliers(sup, po)
     wide = "decimal(38,0)"
     slower = (F.col("_lead_sum").cast(wide) * overall["n"]) > (overall["s"].cast(wide) * F.col("_lead_n"))
