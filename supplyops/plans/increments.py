@@ -14,7 +14,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -43,18 +43,22 @@ def _stored(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def new_rows(raw: DataFrame, stored: DataFrame, table: str) -> DataFrame:
+def new_rows(raw: DataFrame, stored: DataFrame, table: str, seen: Observation | None = None) -> DataFrame:
     """The first row of every key in ``raw`` that ``stored`` doesn't hold.
 
     Stored keys come before all arrivals in the order that decides the first row, so one shuffle
-    finds repeats within the load and of earlier loads.
+    finds repeats within the load and of earlier loads. The run that computes the rows also counts
+    them for ``seen``, as ``added``, beside the ``known`` rows of ``stored``, which has each key once.
     """
     names = RAW_SCHEMAS[table].fieldNames()
     keys = list(TABLE_KEYS[table] or names)
     order = [SEQ] if SEQ in raw.columns else names
     rows = raw.select(*names, *[c for c in [SEQ] if c in raw.columns]).withColumn(ARRIVED, F.lit(True))
     known = stored.select(*keys).withColumn(ARRIVED, F.lit(False))
-    return first_per_key(rows.unionByName(known, allowMissingColumns=True), keys, [ARRIVED, *order]).where(ARRIVED).drop(ARRIVED)
+    first = first_per_key(rows.unionByName(known, allowMissingColumns=True), keys, [ARRIVED, *order])
+    if seen:
+        first = first.observe(seen, F.count_if(ARRIVED).alias("added"), F.count_if(~F.col(ARRIVED)).alias("known"))
+    return first.where(ARRIVED).drop(ARRIVED)
 
 
 def add_load(spark: SparkSession, raw: dict[str, DataFrame], state_dir: str, buckets: int = BUCKETS, parallel: int = 4) -> DataFrame:
@@ -67,14 +71,16 @@ def add_load(spark: SparkSession, raw: dict[str, DataFrame], state_dir: str, buc
     def one(table: str, load: str) -> tuple:
         keys = list(TABLE_KEYS[table] or RAW_SCHEMAS[table].fieldNames())
         bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        touched = [r[0] for r in raw[table].select(bucket).distinct().collect()]
+        touched = dict(map(tuple, raw[table].groupBy(bucket).count().collect()))
         stored = _stored(spark, state_dir, table)
-        fresh = cut_lineage(new_rows(raw[table], stored.where(F.col(BUCKET).isin(touched)), table).withColumn(BUCKET, bucket), table)
+        in_touched, seen = F.col(BUCKET).isin(list(touched)), Observation()
+        fresh = cut_lineage(new_rows(raw[table], stored.where(in_touched), table, seen).withColumn(BUCKET, bucket), table)
         path = f"{state_dir.rstrip('/')}/{table}/{LOAD}={load}"
         fresh.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
-        added = spark.read.schema(fresh.schema).parquet(path).count()
-        before, arrived = stored.count(), raw[table].count()
-        return table, before, arrived, added, arrived - added
+        counts = seen.get or {"added": 0, "known": 0}  # nothing is observed if the optimizer sees that there are no rows
+        untouched = stored.where(~in_touched).count() if len(touched) < buckets else 0
+        arrived = sum(touched.values())
+        return table, counts["known"] + untouched, arrived, counts["added"], arrived - counts["added"]
 
     def every(folder: str) -> list[tuple]:
         with ThreadPoolExecutor(max_workers=parallel) as pool:

@@ -60,3 +60,24 @@ def test_new_rows_take_one_shuffle(spark):
     fresh = increments.new_rows(raw, increments._stored(spark, state, "suppliers"), "suppliers")
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_load_is_counted_while_it_is_stored(spark, monkeypatch):
+    state = tempfile.mkdtemp(prefix="loads-")
+    raw = read_raw(spark, data_dir("odd"), "suppliers")
+    count, counted = type(raw).count, []
+    monkeypatch.setattr(type(raw), "count", lambda df: counted.append(df.columns) or count(df))
+    for rows in (raw, raw.where(F.col(f"{SEQ}.row") == 0), raw.where("false")):
+        counted.clear()
+        report = increments.add_load(spark, {"suppliers": rows}, state, buckets=64).first()
+        assert len(counted) <= 1  # only rows in folders that the load doesn't touch are counted apart
+        assert report.arrived == count(rows)
+        assert report.known_rows + report.added == count(increments.loaded_tables(spark, state, "suppliers")["suppliers"])
+
+
+def test_counts_with_null_keys(spark):
+    state = tempfile.mkdtemp(prefix="loads-")
+    rows = spark.createDataFrame([(None, "a"), (None, "b"), (1, "a"), (1, "a")], "category_id long, category_name string")
+    more = spark.createDataFrame([(None, "a"), (None, None), (None, None), (2, "c")], "category_id long, category_name string")
+    assert tuple(increments.add_load(spark, {"categories": rows}, state, buckets=2).first())[1:] == (0, 4, 3, 1)
+    assert tuple(increments.add_load(spark, {"categories": more}, state, buckets=2).first())[1:] == (3, 4, 2, 2)
