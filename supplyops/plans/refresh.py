@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -61,8 +61,10 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
     """
 
     def load(name: str) -> tuple[str, int]:
-        target = f"{database}.{name}"
-        return name, replace_table(nan_to_null(tables[name]), target, location or warehouse_folder(spark)).count()
+        seen = Observation()
+        rows = nan_to_null(tables[name]).observe(seen, F.count(F.lit(1)).alias("n"))
+        replace_table(rows, f"{database}.{name}", location or warehouse_folder(spark))
+        return name, (seen.get or {"n": 0})["n"]  # nothing is observed if the optimizer sees that there are no rows
 
     loaded = {}
     with ThreadPoolExecutor(max_workers=parallel) as pool:

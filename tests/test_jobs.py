@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from supplyops import jobs
 from supplyops.operators.dedupe import first_per_key
-from supplyops.plans import cleaning, returns, sales
+from supplyops.plans import cleaning, refresh, returns, sales
 from supplyops.sources.tables import replace_table, write_table
 from supplyops.sources.versions import current_version
 from tests import builders as build
@@ -224,6 +224,15 @@ def test_business_reports_store_what_each_report_gives(spark, small):
         assert stored.count() == got[report.__name__]
 
 
+def test_publishing_counts_rows_while_they_are_written(spark, small, monkeypatch):
+    tables = cleaning.load_clean(spark, small, "categories", "warehouses", "suppliers")
+    tables["warehouses"] = tables["warehouses"].where("false")
+    wanted = {name: df.count() for name, df in tables.items()}
+    monkeypatch.setattr(type(tables["suppliers"]), "count", None)  # no table is read again to count it
+    loaded = refresh.publish_tables(spark, tables, "supplyops_counted_test", _out())
+    assert dict(map(tuple, loaded.collect())) == wanted and wanted["warehouses"] == 0 < wanted["suppliers"]
+
+
 def test_replaced_table_follows_its_columns(spark):
     out = _out()
     replace_table(spark.createDataFrame([(1,)], "a long"), "supplyops_columns.t", out)
